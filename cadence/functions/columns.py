@@ -25,7 +25,7 @@ def col_(c) -> Column:
 def parse_decimal(c) -> Column:
     """Trimmed text as a double when it is a finite decimal literal, else null."""
     text = F.trim(col_(c).cast("string"))
-    value = F.when(text.rlike(DECIMAL_LITERAL), F.try_cast(text, "double"))
+    value = F.when(text.rlike(DECIMAL_LITERAL), text.try_cast("double"))
     # Literals such as 1e999 overflow to infinity: they are not finite numbers.
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
