@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from cadence.functions.catalog import as_date
 
+# White space as Python's str.isspace sees it (Spark's trim removes only spaces).
+WS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
+
 # A finite decimal literal: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.  Anything else (NaN, 1d, 1,234.5, n/a) is not a number.
 DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -22,9 +25,14 @@ def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_ws(c) -> Column:
+    """Remove surrounding white space."""
+    return F.regexp_replace(col_(c), f"^{WS}+|{WS}+$", "")
+
+
 def parse_decimal(c) -> Column:
     """Trimmed text as a double when it is a finite decimal literal, else null."""
-    text = F.trim(col_(c).cast("string"))
+    text = strip_ws(col_(c).cast("string"))
     value = F.when(text.rlike(DECIMAL_LITERAL), text.try_cast("double"))
     # Literals such as 1e999 overflow to infinity: they are not finite numbers.
     return F.when(F.abs(value) < F.lit(float("inf")), value)

@@ -11,14 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cadence.functions.columns import col_
-
-WS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
-
-
-def strip_ws(c) -> Column:
-    """Remove surrounding white space."""
-    return F.regexp_replace(col_(c), f"^{WS}+|{WS}+$", "")
+from cadence.functions.columns import WS, col_, strip_ws
 
 
 def normalize_name(c) -> Column:

@@ -5,7 +5,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from cadence.session import local_session  # noqa: E402
+
+def local_session(*args, **kwargs):
+    from cadence.session import local_session as make
+
+    return make(*args, **kwargs)
 
 
 @pytest.fixture(scope="session")
