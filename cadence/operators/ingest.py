@@ -43,9 +43,12 @@ def export_verdicts(scanned: DataFrame) -> DataFrame:
                            F.when(accepted, F.col("_dated")).otherwise(F.lit(0)).cast("bigint").alias("rows"))
 
 
-def workout_normalize(exports: DataFrame) -> DataFrame:
-    """Typed workout rows of accepted exports; objects with impossible dates are dropped."""
-    scanned = scan_exports(exports)
+def workout_normalize(exports: DataFrame, scanned: DataFrame | None = None) -> DataFrame:
+    """Typed workout rows of accepted exports; objects with impossible dates are dropped.
+
+    ``scanned`` may pass an already computed (and persisted) scan of ``exports``.
+    """
+    scanned = scan_exports(exports) if scanned is None else scanned
     rows = scanned.where(F.col("file_problem").isNull() & F.col("workout_date").isNotNull())
     return rows.select(
         "file_id", "ordinal", "athlete_id", F.col("workout_date").cast("timestamp_ntz").alias("workout_date"),
@@ -126,6 +129,18 @@ def upload_verdicts(uploads: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reports and merge
 
 
+def file_verdicts(exports: DataFrame, uploads: DataFrame, scanned: DataFrame | None = None) -> DataFrame:
+    """Every export and upload with kind, source, name, arrival, verdict, reason and incoming rows."""
+    scanned = scan_exports(exports) if scanned is None else scanned
+    names = exports.select("file_id", "file_name")
+    ev = export_verdicts(scanned).join(names, "file_id").select(
+        F.lit(EXPORT).alias("kind"), "file_id", "source", "file_name", "received_at", "accepted", "reason", "rows")
+    uv = upload_verdicts(uploads).select(
+        F.lit(UPLOAD).alias("kind"), F.col("upload_id").alias("file_id"), F.lit(UPLOAD).alias("source"),
+        "file_name", "received_at", "accepted", "reason", "rows")
+    return ev.unionByName(uv)
+
+
 def import_report(exports: DataFrame, uploads: DataFrame) -> DataFrame:
     """One row per export and upload: kind, id, source, accepted and incoming rows."""
     ev = export_verdicts(scan_exports(exports)).select(
@@ -157,8 +172,8 @@ def history_arrivals(history: DataFrame) -> DataFrame:
     return history.select(*MERGED_COLUMNS, _arrival(0, null_ts, 0, F.lit(0), F.col("seq")).alias("arrival"))
 
 
-def export_arrivals(exports: DataFrame) -> DataFrame:
-    rows = workout_normalize(exports)
+def export_arrivals(exports: DataFrame, scanned: DataFrame | None = None) -> DataFrame:
+    rows = workout_normalize(exports, scanned)
     return rows.select(*MERGED_COLUMNS,
                        _arrival(1, F.col("received_at"), 0, F.col("file_id"), F.col("ordinal")).alias("arrival"))
 

@@ -8,7 +8,9 @@ history (or the table it reports) as a DataFrame read back from what it wrote.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from cadence.operators import ingest as I
 from cadence.operators.workouts import history_export_rows
 from cadence.session import scratch_dir
 from cadence.sources import history_store as store
+from cadence.sources.device_exports import scan_exports
 from cadence.sources.tables import read_table
 
 
@@ -58,40 +61,52 @@ def import_report(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return spark.read.parquet(os.path.join(out_dir, "report"))
 
 
-def _run_import(spark, base_dir, out_dir, arrivals: DataFrame, exports, uploads, bootstrap: bool) -> DataFrame:
+def _run_import(spark, base_dir, out_dir, exports, uploads, use_exports: bool, use_uploads: bool,
+                bootstrap: bool) -> DataFrame:
+    """Scan the files once (persisted for this job), upsert accepted rows into the month store,
+    write the per-file report and the quarantine list, and return the final history."""
     out_dir = out_dir or scratch_dir(spark, "history-import")
     history_path = os.path.join(out_dir, "history")
-    if bootstrap:
-        store.bootstrap_store(spark, _t(spark, base_dir, "workout_history"), history_path)
-    store.upsert_into_store(spark, history_path, arrivals)
-    I.import_report(exports, uploads).write.mode("append").parquet(os.path.join(out_dir, "report"))
-    I.rejected_files(exports, uploads).write.mode("append").parquet(os.path.join(out_dir, "quarantine"))
+    if not use_exports:
+        exports = exports.where(F.lit(False))
+    if not use_uploads:
+        uploads = uploads.where(F.lit(False))
+    scanned = scan_exports(exports).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if bootstrap:
+            store.bootstrap_store(spark, _t(spark, base_dir, "workout_history"), history_path)
+        parts = []
+        if use_exports:
+            parts.append(I.export_arrivals(exports, scanned))
+        if use_uploads:
+            parts.append(I.upload_arrivals(uploads))
+        store.upsert_into_store(spark, history_path, reduce(DataFrame.unionByName, parts))
+        report_path = os.path.join(out_dir, "report")
+        I.file_verdicts(exports, uploads, scanned).write.mode("append").parquet(report_path)
+        (spark.read.parquet(report_path).where(~F.col("accepted"))
+         .select("kind", "file_id", "file_name", "received_at", "reason")
+         .write.mode("append").parquet(os.path.join(out_dir, "quarantine")))
+    finally:
+        scanned.unpersist()
     return store.read_store(spark, history_path).select(*I.MERGED_COLUMNS)
 
 
-def _none(spark, like: DataFrame) -> DataFrame:
-    return like.where(F.lit(False))
-
-
 def device_export_import(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply every device export onto the persisted history; returns the final history."""
-    exports = _t(spark, base_dir, "device_exports")
-    uploads = _none(spark, _t(spark, base_dir, "history_uploads"))
-    return _run_import(spark, base_dir, out_dir, I.export_arrivals(exports), exports, uploads, True)
+    return _run_import(spark, base_dir, out_dir, _t(spark, base_dir, "device_exports"),
+                       _t(spark, base_dir, "history_uploads"), True, False, True)
 
 
 def history_csv_import(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply every history CSV upload onto the persisted history; returns the final history."""
-    uploads = _t(spark, base_dir, "history_uploads")
-    exports = _none(spark, _t(spark, base_dir, "device_exports"))
-    return _run_import(spark, base_dir, out_dir, I.upload_arrivals(uploads), exports, uploads, True)
+    return _run_import(spark, base_dir, out_dir, _t(spark, base_dir, "device_exports"),
+                       _t(spark, base_dir, "history_uploads"), False, True, True)
 
 
 def full_history_rebuild(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the history from all exports and uploads alone, written by month."""
-    exports, uploads = _t(spark, base_dir, "device_exports"), _t(spark, base_dir, "history_uploads")
-    arrivals = I.export_arrivals(exports).unionByName(I.upload_arrivals(uploads))
-    return _run_import(spark, base_dir, out_dir, arrivals, exports, uploads, False)
+    return _run_import(spark, base_dir, out_dir, _t(spark, base_dir, "device_exports"),
+                       _t(spark, base_dir, "history_uploads"), True, True, False)
 
 
 def history_export_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

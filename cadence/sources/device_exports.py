@@ -16,6 +16,8 @@ import re
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from cadence.sources.tables import spread
+
 HEADER_LINES = 8
 DATE_KEYS = ("Month", "Day", "Year")
 TIME_KEYS = ("Hours", "Minutes")
@@ -154,4 +156,5 @@ def scan_exports(exports: DataFrame) -> DataFrame:
     Files are scanned where they lie, in one pass; the file verdict is decided
     in the same pass because a task always holds a whole file.
     """
-    return exports.select(*FILE_COLUMNS, "content").mapInPandas(_scan_batches, SCAN_SCHEMA)
+    files = spread(exports.select(*FILE_COLUMNS, "content"), "file_id")
+    return files.mapInPandas(_scan_batches, SCAN_SCHEMA)

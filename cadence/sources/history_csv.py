@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from cadence.functions.catalog import CSV_HEADER
+from cadence.sources.tables import spread
 
 HEADER_SCHEMA = "upload_id bigint, header array<string>"
 RECORD_COLUMNS = [f"c_{name}" for name in CSV_HEADER]
@@ -72,4 +73,5 @@ def upload_headers(uploads: DataFrame) -> DataFrame:
 
 def upload_records(uploads: DataFrame) -> DataFrame:
     """(upload_id, line, raw cell per required column) for every data record."""
-    return uploads.select("upload_id", "csv_text").mapInPandas(_records, RECORD_SCHEMA)
+    files = spread(uploads.select("upload_id", "csv_text"), "upload_id")
+    return files.mapInPandas(_records, RECORD_SCHEMA)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -45,6 +46,7 @@ def upsert_into_store(spark: SparkSession, path: str, incoming: DataFrame) -> Da
     Stored rows rank before every incoming row.  Untouched months are neither
     read nor rewritten: the semi join on the month lets Spark prune partitions.
     """
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
     touched = incoming.select(month_of().alias(MONTH)).distinct()
     try:
         old = read_store(spark, path).join(touched, MONTH, "left_semi")
@@ -59,6 +61,7 @@ def upsert_into_store(spark: SparkSession, path: str, incoming: DataFrame) -> Da
     merged = keep_latest(stored.unionByName(incoming))
     staging = _staging(path)
     merged.write.parquet(staging)
+    incoming.unpersist()
     staged = spark.read.parquet(staging)
     write_months(staged, path)
     return staged
