@@ -34,7 +34,7 @@ def json_extract(exports: DataFrame) -> DataFrame:
     return scan_exports(exports).where(F.col("ordinal").isNotNull()).select("file_id", "ordinal", "json")
 
 
-def export_verdicts(scanned: DataFrame) -> DataFrame:
+def export_outcomes(scanned: DataFrame) -> DataFrame:
     """Per export: accepted, reason for a rejection, and rows with a valid date."""
     per_file = scanned.groupBy(*FILE_COLUMNS).agg(
         F.first("file_problem").alias("reason"), F.count("workout_date").alias("_dated"))
@@ -110,7 +110,7 @@ def coerce_clean(uploads: DataFrame) -> DataFrame:
                       "total_calories", "heart_rate", "rpm", "level", "received_at")
 
 
-def upload_verdicts(uploads: DataFrame) -> DataFrame:
+def upload_outcomes(uploads: DataFrame) -> DataFrame:
     """Per upload: accepted, reason for a rejection, and rows with a parseable date."""
     v = history_validate(uploads)
     rows = coerce_clean(uploads).groupBy("upload_id").agg(F.count(F.lit(1)).alias("_rows"))
@@ -129,13 +129,13 @@ def upload_verdicts(uploads: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reports and merge
 
 
-def file_verdicts(exports: DataFrame, uploads: DataFrame, scanned: DataFrame | None = None) -> DataFrame:
-    """Every export and upload with kind, source, name, arrival, verdict, reason and incoming rows."""
+def file_outcomes(exports: DataFrame, uploads: DataFrame, scanned: DataFrame | None = None) -> DataFrame:
+    """Every export and upload with kind, source, name, arrival, outcome, reason and incoming rows."""
     scanned = scan_exports(exports) if scanned is None else scanned
     names = exports.select("file_id", "file_name")
-    ev = export_verdicts(scanned).join(names, "file_id").select(
+    ev = export_outcomes(scanned).join(names, "file_id").select(
         F.lit(EXPORT).alias("kind"), "file_id", "source", "file_name", "received_at", "accepted", "reason", "rows")
-    uv = upload_verdicts(uploads).select(
+    uv = upload_outcomes(uploads).select(
         F.lit(UPLOAD).alias("kind"), F.col("upload_id").alias("file_id"), F.lit(UPLOAD).alias("source"),
         "file_name", "received_at", "accepted", "reason", "rows")
     return ev.unionByName(uv)
@@ -143,9 +143,9 @@ def file_verdicts(exports: DataFrame, uploads: DataFrame, scanned: DataFrame | N
 
 def import_report(exports: DataFrame, uploads: DataFrame) -> DataFrame:
     """One row per export and upload: kind, id, source, accepted and incoming rows."""
-    ev = export_verdicts(scan_exports(exports)).select(
+    ev = export_outcomes(scan_exports(exports)).select(
         F.lit(EXPORT).alias("kind"), "file_id", "source", "accepted", "rows")
-    uv = upload_verdicts(uploads).select(
+    uv = upload_outcomes(uploads).select(
         F.lit(UPLOAD).alias("kind"), F.col("upload_id").alias("file_id"), F.lit(UPLOAD).alias("source"),
         "accepted", "rows")
     return ev.unionByName(uv)
@@ -154,9 +154,9 @@ def import_report(exports: DataFrame, uploads: DataFrame) -> DataFrame:
 def rejected_files(exports: DataFrame, uploads: DataFrame) -> DataFrame:
     """Quarantine list: every rejected file with its reason."""
     names = exports.select("file_id", "file_name")
-    ev = export_verdicts(scan_exports(exports)).where(~F.col("accepted")).join(names, "file_id").select(
+    ev = export_outcomes(scan_exports(exports)).where(~F.col("accepted")).join(names, "file_id").select(
         F.lit(EXPORT).alias("kind"), "file_id", "file_name", "received_at", "reason")
-    uv = upload_verdicts(uploads).where(~F.col("accepted")).select(
+    uv = upload_outcomes(uploads).where(~F.col("accepted")).select(
         F.lit(UPLOAD).alias("kind"), F.col("upload_id").alias("file_id"), "file_name", "received_at", "reason")
     return ev.unionByName(uv)
 

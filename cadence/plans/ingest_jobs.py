@@ -82,7 +82,7 @@ def _run_import(spark, base_dir, out_dir, exports, uploads, use_exports: bool, u
             parts.append(I.upload_arrivals(uploads))
         store.upsert_into_store(spark, history_path, reduce(DataFrame.unionByName, parts))
         report_path = os.path.join(out_dir, "report")
-        I.file_verdicts(exports, uploads, scanned).write.mode("append").parquet(report_path)
+        I.file_outcomes(exports, uploads, scanned).write.mode("append").parquet(report_path)
         (spark.read.parquet(report_path).where(~F.col("accepted"))
          .select("kind", "file_id", "file_name", "received_at", "reason")
          .write.mode("append").parquet(os.path.join(out_dir, "quarantine")))

@@ -151,9 +151,9 @@ def _scan_batches(batches):
 
 def scan_exports(exports: DataFrame) -> DataFrame:
     """One row per embedded object of every export (one row with a null ordinal for a file
-    without objects), carrying the file's metadata, its verdict and the object's raw fields.
+    without objects), carrying the file's metadata, its outcome and the object's raw fields.
 
-    Files are scanned where they lie, in one pass; the file verdict is decided
+    Files are scanned where they lie, in one pass; the file outcome is decided
     in the same pass because a task always holds a whole file.
     """
     files = spread(exports.select(*FILE_COLUMNS, "content"), "file_id")
