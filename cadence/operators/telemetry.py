@@ -202,21 +202,24 @@ def counter_delta(samples: DataFrame, chunk: str = "day") -> DataFrame:
     return out.select(*SERIES, "ts", "value", "delta")
 
 
-def _deltas(samples: DataFrame, metrics) -> DataFrame:
+def _deltas(samples: DataFrame, metrics, deltas: DataFrame | None = None) -> DataFrame:
+    """Deltas of the given metrics, from precomputed ``deltas`` when a caller shares them."""
+    if deltas is not None:
+        return deltas.where(F.col("metric").isin(list(metrics)))
     return counter_delta(samples.where(F.col("metric").isin(list(metrics))))
 
 
 def event_rate(samples: DataFrame, metric: str = "http_requests_total", by=("endpoint", "method"),
-               seconds: int = 3600) -> DataFrame:
+               seconds: int = 3600, deltas: DataFrame | None = None) -> DataFrame:
     """Per window and label group: summed deltas of one counter per second."""
-    d = _deltas(samples, [metric])
+    d = _deltas(samples, [metric], deltas)
     agg = d.groupBy(window_start("ts", seconds).alias("window_start"), *by).agg(F.sum("delta").alias("_inc"))
     return agg.select("window_start", *by, (F.col("_inc") / F.lit(float(seconds))).alias("rate"))
 
 
-def error_rate(samples: DataFrame, seconds: int = 3600) -> DataFrame:
+def error_rate(samples: DataFrame, seconds: int = 3600, deltas: DataFrame | None = None) -> DataFrame:
     """Per window: 100 * (4xx + 5xx request deltas) / max(all deltas, 1e-9)."""
-    d = _deltas(samples, ["http_requests_total"])
+    d = _deltas(samples, ["http_requests_total"], deltas)
     agg = d.groupBy(window_start("ts", seconds).alias("window_start")).agg(
         F.sum(F.when(is_error(F.col("status_code")), F.col("delta")).otherwise(F.lit(0.0))).alias("_err"),
         F.sum("delta").alias("_all"),
@@ -225,9 +228,9 @@ def error_rate(samples: DataFrame, seconds: int = 3600) -> DataFrame:
 
 
 def latency_quantiles(samples: DataFrame, family: str = "http_request_duration_seconds", by=("endpoint",),
-                      seconds: int = 3600, quantiles=(0.5, 0.95, 0.99)) -> DataFrame:
+                      seconds: int = 3600, quantiles=(0.5, 0.95, 0.99), deltas: DataFrame | None = None) -> DataFrame:
     """Per window and group: quantiles interpolated from summed bucket deltas."""
-    d = _deltas(samples, [f"{family}_bucket"])
+    d = _deltas(samples, [f"{family}_bucket"], deltas)
     per_le = d.groupBy(window_start("ts", seconds).alias("window_start"), *by, "le").agg(
         F.sum("delta").alias("_s")
     ).withColumn("_b", le_bound(F.col("le"))).where(F.col("_b").isNotNull())
@@ -242,8 +245,8 @@ def latency_quantiles(samples: DataFrame, family: str = "http_request_duration_s
     )
 
 
-def _mean_from_sum_count(samples: DataFrame, family: str, by, seconds: int) -> DataFrame:
-    d = _deltas(samples, [f"{family}_sum", f"{family}_count"])
+def _mean_from_sum_count(samples: DataFrame, family: str, by, seconds: int, deltas: DataFrame | None = None) -> DataFrame:
+    d = _deltas(samples, [f"{family}_sum", f"{family}_count"], deltas)
     agg = d.groupBy(window_start("ts", seconds).alias("window_start"), *by).agg(
         F.sum(F.when(F.col("metric") == f"{family}_sum", F.col("delta"))).alias("_s"),
         F.sum(F.when(F.col("metric") == f"{family}_count", F.col("delta"))).alias("_c"),
@@ -251,30 +254,30 @@ def _mean_from_sum_count(samples: DataFrame, family: str, by, seconds: int) -> D
     return agg.withColumn("mean_seconds", ratio(F.coalesce(F.col("_s"), F.lit(0.0)), F.col("_c")))
 
 
-def mean_duration(samples: DataFrame, seconds: int = 3600) -> DataFrame:
+def mean_duration(samples: DataFrame, seconds: int = 3600, deltas: DataFrame | None = None) -> DataFrame:
     """Per window: mean chart generation time, and mean import time per source."""
-    charts = _mean_from_sum_count(samples, "chart_generation_duration_seconds", [], seconds).select(
+    charts = _mean_from_sum_count(samples, "chart_generation_duration_seconds", [], seconds, deltas).select(
         "window_start", F.lit("chart_generation_duration_seconds").alias("family"),
         F.lit(None).cast("string").alias("source"), "mean_seconds")
-    imports = _mean_from_sum_count(samples, "file_import_duration_seconds", ["source"], seconds).select(
+    imports = _mean_from_sum_count(samples, "file_import_duration_seconds", ["source"], seconds, deltas).select(
         "window_start", F.lit("file_import_duration_seconds").alias("family"), "source", "mean_seconds")
     return charts.unionByName(imports)
 
 
-def workload_volume(samples: DataFrame, seconds: int = 3600) -> DataFrame:
+def workload_volume(samples: DataFrame, seconds: int = 3600, deltas: DataFrame | None = None) -> DataFrame:
     """Per hour: charts generated, and files imported per source (summed deltas)."""
-    d = _deltas(samples, ["charts_generated_total", "file_import_duration_seconds_count"])
+    d = _deltas(samples, ["charts_generated_total", "file_import_duration_seconds_count"], deltas)
     kind = F.when(F.col("metric") == "charts_generated_total", F.lit("charts")).otherwise(F.lit("imports"))
     source = F.when(F.col("metric") == "charts_generated_total", F.lit(None).cast("string")).otherwise(F.col("source"))
     return d.groupBy(window_start("ts", seconds).alias("window_start"), kind.alias("kind"), source.alias("source")).agg(
         F.sum("delta").alias("increase"))
 
 
-def slowest_endpoints(samples: DataFrame, instant="2026-03-16 00:00:00", width_seconds: int = 86400) -> DataFrame:
+def slowest_endpoints(samples: DataFrame, instant="2026-03-16 00:00:00", width_seconds: int = 86400, deltas: DataFrame | None = None) -> DataFrame:
     """Endpoints by mean latency over [instant - width, instant), slowest first."""
     t = F.lit(str(instant)).cast("timestamp_ntz")
     family = "http_request_duration_seconds"
-    d = _deltas(samples, [f"{family}_sum", f"{family}_count"])
+    d = _deltas(samples, [f"{family}_sum", f"{family}_count"], deltas)
     d = d.where((F.col("ts") >= t - F.make_dt_interval(secs=F.lit(width_seconds))) & (F.col("ts") < t))
     agg = d.groupBy("endpoint").agg(
         F.sum(F.when(F.col("metric") == f"{family}_sum", F.col("delta"))).alias("_s"),
@@ -308,25 +311,25 @@ def grade(value: Column, indicator: Column) -> Column:
     return status
 
 
-def service_indicators(samples: DataFrame, seconds: int = 3600) -> DataFrame:
+def service_indicators(samples: DataFrame, seconds: int = 3600, deltas: DataFrame | None = None) -> DataFrame:
     """(window_start, indicator, value) for the six graded service indicators."""
     def tag(df, name, col):
         return df.select("window_start", F.lit(name).alias("indicator"), F.col(col).alias("value"))
 
     parts = [
-        tag(event_rate(samples, "http_requests_total", (), seconds), "request_rate", "rate"),
-        tag(error_rate(samples, seconds), "error_pct", "error_pct"),
-        tag(latency_quantiles(samples, "http_request_duration_seconds", (), seconds, (0.95,)), "p95_latency", "p95"),
-        tag(_mean_from_sum_count(samples, "http_request_duration_seconds", [], seconds), "mean_latency",
+        tag(event_rate(samples, "http_requests_total", (), seconds, deltas), "request_rate", "rate"),
+        tag(error_rate(samples, seconds, deltas), "error_pct", "error_pct"),
+        tag(latency_quantiles(samples, "http_request_duration_seconds", (), seconds, (0.95,), deltas), "p95_latency", "p95"),
+        tag(_mean_from_sum_count(samples, "http_request_duration_seconds", [], seconds, deltas), "mean_latency",
             "mean_seconds"),
-        tag(event_rate(samples, "charts_generated_total", (), seconds), "chart_rate", "rate"),
-        tag(_mean_from_sum_count(samples, "chart_generation_duration_seconds", [], seconds), "mean_chart_seconds",
+        tag(event_rate(samples, "charts_generated_total", (), seconds, deltas), "chart_rate", "rate"),
+        tag(_mean_from_sum_count(samples, "chart_generation_duration_seconds", [], seconds, deltas), "mean_chart_seconds",
             "mean_seconds"),
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def threshold_status(samples: DataFrame, seconds: int = 3600) -> DataFrame:
+def threshold_status(samples: DataFrame, seconds: int = 3600, deltas: DataFrame | None = None) -> DataFrame:
     """Grade each window's indicators against the dashboard limits."""
-    ind = service_indicators(samples, seconds)
+    ind = service_indicators(samples, seconds, deltas)
     return ind.withColumn("status", grade(F.col("value"), F.col("indicator")))

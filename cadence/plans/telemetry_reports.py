@@ -115,18 +115,19 @@ def service_overview_dashboard(spark: SparkSession, base_dir: str, seconds=HOUR)
     """Service overview panels: request rate overall, by status and by endpoint, error share,
     latency quantiles overall and by endpoint, chart volume and mean chart time."""
     s = _samples(spark, base_dir)
+    d = T.counter_delta(s)  # shared by every panel, so its shuffles run once
     panels = [
-        _panel(T.event_rate(s, "http_requests_total", (), seconds), "request_rate", [], "rate"),
-        _panel(T.event_rate(s, "http_requests_total", ("status_code",), seconds), "request_rate_by_status",
+        _panel(T.event_rate(s, "http_requests_total", (), seconds, deltas=d), "request_rate", [], "rate"),
+        _panel(T.event_rate(s, "http_requests_total", ("status_code",), seconds, deltas=d), "request_rate_by_status",
                ["status_code"], "rate"),
-        _panel(T.event_rate(s, "http_requests_total", ("endpoint",), seconds), "request_rate_by_endpoint",
+        _panel(T.event_rate(s, "http_requests_total", ("endpoint",), seconds, deltas=d), "request_rate_by_endpoint",
                ["endpoint"], "rate"),
-        _panel(T.error_rate(s, seconds), "error_pct", [], "error_pct"),
-        *_quantile_panels(T.latency_quantiles(s, "http_request_duration_seconds", (), seconds), "latency", []),
-        *_quantile_panels(T.latency_quantiles(s, "http_request_duration_seconds", ("endpoint",), seconds),
+        _panel(T.error_rate(s, seconds, deltas=d), "error_pct", [], "error_pct"),
+        *_quantile_panels(T.latency_quantiles(s, "http_request_duration_seconds", (), seconds, deltas=d), "latency", []),
+        *_quantile_panels(T.latency_quantiles(s, "http_request_duration_seconds", ("endpoint",), seconds, deltas=d),
                           "latency_by_endpoint", ["endpoint"]),
-        _panel(T.workload_volume(s, HOUR).where(F.col("kind") == "charts"), "charts_last_hour", [], "increase"),
-        _panel(T.mean_duration(s, seconds).where(F.col("source").isNull()), "mean_chart_seconds", [],
+        _panel(T.workload_volume(s, HOUR, deltas=d).where(F.col("kind") == "charts"), "charts_last_hour", [], "increase"),
+        _panel(T.mean_duration(s, seconds, deltas=d).where(F.col("source").isNull()), "mean_chart_seconds", [],
                "mean_seconds"),
     ]
     return reduce(DataFrame.unionByName, panels)
@@ -136,18 +137,19 @@ def endpoint_performance_dashboard(spark: SparkSession, base_dir: str, seconds=H
     """Endpoint performance panels: rate by endpoint and method, by endpoint and status,
     latency quantiles by endpoint, mean latency by endpoint, and the slowest endpoints."""
     s = _samples(spark, base_dir)
+    d = T.counter_delta(s)  # shared by every panel, so its shuffles run once
     fam = "http_request_duration_seconds"
-    mean = T._mean_from_sum_count(s, fam, ["endpoint"], seconds)
-    slow = T.slowest_endpoints(s).select(
+    mean = T._mean_from_sum_count(s, fam, ["endpoint"], seconds, deltas=d)
+    slow = T.slowest_endpoints(s, deltas=d).select(
         F.lit("slowest_endpoints").alias("panel"), F.lit(None).cast("timestamp_ntz").alias("window_start"),
         F.concat(F.lit("endpoint="), F.col("endpoint"), F.lit(",rank="), F.col("rank").cast("string")).alias("series"),
         F.col("avg_latency_seconds").alias("value"))
     panels = [
-        _panel(T.event_rate(s, "http_requests_total", ("endpoint", "method"), seconds), "rate_by_endpoint_method",
+        _panel(T.event_rate(s, "http_requests_total", ("endpoint", "method"), seconds, deltas=d), "rate_by_endpoint_method",
                ["endpoint", "method"], "rate"),
-        _panel(T.event_rate(s, "http_requests_total", ("endpoint", "status_code"), seconds),
+        _panel(T.event_rate(s, "http_requests_total", ("endpoint", "status_code"), seconds, deltas=d),
                "rate_by_endpoint_status", ["endpoint", "status_code"], "rate"),
-        *_quantile_panels(T.latency_quantiles(s, fam, ("endpoint",), seconds), "latency_by_endpoint", ["endpoint"]),
+        *_quantile_panels(T.latency_quantiles(s, fam, ("endpoint",), seconds, deltas=d), "latency_by_endpoint", ["endpoint"]),
         _panel(mean, "mean_latency_by_endpoint", ["endpoint"], "mean_seconds"),
         slow,
     ]
@@ -158,16 +160,17 @@ def import_chart_workload_dashboard(spark: SparkSession, base_dir: str, seconds=
     """Import and chart workload panels: import rate and mean time per source, chart rate
     and mean time, import latency quantiles per source, and hourly volumes."""
     s = _samples(spark, base_dir)
-    means = T.mean_duration(s, seconds)
-    volume = T.workload_volume(s, HOUR)
+    d = T.counter_delta(s)  # shared by every panel, so its shuffles run once
+    means = T.mean_duration(s, seconds, deltas=d)
+    volume = T.workload_volume(s, HOUR, deltas=d)
     panels = [
-        _panel(T.event_rate(s, "file_import_duration_seconds_count", ("source",), seconds), "import_rate",
+        _panel(T.event_rate(s, "file_import_duration_seconds_count", ("source",), seconds, deltas=d), "import_rate",
                ["source"], "rate"),
         _panel(means.where(F.col("family") == "file_import_duration_seconds"), "mean_import_seconds", ["source"],
                "mean_seconds"),
-        *_quantile_panels(T.latency_quantiles(s, "file_import_duration_seconds", ("source",), seconds),
+        *_quantile_panels(T.latency_quantiles(s, "file_import_duration_seconds", ("source",), seconds, deltas=d),
                           "import_latency", ["source"]),
-        _panel(T.event_rate(s, "charts_generated_total", (), seconds), "chart_rate", [], "rate"),
+        _panel(T.event_rate(s, "charts_generated_total", (), seconds, deltas=d), "chart_rate", [], "rate"),
         _panel(means.where(F.col("source").isNull()), "mean_chart_seconds", [], "mean_seconds"),
         _panel(volume.where(F.col("kind") == "charts"), "charts_per_hour", [], "increase"),
         _panel(volume.where(F.col("kind") == "imports"), "imports_per_hour", ["source"], "increase"),
