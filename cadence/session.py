@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around: adaptive execution (runtime
 # broadcast of small aggregates, partition coalescing, skew-join splitting)
@@ -32,11 +32,13 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by spark.checkpoint.dir.
 
-    When the setting is absent (a local development session), a fresh folder
-    is created and recorded in the session so later calls agree.
+    A local session without the setting gets a fresh temporary folder, recorded in the session so that later
+    calls agree.  On a cluster the setting is required: executors can't share a machine's own folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="cadence-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -44,6 +46,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, computed now and read back from the shared checkpoint folder: survives lost executors."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job's intermediate output."""
     root = checkpoint_root(spark)
