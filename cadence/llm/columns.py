@@ -27,3 +27,11 @@ def id_remainder(doc_id: Column, n: int) -> Column:
 def documents(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
     """Columns of the documents table; doc_id and text unless others are named."""
     return read_table(spark, tables, "documents").select(*(columns or ("doc_id", "text")))
+
+
+def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """All rows if there are at most `most`, else about nine tenths of so many, chosen by a hash of the key."""
+    n = rows.count()
+    if n <= most:
+        return rows
+    return rows.filter(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(0.9 * most / n * (1 << 40))).limit(most)

@@ -19,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.columns import documents, texts_as_str
+from cadence.llm.columns import bounded_sample, documents, texts_as_str
 from cadence.llm.spans import ARROW_SPANS, SPANS, Span, count_of, digest, span_rows, without_overlap, written
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = (*KINDS, "none")
 NONE = len(KINDS)
 
-FIT_DOCUMENTS = 2_000
+FIT_DOCUMENTS = 5_000
 """Documents that a fit reads at most; longer ones than FIT_CHARS characters are left out of it."""
 FIT_CHARS = 20_000
 
@@ -204,14 +204,9 @@ class SkipChainField:
 
 
 def fit_pii(docs: DataFrame, max_documents: int = FIT_DOCUMENTS) -> SkipChainField:
-    """Learn the potentials from a bounded sample, the same one in every run, of documents with a digit or an @."""
-    sample = (
-        docs.filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= FIT_CHARS))
-        .select("text")
-        .orderBy(F.xxhash64("text"), "text")
-        .limit(max_documents)
-    )
-    texts = [r.text for r in sample.collect()]
+    """Learn the potentials from a bounded sample of documents (doc_id, text), the same one in every run."""
+    sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", max_documents)
+    texts = [r.text for r in sample.filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= FIT_CHARS)).collect()]
     return SkipChainField.fit(Graph.of(texts, [pattern_spans(t) for t in texts]))
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.columns import documents, id_remainder, texts_as_bytes
+from cadence.llm.columns import bounded_sample, documents, id_remainder, texts_as_bytes
 from cadence.sources.tables import read_table
 
 ACCEPT_FROM = 0.3
@@ -112,13 +112,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = FIT_ROWS) ->
     At most `max_rows` labelled ids are used, the same ones in every run.  A doc_id that is labelled both
     ways counts as 0.
     """
-    chosen = (
-        labels.filter(F.col("quality").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min("quality").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
+    usable = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = bounded_sample(usable, "doc_id", max_rows)
 
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
