@@ -69,8 +69,7 @@ class Chunk:
 
 def chunk_lists(chunk: Chunk, number: int, ranges: int) -> list[dict]:
     """A row for every hash range: the chunk's words and pairs in it, with its own counts."""
-    width = np.uint64(2**64 // ranges + 1)
-    edges = np.arange(1, ranges, dtype=np.uint64) * width
+    edges = np.array([r * 2**64 // ranges for r in range(1, ranges)], np.uint64)
     parts = [[np.split(x, np.searchsorted(grams, edges)) for x in (grams, counts)] for grams, counts in zip(chunk.grams, chunk.counts)]
     return [
         {"chunk": number, "range": r, "words": w.view(np.int64), "word_counts": wc, "pairs": p.view(np.int64), "pair_counts": pc}

@@ -73,6 +73,9 @@ def text_statistics(text: bytes) -> list[float]:
     ]
 
 
+STATISTICS = len(text_statistics(b""))
+
+
 @dataclass(frozen=True)
 class QuadraticDiscriminant:
     """Per class: mean, inverse Cholesky factor of its covariance, and log prior minus half the log determinant."""
@@ -121,7 +124,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = FIT_ROWS) ->
 
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = found.select("doc_id", "quality", statistics("text").alias("x")).groupBy("doc_id", "quality").agg(F.min("x").alias("x")).toPandas()
-    return QuadraticDiscriminant.fit(np.array(rows["x"].tolist()).reshape(len(rows), -1), rows["quality"].to_numpy())
+    return QuadraticDiscriminant.fit(np.array(rows["x"].tolist()).reshape(len(rows), STATISTICS), rows["quality"].to_numpy())
 
 
 def quality_score(model: QuadraticDiscriminant, text: Column) -> Column:
@@ -130,7 +133,7 @@ def quality_score(model: QuadraticDiscriminant, text: Column) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         rows = [text_statistics(t) for t in texts_as_bytes(texts)]
-        return pa.array(model.score(np.array(rows).reshape(len(rows), -1)), pa.float64())
+        return pa.array(model.score(np.array(rows).reshape(len(rows), STATISTICS)), pa.float64())
 
     return score(text)
 
