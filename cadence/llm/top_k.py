@@ -129,7 +129,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = SCALE)
     queries = rows.filter(is_query)
     blocks = lambda n, size: max(1, ceil(n / size))
     n_index, n_query = blocks(rows.count(), INDEX_BLOCK), blocks(queries.count(), QUERY_BLOCK)
-    block_of = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
+    block_of = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     index_side = rows.select(block_of(n_index).alias("i"), F.explode(F.sequence(F.lit(0), F.lit(n_query - 1))).alias("q"), "vec_id", "v")
     query_side = queries.select(F.explode(F.sequence(F.lit(0), F.lit(n_index - 1))).alias("i"), block_of(n_query).alias("q"), "vec_id", "v")
 
