@@ -1,44 +1,31 @@
-"""Row numbering and ordered scans that do not gather a whole group into one task.
-
-A window function partitioned by athlete sends every row of an athlete to one
-task.  The shared family account owns a large share of all workouts, so that
-task would hold a big slice of the table.  Instead we range-partition the rows
-by (group, order) -- Spark samples the keys, so a hot group is split across many
-partitions -- and number rows with a per-partition offset computed from a
-small table of (partition, group) counts.
-"""
+"""Row numbers within groups of any size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
-def number_rows(df: DataFrame, group_cols, order_cols, name: str = "position") -> DataFrame:
-    """Add a 1-based row number per group following order_cols.
+def number_rows(
+    df: DataFrame, group_cols: Sequence[str], chunk: Column, order: Sequence[Column], name: str = "position", descending: bool = False
+) -> DataFrame:
+    """Add what row_number() over (partition by group order by order) gives, without gathering a group in one task.
 
-    order_cols are Column sort expressions and must make the order total (end
-    with a unique column), so the numbering is deterministic and survives task
-    retries.  Equivalent to row_number() over (partition by group order by
-    order) but balanced across tasks whatever the group sizes.
+    `chunk` is a value of the row that never decreases along the order, or never increases if `descending`: a month
+    for rows by date, the first letters for rows by name.  A row's number is the number of the group's rows in
+    earlier chunks plus its number within its own chunk.  Both follow from values alone, so the result doesn't
+    depend on how Spark partitions the rows.  The order must end with a unique column.
     """
-    group_cols = list(group_cols)
-    ordered = df.orderBy(*[F.col(c).asc() for c in group_cols], *order_cols)
-    tagged = ordered.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
-        "_pid", F.shiftright(F.col("_rid"), _SHIFT)
-    )
-    spans = tagged.groupBy("_pid", *group_cols).agg(
-        F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    # One row per (partition, group): at most a few per group, so this window is small.
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    spans = spans.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    joined = tagged.join(spans, on=["_pid", *group_cols], how="inner")
-    numbered = joined.withColumn(
-        name, (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("bigint")
-    )
-    return numbered.drop("_rid", "_pid", "_first", "_before")
+    keys = [*group_cols, "_chunk"]
+    chunked = df.withColumn("_chunk", chunk)
+    direction = F.col("_chunk").desc() if descending else F.col("_chunk").asc()
+    earlier = Window.partitionBy(*group_cols).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
+    counts = chunked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.select(*(F.col(k).alias(f"_of{k}") for k in keys), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = chunked.withColumn("_within", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_of{k}")) for k in keys))
+    return within.join(before, same).withColumn(name, F.col("_before") + F.col("_within")).select(*df.columns, name)

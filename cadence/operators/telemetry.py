@@ -284,7 +284,7 @@ def slowest_endpoints(samples: DataFrame, instant="2026-03-16 00:00:00", width_s
         F.sum(F.when(F.col("metric") == f"{family}_count", F.col("delta"))).alias("_c"),
     ).select("endpoint", ratio(F.coalesce(F.col("_s"), F.lit(0.0)), F.col("_c")).alias("avg_latency_seconds"))
     # Endpoint labels are unbounded (raw paths), so rank without a single-partition window.
-    ranked = number_rows(agg, [], [F.col("avg_latency_seconds").desc(), F.col("endpoint").asc()], "rank")
+    ranked = number_rows(agg, [], F.floor(F.col("avg_latency_seconds") * 1000), [F.col("avg_latency_seconds").desc(), F.col("endpoint").asc()], "rank", descending=True)
     return ranked.select("endpoint", "avg_latency_seconds", F.col("rank").cast("int").alias("rank"))
 
 

@@ -10,7 +10,6 @@ filter followed by a join, so each is one scan and one shuffle.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +21,9 @@ from cadence.functions.catalog import (
     METRICS,
     PERIODS,
     as_date,
-    canonical_period,
-    fixed_period_bounds,
     one_calendar_year_before,
     performance_fields,
-    period_grain,
+    period_named,
     select_fields,
 )
 from cadence.functions.columns import (
@@ -46,6 +43,11 @@ def _wd() -> Column:
     return F.col("workout_date")
 
 
+def _month() -> Column:
+    """A workout's month: what row numbering counts an athlete's rows by."""
+    return F.trunc(_wd(), "month")
+
+
 # ---------------------------------------------------------------- filters
 
 
@@ -71,18 +73,18 @@ def with_period(history: DataFrame, period, as_of) -> DataFrame:
     date; its bounds come from a per-athlete aggregate joined back (one row per
     athlete, so the adaptive planner broadcasts it when it is small).
     """
-    p = canonical_period(period)
-    if p == "all":
+    p = period_named(period)
+    if p.first_day is None:
         bounds = history.groupBy(KEY).agg(
             F.to_date(F.min("workout_date")).alias("period_start"),
             F.to_date(F.max("workout_date")).alias("period_end"),
         )
         out = history.join(bounds, KEY, "inner")
     else:
-        start, end = fixed_period_bounds(p, as_of)
+        start, end = p.bounds(as_of)
         out = history.withColumn("period_start", F.lit(start)).withColumn("period_end", F.lit(end))
     inside = (_wd() >= midnight(F.col("period_start"))) & (_wd() <= midnight(F.col("period_end")))
-    return out.withColumn("period", F.lit(p)).withColumn("in_period", inside)
+    return out.withColumn("period", F.lit(p.name)).withColumn("in_period", inside)
 
 
 def period_filter(history: DataFrame, period="3_months", as_of="2026-03-17") -> DataFrame:
@@ -148,7 +150,7 @@ def timeseries_points(history: DataFrame, fields=("Distance", "Avg_Speed"), star
     kept = history.where(in_date_range(start, end))
     long = _unpivot_fields(kept, chosen, [KEY, "seq", "workout_date"])
     numbered = number_rows(
-        long, [KEY], [F.col("workout_date").asc(), F.col("seq").asc(), F.col("field_index").asc()]
+        long, [KEY], _month(), [_wd().asc(), F.col("seq").asc(), F.col("field_index").asc()]
     )
     return numbered.select(
         KEY, "seq", "field", iso_z("workout_date").alias("time"), "value", "position"
@@ -157,7 +159,7 @@ def timeseries_points(history: DataFrame, fields=("Distance", "Avg_Speed"), star
 
 def calendar_bucket(history: DataFrame, period="3_months") -> DataFrame:
     """Attach the day, Sunday-start week or month bucket chosen by the period's grain."""
-    grain = period_grain(period)
+    grain = period_named(period).grain
     return history.select(
         "seq", KEY, "workout_date", F.lit(grain).alias("granularity"),
         bucket_date("workout_date", grain).alias("bucket_date"),
@@ -311,16 +313,16 @@ def all_period_stats(history: DataFrame, as_of="2026-03-17") -> DataFrame:
     framed = history.join(bounds, KEY, "inner")
     aggs, entries = [], []
     for i, p in enumerate(PERIODS):
-        if p == "all":
+        if p.first_day is None:
             start_c, end_c = F.col("_all_start"), F.col("_all_end")
         else:
-            s, e = fixed_period_bounds(p, as_of)
+            s, e = p.bounds(as_of)
             start_c, end_c = F.lit(s), F.lit(e)
         cond = (_wd() >= midnight(start_c)) & (_wd() <= midnight(end_c))
         aggs += _stats_aggs(cond, f"p{i}_")
         entries.append(
             F.struct(
-                F.lit(p).alias("period"),
+                F.lit(p.name).alias("period"),
                 start_c.alias("period_start"),
                 end_c.alias("period_end"),
                 *[F.col(f"p{i}_{s}").alias(s) for s in STATS],
@@ -393,7 +395,7 @@ def _breakdown_aggs(metric, i: int):
 
 
 def _bucketed(history: DataFrame, period, as_of) -> tuple[DataFrame, str]:
-    grain = period_grain(period)
+    grain = period_named(period).grain
     rows = with_period(history, period, as_of).where(F.col("in_period"))
     return rows.withColumn("bucket_date", bucket_date("workout_date", grain)), grain
 
@@ -501,7 +503,7 @@ def _with_counts(kept: DataFrame, history: DataFrame, kept_cond: Column) -> Data
 def history_table(history: DataFrame, start="2025-03-17", end=None) -> DataFrame:
     """Rows of a date range newest first per athlete, with shown and total counts."""
     cond = in_date_range(start, end)
-    kept = number_rows(history.where(cond), [KEY], [_wd().desc(), F.col("seq").asc()])
+    kept = number_rows(history.where(cond), [KEY], _month(), [_wd().desc(), F.col("seq").asc()], descending=True)
     out = _with_counts(kept, history, cond)
     return out.select(*HISTORY_COLUMNS, "position", "shown", "total")
 
@@ -511,7 +513,7 @@ def performance_page(history: DataFrame, fields=None, as_of="2026-03-17") -> Dat
     chosen = performance_fields(fields)
     cond = _wd() >= midnight(one_calendar_year_before(as_of))
     cols = ["seq", KEY, "workout_date", *[m.column for m in chosen]]
-    kept = number_rows(history.where(cond).select(*cols), [KEY], [_wd().desc(), F.col("seq").asc()])
+    kept = number_rows(history.where(cond).select(*cols), [KEY], _month(), [_wd().desc(), F.col("seq").asc()], descending=True)
     out = _with_counts(kept, history, cond)
     return out.select(*cols, "position", "shown", "total")
 
@@ -519,7 +521,7 @@ def performance_page(history: DataFrame, fields=None, as_of="2026-03-17") -> Dat
 def recent_workouts(history: DataFrame, as_of="2026-03-17") -> DataFrame:
     """Workouts of the last 30 days per athlete, newest first, as display strings."""
     kept = history.where(_window_cond(30, as_of))
-    numbered = number_rows(kept, [KEY], [_wd().desc(), F.col("seq").desc()])
+    numbered = number_rows(kept, [KEY], _month(), [_wd().desc(), F.col("seq").desc()], descending=True)
     return numbered.select(
         KEY, "seq", "position",
         F.date_format(_wd(), "yyyy-MM-dd").alias("date"),
@@ -532,11 +534,7 @@ def recent_workouts(history: DataFrame, as_of="2026-03-17") -> DataFrame:
 
 def history_export_rows(history: DataFrame) -> DataFrame:
     """History rows with original header names, numbered oldest first per athlete."""
-    numbered = number_rows(history, [KEY], [_wd().asc(), F.col("seq").asc()])
+    numbered = number_rows(history, [KEY], _month(), [_wd().asc(), F.col("seq").asc()])
     return numbered.select(
         KEY, "position", _wd().alias(DATE_HEADER), *[F.col(m.column).alias(m.name) for m in METRICS]
     )
-
-
-def union_all(frames):
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.catalog import (
     UnknownFieldError,
-    canonical_period,
-    fixed_period_bounds,
+    period_named,
     select_fields,
 )
 from cadence.operators import workouts as W
@@ -29,15 +28,15 @@ def frame(spark, rows):
 
 def test_period_bounds():
     as_of = dt.date(2026, 3, 17)
-    assert fixed_period_bounds("1_week", as_of)[0] == dt.date(2026, 3, 11)
-    assert fixed_period_bounds("2 weeks", as_of)[0] == dt.date(2026, 3, 4)
-    assert fixed_period_bounds("3-months", as_of)[0] == dt.date(2025, 12, 18)
-    assert fixed_period_bounds("5_months", as_of)[0] == dt.date(2025, 10, 19)
-    assert fixed_period_bounds("begin_month", as_of)[0] == dt.date(2026, 3, 1)
-    assert fixed_period_bounds("current_year", as_of)[0] == dt.date(2026, 1, 1)
-    assert fixed_period_bounds("last_1_year", as_of)[0] == dt.date(2025, 3, 18)
-    assert canonical_period(" ALL_TIME ") == "all"
-    assert canonical_period("nonsense") == "last_1_year"
+    assert period_named("1_week").bounds(as_of)[0] == dt.date(2026, 3, 11)
+    assert period_named("2 weeks").bounds(as_of)[0] == dt.date(2026, 3, 4)
+    assert period_named("3-months").bounds(as_of)[0] == dt.date(2025, 12, 18)
+    assert period_named("5_months").bounds(as_of)[0] == dt.date(2025, 10, 19)
+    assert period_named("begin_month").bounds(as_of)[0] == dt.date(2026, 3, 1)
+    assert period_named("current_year").bounds(as_of)[0] == dt.date(2026, 1, 1)
+    assert period_named("last_1_year").bounds(as_of)[0] == dt.date(2025, 3, 18)
+    assert period_named(" ALL_TIME ").name == "all"
+    assert period_named("nonsense").name == "last_1_year"
 
 
 def test_field_selection_modes():
@@ -90,7 +89,7 @@ def test_all_period_excludes_later_times_on_last_day(spark):
 def test_number_rows_matches_row_number_with_a_hot_group(spark):
     rows = [(i, 1 if i % 3 else 2 + i % 5, i % 17) for i in range(3000)]
     df = spark.createDataFrame(rows, "seq bigint, g bigint, k bigint").repartition(7)
-    got = number_rows(df, ["g"], [F.col("k").desc(), F.col("seq").asc()])
+    got = number_rows(df, ["g"], F.floor(F.col("k") / 5), [F.col("k").desc(), F.col("seq").asc()], descending=True)
     w = Window.partitionBy("g").orderBy(F.col("k").desc(), F.col("seq").asc())
     want = df.withColumn("position", F.row_number().over(w).cast("bigint"))
     assert sorted(got.select("seq", "position").collect()) == sorted(want.select("seq", "position").collect())
