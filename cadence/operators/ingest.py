@@ -87,7 +87,7 @@ def parse_history_date(c) -> Column:
         return F.regexp_extract(s, _DATE_TIME, i).cast("int")
 
     with_time = F.when(
-        s.rlike(_DATE_TIME),
+        s.rlike(_DATE_TIME) & (part(6).cast("int") < 60),
         F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6).cast("decimal(16,6)")),
     )
     date_only = F.coalesce(

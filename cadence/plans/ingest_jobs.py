@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators import ingest as I
 from cadence.operators.workouts import history_export_rows
-from cadence.session import scratch_dir
+from cadence.session import checkpointed, scratch_dir
 from cadence.sources import history_store as store
 from cadence.sources.device_exports import scan_exports
 from cadence.sources.tables import read_table
@@ -73,7 +73,7 @@ def _run_import(spark, base_dir, out_dir, exports, uploads, use_exports: bool, u
         uploads = uploads.where(F.lit(False))
     scanned = scan_exports(exports).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if bootstrap:
+        if bootstrap and not store.store_exists(spark, history_path):
             store.bootstrap_store(spark, _t(spark, base_dir, "workout_history"), history_path)
         parts = []
         if use_exports:
@@ -82,8 +82,9 @@ def _run_import(spark, base_dir, out_dir, exports, uploads, use_exports: bool, u
             parts.append(I.upload_arrivals(uploads))
         store.upsert_into_store(spark, history_path, reduce(DataFrame.unionByName, parts))
         report_path = os.path.join(out_dir, "report")
-        I.file_outcomes(exports, uploads, scanned).write.mode("append").parquet(report_path)
-        (spark.read.parquet(report_path).where(~F.col("accepted"))
+        outcomes = checkpointed(I.file_outcomes(exports, uploads, scanned))
+        outcomes.write.mode("append").parquet(report_path)
+        (outcomes.where(~F.col("accepted"))
          .select("kind", "file_id", "file_name", "received_at", "reason")
          .write.mode("append").parquet(os.path.join(out_dir, "quarantine")))
     finally:
@@ -104,7 +105,9 @@ def history_csv_import(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def full_history_rebuild(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the history from all exports and uploads alone, written by month."""
+    """Rebuild the history from all exports and uploads alone, written by month; out_dir must not hold a history yet."""
+    if out_dir and store.store_exists(spark, os.path.join(out_dir, "history")):
+        raise ValueError(f"{out_dir} already holds a history; rebuild into a new folder")
     return _run_import(spark, base_dir, out_dir, _t(spark, base_dir, "device_exports"),
                        _t(spark, base_dir, "history_uploads"), True, True, False)
 
@@ -113,6 +116,7 @@ def history_export_csv(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Write one CSV per athlete with the original header, oldest first; returns the numbered rows."""
     rows = history_export_rows(_t(spark, base_dir, "workout_history"))
     out_dir = out_dir or scratch_dir(spark, "history-csv")
+    rows = checkpointed(rows)
     write_history_csv(rows, out_dir)
     return rows
 

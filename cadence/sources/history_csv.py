@@ -24,6 +24,7 @@ RECORD_SCHEMA = "upload_id bigint, line int, " + ", ".join(f"{c} string" for c i
 
 
 def _reader(text: str):
+    csv.field_size_limit(2**31 - 1)  # a cell may be as long as its file
     return csv.reader(io.StringIO(text or "", newline=""))
 
 
@@ -35,7 +36,7 @@ def header_of(text: str) -> list[str]:
 
 
 def records_of(text: str):
-    """(line, cells bound to the required columns) for each non-blank record after the header."""
+    """(line, cells bound to the required columns) for each record after the header; blank lines count but yield nothing."""
     rows = _reader(text)
     header = next(rows, None)
     if header is None:
@@ -44,12 +45,9 @@ def records_of(text: str):
     for i, name in enumerate(header):
         where.setdefault(name, i)
     slots = [where.get(name) for name in CSV_HEADER]
-    line = 0
-    for row in rows:
-        if not row or (len(row) == 1 and row[0] == ""):
-            continue
-        line += 1
-        yield line, [row[i] if i is not None and i < len(row) else None for i in slots]
+    for line, row in enumerate(rows, 1):
+        if row and row != [""]:
+            yield line, [row[i] if i is not None and i < len(row) else None for i in slots]
 
 
 def _headers(batches):

@@ -1,21 +1,20 @@
 """The persisted workout history: Parquet partitioned by workout month.
 
 An import rewrites only the months its rows touch.  The merged months are
-first staged in a new folder (cutting the lineage back to the store being
-replaced), then swapped in with dynamic partition overwrite.  The merge key
+first computed into the checkpoint folder (cutting the lineage back to the store
+being replaced), then swapped in with dynamic partition overwrite.  The merge key
 contains the workout date, so a key never spans two months.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from cadence.operators.ingest import MERGED_COLUMNS, keep_latest
+from cadence.session import checkpointed
 
 MONTH = "month"
 
@@ -25,9 +24,9 @@ def month_of(ts: str = "workout_date"):
 
 
 def write_months(df: DataFrame, path: str) -> None:
-    """Write rows into the store, replacing exactly the months present in ``df``."""
+    """Write rows into the store, replacing exactly the months present in ``df``.  Large months are split over tasks."""
     (df.select(*MERGED_COLUMNS, month_of().alias(MONTH))
-       .repartition(MONTH)
+       .hint("rebalance", MONTH)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(MONTH).parquet(path))
 
@@ -36,35 +35,34 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _staging(path: str) -> str:
-    return f"{path.rstrip('/')}-staging-{uuid.uuid4().hex}"
+def store_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        read_store(spark, path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return False
+    return True
 
 
-def upsert_into_store(spark: SparkSession, path: str, incoming: DataFrame) -> DataFrame:
-    """Merge arrival-ordered incoming rows into the store; returns the touched months' rows.
+def upsert_into_store(spark: SparkSession, path: str, incoming: DataFrame) -> None:
+    """Merge arrival-ordered incoming rows into the store, which is created if missing.
 
-    Stored rows rank before every incoming row.  Untouched months are neither
-    read nor rewritten: the semi join on the month lets Spark prune partitions.
+    Stored rows rank before every incoming row.  Only the months that incoming rows touch are read and rewritten;
+    their list, bounded by the calendar, goes into the read as a partition filter.  The merged months are computed
+    into the checkpoint folder before the old ones are replaced.
     """
     incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-    touched = incoming.select(month_of().alias(MONTH)).distinct()
-    try:
-        old = read_store(spark, path).join(touched, MONTH, "left_semi")
+    merged = incoming
+    if store_exists(spark, path):
+        touched = [r[0] for r in incoming.select(month_of()).distinct().collect()]
         zero = F.struct(F.lit(0).alias("stage"), F.lit(None).cast("timestamp_ntz").alias("received"),
                         F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("file"),
                         F.lit(0).cast("bigint").alias("pos"))
-        stored = old.select(*MERGED_COLUMNS, zero.alias("arrival"))
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        stored = spark.createDataFrame([], incoming.schema)
-    merged = keep_latest(stored.unionByName(incoming))
-    staging = _staging(path)
-    merged.write.parquet(staging)
+        stored = read_store(spark, path).where(F.col(MONTH).cast("string").isin(touched))
+        merged = stored.select(*MERGED_COLUMNS, zero.alias("arrival")).unionByName(incoming)
+    write_months(checkpointed(keep_latest(merged)), path)
     incoming.unpersist()
-    staged = spark.read.parquet(staging)
-    write_months(staged, path)
-    return staged
 
 
 def bootstrap_store(spark: SparkSession, history: DataFrame, path: str) -> None:

@@ -37,13 +37,6 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
-def _latest_per_key(df: DataFrame, keys) -> DataFrame:
-    """Latest batch's row per key from an update-mode log of batches."""
-    cols = [c for c in df.columns if c not in ("batch",)]
-    w = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch")).alias("_r"))
-    return w.select("_r.*")
-
-
 # ---------------------------------------------------------------- continuous import
 
 
@@ -71,6 +64,27 @@ def run_stream_import(spark: SparkSession, source_dir: str, schema, store_path:
     return _run(exports.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
+# ---------------------------------------------------------------- copies of rows
+
+
+def _first_seen(batch: DataFrame, batch_id: int, id_col: str, ts_col: str, seen_dir: str) -> DataFrame:
+    """The batch's rows whose id no other batch has had, one per id.
+
+    Copies share their timestamp, so ids are kept by day and only the batch's own days are read.  Nothing is
+    forgotten and no row is late.  A replayed batch replaces its own ids and ignores what it wrote before.
+    """
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates([id_col]).withColumn("day", F.to_date(ts_col))
+    days = [r.day for r in rows.select("day").distinct().collect()]
+    schema = f"{id_col} long, batch long, day date"
+    path = os.path.join(seen_dir, "ids")
+    rows.select(id_col).limit(0).write.mode("append").parquet(os.path.join(path, "batch=-1", "day=1970-01-01"))  # never missing
+    seen = spark.read.schema(schema).parquet(path).where(F.col("day").isin(days) & (F.col("batch") != batch_id))
+    new = rows.join(seen, id_col, "left_anti").persist()
+    new.select(id_col, "day").write.mode("overwrite").partitionBy("day").parquet(os.path.join(path, f"batch={batch_id}"))
+    return new
+
+
 # ---------------------------------------------------------------- request counters
 
 
@@ -81,30 +95,27 @@ def _counter_columns(d):
 
 
 def run_stream_counters(spark: SparkSession, source_dir: str, schema, out_dir: str, checkpoint: str,
-                        files_per_batch: int = 1, dedupe_delay: str = "1 hour", available_now: bool = True):
-    """Running request counters per (method, endpoint, status) and duration buckets, update mode.
+                        files_per_batch: int = 1, available_now: bool = True):
+    """Request counters per (method, endpoint, status) and duration buckets, one set of increments per batch.
 
-    Redelivered copies are exact (same ingested_at), so deduplication keys on
-    (request_id, ingested_at) under a watermark on arrival time and its state
-    is evicted; late events (old ts) still count.
+    Every request counts once, however late it or a copy of it arrives.
     """
-    ev = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-          .withColumn("_arrived", F.col("ingested_at").cast("timestamp"))
-          .withWatermark("_arrived", dedupe_delay)
-          .dropDuplicates(["request_id", "_arrived"]))
-    agg = ev.groupBy("method", "endpoint", "status_code").agg(*_counter_columns(F.col("duration_s")))
+    requests = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def sink(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
+        new = _first_seen(batch, batch_id, "request_id", "ts", f"{out_dir}-seen")
+        counts = new.groupBy("method", "endpoint", "status_code").agg(*_counter_columns(F.col("duration_s")))
+        counts.write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
+        new.unpersist()
 
-    return _run(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    return _run(requests.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def stream_counters_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current counters per (method, endpoint): requests by status, buckets, sum and count."""
-    log = spark.read.parquet(out_dir)
-    latest = _latest_per_key(log, ["method", "endpoint", "status_code"])
     n = len(T.BUCKET_BOUNDS)
+    sums = [F.sum(c).alias(c) for c in ("requests", *(f"b{i}" for i in range(n)), "sum", "count")]
+    latest = spark.read.parquet(out_dir).groupBy("method", "endpoint", "status_code").agg(*sums)
     per = latest.groupBy("method", "endpoint").agg(
         F.map_from_entries(F.collect_list(F.struct("status_code", "requests"))).alias("requests_by_status"),
         *[F.sum(f"b{i}").alias(f"b{i}") for i in range(n)],
@@ -121,15 +132,14 @@ def run_stream_service_health(spark: SparkSession, source_dir: str, schema, out_
                               lateness_seconds: int = 600, files_per_batch: int = 1, available_now: bool = True):
     """Sliding 5-minute windows every 30 seconds: requests, error share and bucket counts.
 
-    An event counts if it arrived at most ``lateness_seconds`` after it happened.
-    The watermark on event time trails by the same lateness plus one window, so
-    no event that passes the rule is dropped, and finished windows leave state.
+    An event counts if it arrived at most ``lateness_seconds`` after it happened, and the watermark trails event
+    time by as much.  Files must arrive in order of ingestion: then no event that counts is behind the watermark.
+    A window is written whenever it grows, so open windows can be read as well; finished ones leave the state.
     """
     ev = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
           .where(F.col("ingested_at") <= F.col("ts") + F.make_dt_interval(secs=F.lit(lateness_seconds)))
-          .withColumn("_arrived", F.col("ingested_at").cast("timestamp"))
           .withColumn("_event", F.col("ts").cast("timestamp"))
-          .withWatermark("_event", f"{lateness_seconds + 3600} seconds")
+          .withWatermark("_event", f"{lateness_seconds} seconds")
           .dropDuplicates(["request_id", "_event"]))
     d = F.col("duration_s")
     agg = ev.groupBy(F.window("_event", "5 minutes", "30 seconds").alias("w")).agg(
@@ -148,7 +158,8 @@ def run_stream_service_health(spark: SparkSession, source_dir: str, schema, out_
 
 def stream_service_health_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest state of every window: requests, rate, error share and p95 latency."""
-    latest = _latest_per_key(spark.read.parquet(out_dir), ["window_start"])
+    log = spark.read.parquet(out_dir)
+    latest = log.groupBy("window_start").agg(F.max_by(F.struct(*log.columns), "batch").alias("row")).select("row.*")
     buckets = F.array(*[F.col(f"b{i}") for i in range(len(T.BUCKET_BOUNDS))])
     return latest.select(
         F.col("window_start").cast("timestamp_ntz").alias("window_start"),
@@ -164,24 +175,16 @@ def stream_service_health_result(spark: SparkSession, out_dir: str) -> DataFrame
 
 
 def run_stream_audit_trail(spark: SparkSession, source_dir: str, schema, out_dir: str, checkpoint: str,
-                           secret: str, salt: str, rounds: int, files_per_batch: int = 1,
-                           dedupe_delay: str = "1 hour", available_now: bool = True):
-    """Pseudonymised audit lines for streamed auth events, each event_id written once.
-
-    Copies are exact (same ts), so deduplication keys on (event_id, ts) under an
-    event-time watermark; each batch is written to its own folder.
-    """
-    ev = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-          .withColumn("_event", F.col("ts").cast("timestamp"))
-          .withWatermark("_event", dedupe_delay)
-          .dropDuplicates(["event_id", "_event"])
-          .drop("_event"))
+                           secret: str, salt: str, rounds: int, files_per_batch: int = 1, available_now: bool = True):
+    """Pseudonymised audit lines for streamed auth events, each event_id written once."""
+    events = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def sink(batch: DataFrame, batch_id: int):
-        records = audit_records(batch, secret, salt, rounds)
-        records.write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
+        new = _first_seen(batch, batch_id, "event_id", "ts", f"{out_dir}-seen")
+        audit_records(new.drop("day"), secret, salt, rounds).write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
+        new.unpersist()
 
-    return _run(ev.writeStream.foreachBatch(sink), checkpoint, available_now)
+    return _run(events.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def stream_audit_trail_result(spark: SparkSession, out_dir: str) -> DataFrame:
