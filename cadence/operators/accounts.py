@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.text import (
@@ -24,6 +24,7 @@ from cadence.functions.text import (
     words,
 )
 from cadence.operators.ranking import number_rows
+from cadence.session import checkpointed
 
 ROLES = ("admin", "user")
 
@@ -84,7 +85,7 @@ def account_roster(accounts: DataFrame) -> DataFrame:
     keyed = accounts.select(
         "id", F.when(F.col("name") != "", F.col("name")).otherwise(F.col("email")).alias("sort_key"), "role"
     )
-    numbered = number_rows(keyed, [], [F.col("sort_key").asc(), F.col("id").asc()])
+    numbered = number_rows(keyed, [], F.substring("sort_key", 1, 3), [F.col("sort_key").asc(), F.col("id").asc()])
     admins = accounts.agg(F.count(F.when(F.col("role") == "admin", F.lit(1))).alias("admins"))
     out = _with_totals(numbered, admins)
     return out.select("id", "sort_key", "position", "admins", (F.col("admins") > 0).alias("has_admin"))
@@ -115,19 +116,20 @@ def account_backfill(accounts: DataFrame, legacy: DataFrame) -> DataFrame:
     return accounts.select(*cols).unionByName(upgraded)
 
 
+def _spread_blanks(email: Column, row_id: str) -> Column:
+    """A join key: the email, or for a blank one a text that no email equals and no other row has.
+
+    Most audit events have no actor; as one key they would all meet in one task.
+    """
+    return F.when(email != "", email).otherwise(F.concat(F.lit("\n"), F.col(row_id).cast("string")))
+
+
 def account_lookup(events: DataFrame, accounts: DataFrame) -> DataFrame:
     """Resolve each audit event's normalised subject email to an account id (exact stored match)."""
     ev = events.dropDuplicates(["event_id"]).select("event_id", normalize_email("email").alias("email_norm"))
-    ids = accounts.where(F.col("email") != "").select(F.col("email").alias("email_norm"), F.col("id").alias("account_id"))
-    return ev.join(ids, "email_norm", "left").select("event_id", "email_norm", "account_id")
-
-
-def lookup_by_id(events: DataFrame, accounts: DataFrame, id_col: str = "account_id") -> DataFrame:
-    """Attach the account of an id column; a null or zero id never matches."""
-    acc = accounts.select(F.col("id").alias("_acc_id"), *[F.col(c).alias(f"account_{c}") for c in accounts.columns
-                                                         if c != "id"])
-    cond = (F.col(id_col) == F.col("_acc_id")) & (F.col(id_col) != 0)
-    return events.join(acc, cond, "left").drop("_acc_id")
+    ids = accounts.where(F.col("email") != "").select(F.col("email").alias("_key"), F.col("id").alias("account_id"))
+    keyed = ev.withColumn("_key", _spread_blanks(F.col("email_norm"), "event_id"))
+    return keyed.join(ids, "_key", "left").select("event_id", "email_norm", "account_id")
 
 
 def account_import(signups: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -210,10 +212,13 @@ def audit_records(events: DataFrame, secret: str, salt: str, rounds: int) -> Dat
     ev = events.dropDuplicates(["event_id"]).withColumn("_subject", normalize_email("email")).withColumn(
         "_actor", normalize_email("actor_email"))
     emails = ev.select(F.col("email").alias("raw")).unionByName(ev.select(F.col("actor_email").alias("raw")))
-    table = pseudonym_table(emails, secret, salt, rounds)
-    subj = table.select(F.col("email_norm").alias("_subject"), F.col("pseudonym").alias("subject_id"))
-    actor = table.select(F.col("email_norm").alias("_actor"), F.col("pseudonym").alias("actor_id"))
-    joined = ev.join(subj, "_subject", "left").join(actor, "_actor", "left")
+    # Hashing is slow on purpose, so its result is kept for both joins.
+    table = checkpointed(pseudonym_table(emails, secret, salt, rounds).where("email_norm <> ''"))
+    joined = ev
+    for role in ("subject", "actor"):
+        ids = table.select(F.col("email_norm").alias("_key"), F.col("pseudonym").alias(f"{role}_id"))
+        joined = joined.withColumn("_key", _spread_blanks(F.col(f"_{role}"), "event_id")).join(ids, "_key", "left").drop("_key")
+    joined = joined.fillna("", ["subject_id", "actor_id"])
     level = F.when(F.col("result") == "success", F.lit("INFO")).otherwise(F.lit("WARNING"))
     line = F.format_string(
         "auth_event action=%s result=%s subject_id=%s actor_id=%s details=%s",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadence.operators import account_changes as C
 from cadence.operators import accounts as A
 from cadence.sources.tables import read_table
 
@@ -74,3 +75,13 @@ def audit_trail(spark: SparkSession, base_dir: str, secret=DEMO_SECRET, salt=DEM
     """Pseudonymised audit records and log lines, one per event."""
     out = A.audit_records(_t(spark, base_dir, "auth_events"), secret, salt, rounds)
     return out.select("event_id", "ts", "level", "subject_id", "actor_id", "line")
+
+
+def account_apply_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The accounts after a batch of changes."""
+    return C.apply_changes(_t(spark, base_dir, "account_changes"), _t(spark, base_dir, "accounts"))
+
+
+def account_change_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of every change of a batch."""
+    return C.change_outcomes(_t(spark, base_dir, "account_changes"), _t(spark, base_dir, "accounts"))

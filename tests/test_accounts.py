@@ -1,14 +1,16 @@
 """Account jobs against plain-Python statements of the same rules, on real and odd tables."""
 
+import datetime as dt
 import hashlib
 import os
-import re
 
 import pandas as pd
 import pytest
 
+from cadence.operators import accounts as A
 from cadence.plans import account_reports as R
 
+
 def norm_email(v):
     return "" if v is None else v.strip().lower()
 
@@ -17,38 +19,6 @@ def norm_name(v):
     return " ".join((v or "").split())
 
 
-def valid(e):
-    if not 1 <= len(e) <= 254 or e.count("@") != 1:
-        return False
-    local, domain = e.split("@")
-    if not local or not domain or any(c.isspace() for c in e):
-        return False
-    if local[0] == "." or local[-1] == "." or domain[0] == "." or domain[-1] == ".":
-        return False
-    return ".." not in e and "." in domain
-
-
-def mask(e):
-    if not e or "@" not in e:
-        return ""
-    local, domain = e.split("@", 1)
-    n = len(local)
-    m = "***" if n == 0 else "*" if n == 1 else local[0] + "*" if n == 2 else local[0] + "***" + local[-1]
-    return f"{m}@{domain}"
-
-
-def display(r):
-    full = norm_name(norm_name(r.first_name) + " " + norm_name(r.last_name))
-    return full or norm_name(r.name) or r.email
-
-
-def initials(d):
-    w = re.sub(r"[@.]", " ", d).split()
-    if not w:
-        return "U"
-    return w[0][:2].upper() if len(w) == 1 else (w[0][0] + w[-1][0]).upper()
-
-
 @pytest.fixture(params=["sf0.01", "odd"])
 def folder(request, data_root):
     return os.path.join(data_root, request.param)
@@ -65,33 +35,57 @@ def test_identity_normalize(spark, folder):
                              norm_name(norm_name(r.first_name) + " " + norm_name(r.last_name)))
 
 
-def test_email_validate(spark, folder):
-    got = {r.signup_id: (r.email, r.valid) for r in R.email_validate(spark, folder).collect()}
-    for r in table(folder, "signups").itertuples():
-        e = norm_email(r.email)
-        assert got[r.signup_id] == (e, valid(e)), r
-
-
-def test_email_mask(spark, folder):
-    got = {r.id: r.masked for r in R.email_mask(spark, folder).collect()}
-    for r in table(folder, "accounts").itertuples():
-        assert got[r.id] == mask(norm_email(r.email))
-
-
-def test_account_profile(spark, folder):
-    got = {r.id: r for r in R.account_profile(spark, folder).collect()}
-    for r in table(folder, "accounts").itertuples():
-        g = got[r.id]
-        d = display(r)
-        assert (g.display_name, g.initials) == (d, initials(d)), r
-        first, last = norm_name(r.first_name), norm_name(r.last_name)
-        if first or last:
-            assert (g.first_part, g.last_part) == (first, last)
-        else:
-            w = d.split()
-            assert (g.first_part, g.last_part) == ((w[0] if w else ""), " ".join(w[1:]))
-        assert g.has_avatar == (r.avatar_data is not None and len(r.avatar_data) > 0)
-        assert g.verified_admin == (r.role == "admin" and bool(r.email_verified))
+# Made-up addresses with what the rules say about them.
+@pytest.mark.parametrize("email, ok", [
+    ("a@b.c", True), ("A.B@Example.ORG ", True), ("first+tag@mail.example.com", True), ("é@ü.de", True), ("x" * 248 + "@ab.cd", True),
+    ("x" * 249 + "@ab.cd", False), (None, False), ("", False), ("  ", False), ("a.b.c", False), ("a@@b.c", False), ("a@b@c.d", False),
+    ("@b.c", False), ("a@", False), ("a@bc", False), (".a@b.c", False), ("a.@b.c", False), ("a@.b.c", False), ("a@b.c.", False),
+    ("a..b@c.d", False), ("a@b..c", False), ("a b@c.d", False), ("a\u00a0b@c.d", False),
+])
+def test_email_syntax(spark, email, ok):
+    row = A.email_validate(spark.createDataFrame([(1, email)], "signup_id long, email string")).first()
+    assert row.valid is ok
+
+
+@pytest.mark.parametrize("email, masked", [
+    ("Athlete@Example.com", "a***e@example.com"), (" ab@c.d", "a*@c.d"), ("x@c.d", "*@c.d"), ("@c.d", "***@c.d"), ("ab@c@d", "a*@c@d"),
+    ("öçü@c.d", "ö***ü@c.d"), ("nobody", ""), ("", ""),
+])
+def test_masking(spark, email, masked):
+    assert A.email_mask(spark.createDataFrame([(1, email)], "id long, email string")).first().masked == masked
+
+
+PROFILES = [  # first name, last name, name, email -> display name, initials, first part, last part
+    (("Ada ", " King  Noel", "x", "a@b.c"), ("Ada King Noel", "AN", "Ada", "King Noel")),
+    (("", "Curie", "Marie", "m@c.fr"), ("Curie", "CU", "", "Curie")),
+    (("", " ", " grace  brewster hopper", "g@h.us"), ("grace brewster hopper", "GH", "grace", "brewster hopper")),
+    (("", "", "", "jo@mail.example"), ("jo@mail.example", "JE", "jo@mail.example", "")),
+    (("", "", "é", "e@e.e"), ("é", "É", "é", "")),
+    (("", "", "@.", "e@e.e"), ("@.", "U", "@.", "")),
+]
+
+
+def test_profiles(spark):
+    rows = [(i, *names, b"" if i else b"png", "admin" if i < 2 else "Admin", i != 1) for i, (names, _) in enumerate(PROFILES)]
+    schema = "id long, first_name string, last_name string, name string, email string, avatar_data binary, role string, email_verified boolean"
+    got = {r.id: r for r in A.account_profile(spark.createDataFrame(rows, schema)).collect()}
+    for i, (_, expected) in enumerate(PROFILES):
+        assert (got[i].display_name, got[i].initials, got[i].first_part, got[i].last_part) == expected
+        assert (got[i].has_avatar, got[i].verified_admin) == (i == 0, i == 0)
+
+
+def test_lookup_and_audit_lines(spark):
+    at = dt.datetime(2026, 3, 9, 12)
+    events = [(1, at, "login", " ANN@b.c ", "success", "", 'said "hi"'), (1, at, "login", " ANN@b.c ", "success", "", 'said "hi"'),
+              (2, at, "delete", "gone@b.c", "failure", "ann@b.c", ""), (3, at, "login", "", "failure", " ", "x")]
+    ev = spark.createDataFrame(events, "event_id long, ts timestamp_ntz, action string, email string, result string, actor_email string, details string")
+    accounts = spark.createDataFrame([(7, "ann@b.c"), (8, ""), (9, "GONE@b.c")], "id long, email string")
+    assert {r.event_id: r.account_id for r in A.account_lookup(ev, accounts).collect()} == {1: 7, 2: None, 3: None}
+    code = lambda e: hashlib.pbkdf2_hmac("sha256", e.encode(), b"k:s", 5, 32).hex()[:12]
+    rows = {r.event_id: r for r in A.audit_records(ev, "k", "s", 5).collect()}
+    assert len(rows) == 3 and [rows[i].level for i in (1, 2, 3)] == ["INFO", "WARNING", "WARNING"]
+    assert (rows[2].subject_id, rows[2].actor_id, rows[3].subject_id, rows[3].actor_id) == (code("gone@b.c"), code("ann@b.c"), "", "")
+    assert rows[1].line == f'auth_event action=login result=success subject_id={code("ann@b.c")} actor_id= details=said "hi"'
 
 
 def test_account_import(spark, folder):
