@@ -6,7 +6,7 @@ to right: each token follows its state's arc or fails over to the root's, adds i
 next state.
 
 Documents are dealt into chunks.  Each chunk lists the words and word pairs it holds, with its own counts; the
-lists are summed by hash ranges, and every chunk gets back the totals of just what it asked for.  So each chunk
+lists are summed by hash ranges, and every chunk gets back the totals of just what it listed, in the same order.  So each chunk
 scores its texts with the part of the automaton that they can reach, and the model's size is bounded by the
 cluster's disks, not by a machine's memory.
 """
@@ -23,8 +23,9 @@ from xxhash import xxh64_intdigest
 
 from cadence.llm.columns import documents, id_remainder
 
-CHUNK_CHARS = 16 << 20
-"""Characters of text in a chunk, on average."""
+CHUNK_CHARS = 8 << 20
+"""Characters of text in a chunk, on average.  A task holds about forty times as many bytes.  There are as many hash
+ranges as chunks, so for corpora of many terabytes take chunks as large as the executors' memory allows."""
 
 PRIOR = 100.0
 """Weight of the single word's probability after a state, in words seen there."""
@@ -78,7 +79,7 @@ def chunk_lists(chunk: Chunk, number: int, ranges: int) -> list[dict]:
 
 
 LISTS = "chunk long, range long, words array<long>, word_counts array<long>, pairs array<long>, pair_counts array<long>"
-TOTALS = LISTS + ", n_tokens long, n_words long, once long, twice long"
+TOTALS = "chunk long, range long, word_counts array<long>, pair_counts array<long>, n_tokens long, n_words long, once long, twice long"
 
 
 def rows_of(table: pa.Table, name: str, kind: type = np.int64) -> list[np.ndarray]:
@@ -87,10 +88,9 @@ def rows_of(table: pa.Table, name: str, kind: type = np.int64) -> list[np.ndarra
 
 
 def sum_lists(lists: pa.Table) -> pa.Table:
-    """Corpus totals of one hash range, for every chunk that listed anything in it.
+    """Corpus totals of one hash range: for every chunk, those of the words and pairs that it listed, in its order.
 
-    A chunk gets only those totals that differ from its own count.  n_tokens, n_words, once and twice: the range's
-    tokens, distinct words, and words seen once and twice.
+    n_tokens, n_words, once and twice: the range's tokens, distinct words, and words seen once and twice.
     """
     out = {"chunk": lists["chunk"], "range": lists["range"]}
     for grams_name, counts_name in (("words", "word_counts"), ("pairs", "pair_counts")):
@@ -99,27 +99,15 @@ def sum_lists(lists: pa.Table) -> pa.Table:
         totals = np.bincount(places, np.concatenate(counts), len(every)).astype(np.int64)
         if grams_name == "words":
             summary = {"n_tokens": totals.sum(), "n_words": (totals > 0).sum(), "once": (totals == 1).sum(), "twice": (totals == 2).sum()}
-        back = [totals[p] for p in np.split(places, np.cumsum([len(g) for g in grams])[:-1])]
-        other = [b != c for b, c in zip(back, counts)]
-        out[grams_name] = pa.array([g[o].view(np.int64) for g, o in zip(grams, other)], pa.list_(pa.int64()))
-        out[counts_name] = pa.array([b[o] for b, o in zip(back, other)], pa.list_(pa.int64()))
+        ends = np.cumsum([0, *map(len, grams)], dtype=np.int32)
+        out[counts_name] = pa.ListArray.from_arrays(ends, totals[places])
     return pa.table(out | {k: pa.array(np.full(len(lists), v), pa.int64()) for k, v in summary.items()})
 
 
-def corpus_counts(chunk: Chunk, totals: pa.Table) -> list[np.ndarray]:
-    """The corpus counts of the chunk's words and of its pairs."""
-    found = []
-    for grams, own, names in zip(chunk.grams, chunk.counts, (("words", "word_counts"), ("pairs", "pair_counts"))):
-        counts = own.copy()
-        for hashes, sums in zip(rows_of(totals, names[0], np.uint64), rows_of(totals, names[1])):
-            counts[np.searchsorted(grams, hashes)] = sums
-        found.append(counts)
-    return found
-
-
 def score_chunk(chunk: Chunk, totals: pa.Table) -> dict[str, np.ndarray]:
     """Per text: tokens, known tokens, tokens learned from, base score and model score."""
-    word_counts, pair_counts = corpus_counts(chunk, totals)
+    totals = totals.sort_by("range")
+    word_counts, pair_counts = (np.concatenate(rows_of(totals, name)) for name in ("word_counts", "pair_counts"))
     n_tokens, n_words, once, twice = (sum(totals[c].to_pylist()) for c in ("n_tokens", "n_words", "once", "twice"))
     word, pair = word_counts[chunk.places[0]], pair_counts[chunk.places[1]]
     base = np.log10((word + FLOOR) / (n_tokens + FLOOR * (n_words + 1)))
