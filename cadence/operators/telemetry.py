@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.operators.ranking import number_rows
+from cadence.session import checkpointed
 
 # Default histogram bucket upper bounds in seconds (inclusive), ending with +Inf.
 BUCKET_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0, float("inf"))
@@ -202,6 +203,17 @@ def counter_delta(samples: DataFrame, chunk: str = "day") -> DataFrame:
     return out.select(*SERIES, "ts", "value", "delta")
 
 
+def summed_deltas(samples: DataFrame, seconds: int = 300) -> DataFrame:
+    """Deltas summed over instances and short spans of time, computed now.
+
+    A few rows per counter serve any number of panels whose windows are whole numbers of spans, where each panel
+    would otherwise go through all samples again.
+    """
+    labels = [c for c in SERIES if c != "instance"]
+    spans = counter_delta(samples).groupBy(window_start("ts", seconds).alias("ts"), *labels).agg(F.sum("delta").alias("delta"))
+    return checkpointed(spans)
+
+
 def _deltas(samples: DataFrame, metrics, deltas: DataFrame | None = None) -> DataFrame:
     """Deltas of the given metrics, from precomputed ``deltas`` when a caller shares them."""
     if deltas is not None:

@@ -75,7 +75,8 @@ def slowest_endpoints(spark: SparkSession, base_dir: str, instant="2026-03-16 00
 
 def threshold_status(spark: SparkSession, base_dir: str, seconds=HOUR) -> DataFrame:
     """Green/orange/red grade of each window's service indicators."""
-    return T.threshold_status(_samples(spark, base_dir), seconds)
+    samples = _samples(spark, base_dir)
+    return T.threshold_status(samples, seconds, T.summed_deltas(samples))
 
 
 def approx_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def service_overview_dashboard(spark: SparkSession, base_dir: str, seconds=HOUR)
     """Service overview panels: request rate overall, by status and by endpoint, error share,
     latency quantiles overall and by endpoint, chart volume and mean chart time."""
     s = _samples(spark, base_dir)
-    d = T.counter_delta(s)  # shared by every panel, so its shuffles run once
+    d = T.summed_deltas(s)
     panels = [
         _panel(T.event_rate(s, "http_requests_total", (), seconds, deltas=d), "request_rate", [], "rate"),
         _panel(T.event_rate(s, "http_requests_total", ("status_code",), seconds, deltas=d), "request_rate_by_status",
@@ -137,7 +138,7 @@ def endpoint_performance_dashboard(spark: SparkSession, base_dir: str, seconds=H
     """Endpoint performance panels: rate by endpoint and method, by endpoint and status,
     latency quantiles by endpoint, mean latency by endpoint, and the slowest endpoints."""
     s = _samples(spark, base_dir)
-    d = T.counter_delta(s)  # shared by every panel, so its shuffles run once
+    d = T.summed_deltas(s)
     fam = "http_request_duration_seconds"
     mean = T._mean_from_sum_count(s, fam, ["endpoint"], seconds, deltas=d)
     slow = T.slowest_endpoints(s, deltas=d).select(
@@ -160,7 +161,7 @@ def import_chart_workload_dashboard(spark: SparkSession, base_dir: str, seconds=
     """Import and chart workload panels: import rate and mean time per source, chart rate
     and mean time, import latency quantiles per source, and hourly volumes."""
     s = _samples(spark, base_dir)
-    d = T.counter_delta(s)  # shared by every panel, so its shuffles run once
+    d = T.summed_deltas(s)
     means = T.mean_duration(s, seconds, deltas=d)
     volume = T.workload_volume(s, HOUR, deltas=d)
     panels = [
@@ -176,3 +177,40 @@ def import_chart_workload_dashboard(spark: SparkSession, base_dir: str, seconds=
         _panel(volume.where(F.col("kind") == "imports"), "imports_per_hour", ["source"], "increase"),
     ]
     return reduce(DataFrame.unionByName, panels)
+
+
+def dashboard_panels_long(spark: SparkSession, base_dir: str, seconds=300) -> DataFrame:
+    """Every panel of the three dashboards as rows of panel, window, series and value.
+
+    `series` is the label values of a line, joined by spaces.  Label sets that read alike, such as a missing and an
+    empty value, are one line: nulls become empty before anything is summed.
+    """
+    samples = _samples(spark, base_dir)
+    d = T.summed_deltas(samples).fillna("", [c for c in T.LABELS if c != "le"])
+    http, imports, charts = "http_request_duration_seconds", "file_import_duration_seconds", "chart_generation_duration_seconds"
+    rate = lambda metric, *by: (T.event_rate(samples, metric, by, seconds, d), by, "rate")
+    mean = lambda family, *by: (T._mean_from_sum_count(samples, family, list(by), seconds, d), by, "mean_seconds")
+    quantiles = {family: T.latency_quantiles(samples, family, by, seconds, deltas=d)
+                 for family, by in ((http, ("endpoint",)), (imports, ("source",)))}
+    volume = T.workload_volume(samples, HOUR, d)
+    panels = {
+        "request_rate": rate("http_requests_total"),
+        "status_rate": rate("http_requests_total", "status_code"),
+        "method_rate": rate("http_requests_total", "method", "endpoint"),
+        "endpoint_status_rate": rate("http_requests_total", "endpoint", "status_code"),
+        "chart_rate": rate("charts_generated_total"),
+        "import_rate": rate(f"{imports}_count", "source"),
+        "error_pct": (T.error_rate(samples, seconds, d), (), "error_pct"),
+        "latency_p95": (T.latency_quantiles(samples, http, (), seconds, deltas=d), (), "p95"),
+        **{f"endpoint_{q}": (quantiles[http], ("endpoint",), q) for q in ("p50", "p95", "p99")},
+        "import_p95": (quantiles[imports], ("source",), "p95"),
+        "chart_mean": mean(charts),
+        "import_mean": mean(imports, "source"),
+        "endpoint_mean": mean(http, "endpoint"),
+        "charts_1h": (volume.where("kind = 'charts'"), (), "increase"),
+        "imports_1h": (volume.where("kind = 'imports'"), ("source",), "increase"),
+    }
+    series = lambda by: F.concat_ws(" ", *(F.coalesce(F.col(c), F.lit("")) for c in by)) if by else F.lit("")
+    rows = [df.select(F.lit(name).alias("panel"), "window_start", series(by).alias("series"), F.col(value).cast("double").alias("value"))
+            for name, (df, by, value) in panels.items()]
+    return reduce(DataFrame.unionByName, rows)
