@@ -19,6 +19,7 @@ from cadence.operators.workouts import history_export_rows
 from cadence.session import checkpointed, scratch_dir
 from cadence.sources import history_store as store
 from cadence.sources.device_exports import scan_exports
+from cadence.sources.inbox import exports_in, uploads_in
 from cadence.sources.tables import read_table
 
 
@@ -104,6 +105,16 @@ def history_csv_import(spark: SparkSession, base_dir: str, out_dir: str | None =
                        _t(spark, base_dir, "history_uploads"), False, True, True)
 
 
+def inbox_import(spark: SparkSession, base_dir: str, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the export and CSV files in a folder onto the persisted history; returns the final history.
+
+    The tables device_exports and history_uploads serve as the register of owners and arrival times only.
+    """
+    exports = exports_in(spark, folder, _t(spark, base_dir, "device_exports"))
+    uploads = uploads_in(spark, folder, _t(spark, base_dir, "history_uploads"))
+    return _run_import(spark, base_dir, out_dir, exports, uploads, True, True, True)
+
+
 def full_history_rebuild(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the history from all exports and uploads alone, written by month; out_dir must not hold a history yet."""
     if out_dir and store.store_exists(spark, os.path.join(out_dir, "history")):
