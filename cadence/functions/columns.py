@@ -6,8 +6,6 @@ code generation and never leaves the JVM.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,11 +36,6 @@ def parse_decimal(c) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
-def day_literal(value) -> Column:
-    """A date parameter as a DATE literal."""
-    return F.lit(as_date(value))
-
-
 def midnight(value) -> Column:
     """A date parameter, or a DATE column, as TIMESTAMP_NTZ at 00:00 (no zone involved)."""
     if isinstance(value, Column):
@@ -105,7 +98,3 @@ def format_minutes(c) -> Column:
 def iso_z(ts) -> Column:
     """TIMESTAMP_NTZ as yyyy-MM-ddTHH:mm:ss followed by a literal Z, without zone conversion."""
     return F.date_format(col_(ts), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-
-
-def to_day(value) -> dt.date:
-    return as_date(value)
