@@ -30,15 +30,26 @@ from pyspark.sql import functions as F
 
 from cadence.llm.columns import documents, texts_as_str
 from cadence.llm.lexicon import Lexicon, write_lexicon
+from cadence.session import checkpointed
 
 VOCABULARY = "word_bpe_49k.json"
 
-LEXICON_WORDS = 50_000
-"""Words compiled into the lexicon; further ones are merged when met."""
+LEXICON_SHARE = 1e-6
+"""Words that make up at least this share of the corpus are compiled into the lexicon, so a million at most; the others
+are merged when met."""
 
-HELD = 200_000
+HELD = 500_000
 """Distinct words that one process keeps at hand at a time."""
 
+TEXTS_AT_ONCE = 1_000
+AT_ONCE = 20_000
+"""Texts whose words are looked up together, and words that are merged together."""
+
+LONG = 32
+"""Longer words, in bytes, are merged one by one."""
+
+NEVER = 1 << 40
+
 END = "</w>"
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 UNSPACED = regex.compile(r"\P{White_Space}+")
@@ -68,64 +79,140 @@ class Vocabulary:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             data = json.load(file)
-        ids = data["model"]["vocab"]
+        ids, merges = data["model"]["vocab"], data["model"]["merges"]
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.tokens = {i: t for t, i in chain(ids.items(), self.special.items())}
-        self.inner = [ids[s] for s in byte_symbols()]
-        self.last = [ids[s + END] for s in byte_symbols()]
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(data["model"]["merges"])}
-
-    def merge(self, word: bytes) -> list[int]:
-        """Ids of one word: join the neighbours of the lowest rank, the leftmost first, until none can be joined."""
-        ids = [self.inner[b] for b in word[:-1]] + [self.last[word[-1]]]
-        merges, after, before = self.merges, list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        heap = [(*found, i) for i, pair in enumerate(zip(ids, ids[1:])) if (found := merges.get(pair))]
+        self.inner = np.array([ids[s] for s in byte_symbols()])
+        self.last = np.array([ids[s + END] for s in byte_symbols()])
+        pairs = np.array([ids[a] << 32 | ids[b] for a, b in merges])
+        self.order = np.argsort(pairs)  # the ranks, in order of their pairs
+        self.pairs = pairs[self.order]
+        self.joined = np.array([ids[a + b] for a, b in merges])
+        self.ranks = {pair: rank for rank, pair in enumerate(pairs.tolist())}
+
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of neighbours; NEVER for pairs that aren't joined."""
+        wanted = left << 32 | right
+        place = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where((self.pairs[place] == wanted) & (left >= 0) & (right >= 0), self.order[place], NEVER)
+
+    def merge(self, letters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many words in a row, and each word's number of ids.
+
+        `letters` has a row of bytes for each word, which has at least one.  In each round every word joins its pair
+        of neighbours of the lowest rank, the leftmost of equal ones, until no word has one to join.
+        """
+        n, width = letters.shape
+        column = np.arange(width)
+        ids = np.where(column < lengths[:, None], self.inner[letters], -1)
+        ids[np.arange(n), lengths - 1] = self.last[letters[np.arange(n), lengths - 1]]
+        # A column of nothing at both ends saves asking whether a neighbour exists.
+        ids = np.pad(ids, ((0, 0), (1, 1)), constant_values=-1)
+        after, before = (np.tile(np.arange(width + 2) + step, (n, 1)) for step in (1, -1))
+        ranks = np.full(ids.shape, NEVER)
+        ranks[:, :-1] = self.rank_of(ids[:, :-1], ids[:, 1:])
+        going = np.arange(n)
+        while len(going):
+            at = ranks[going].argmin(axis=1)
+            rank = ranks[going, at]
+            going, at, rank = (x[rank < NEVER] for x in (going, at, rank))
+            gone = after[going, at]
+            right, left = after[going, gone], before[going, at]
+            ids[going, at], ids[going, gone] = self.joined[rank], -1
+            after[going, at], before[going, right] = right, at
+            ranks[going, gone] = NEVER
+            ranks[going, at] = self.rank_of(ids[going, at], ids[going, right])
+            ranks[going, left] = self.rank_of(ids[going, left], ids[going, at])
+        kept = ids >= 0
+        return ids[kept], kept.sum(axis=1)
+
+    def merge_long(self, word: bytes) -> list[int]:
+        """The same for one word of any length, with a heap of pairs and linked neighbours."""
+        ids = [*self.inner[list(word[:-1])].tolist(), int(self.last[word[-1]])] if len(word) > 1 else [int(self.last[word[0]])]
+        n, rank_of, joined = len(ids), self.ranks.get, self.joined.tolist()
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        heap = [(rank, i) for i, (a, b) in enumerate(zip(ids, ids[1:])) if (rank := rank_of(a << 32 | b)) is not None]
         heapq.heapify(heap)
         while heap:
-            _, joined, i = heapq.heappop(heap)
-            right = after[i]
-            if ids[i] < 0 or right == len(ids) or merges.get((ids[i], ids[right]), (0, -1))[1] != joined:
-                continue
-            ids[i], ids[right] = joined, -1
-            after[i] = following = after[right]
-            if following < len(ids):
-                before[following] = i
-                if found := merges.get((joined, ids[following])):
-                    heapq.heappush(heap, (*found, i))
-            if before[i] >= 0 and (found := merges.get((ids[before[i]], joined))):
-                heapq.heappush(heap, (*found, before[i]))
+            rank, i = heapq.heappop(heap)
+            gone = after[i]
+            if ids[i] < 0 or gone == n or rank_of(ids[i] << 32 | ids[gone]) != rank:
+                continue  # one of the two has been joined to another since
+            ids[i], ids[gone] = joined[rank], -1
+            after[i] = right = after[gone]
+            if right < n:
+                before[right] = i
+            for a, b in ((before[i], i), (i, right)):
+                if a >= 0 and b < n and (rank := rank_of(ids[a] << 32 | ids[b])) is not None:
+                    heapq.heappush(heap, (rank, a))
         return [i for i in ids if i >= 0]
 
-    def encode_spaced_word(self, text: str) -> list[int]:
-        return [i for word in WORD.findall(text) for i in self.merge(word.encode())]
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word, as the bytes of 32-bit numbers."""
+        found = {w: as_bytes(self.merge_long(w)) for w in words if len(w) > LONG}
+        short = [w for w in words if len(w) <= LONG]
+        for part in (short[i : i + AT_ONCE] for i in range(0, len(short), AT_ONCE)):
+            ids, sizes = self.merge(*letters_of(part))
+            packed, ends = as_bytes(ids), (4 * np.cumsum(sizes)).tolist()
+            found.update((w, packed[a:b]) for w, a, b in zip(part, [0, *ends], ends))
+        return [found[w] for w in words]
 
 
-class Encoder(dict):
-    """Maps a spaced word to its ids: from the lexicon, else by merging.  Keeps at most HELD words at hand."""
+def as_bytes(ids) -> bytes:
+    return np.asarray(ids, np.int32).tobytes()
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
-        self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.specials = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.lexicon.find(word.encode()) if self.lexicon else None
-        if ids is None:
-            ids = self.vocabulary.encode_spaced_word(word)
-        if len(self) >= HELD:
-            self.clear()
-        self[word] = ids
-        return ids
+def letters_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The words' bytes, one row each, and their lengths."""
+    lengths = np.array([*map(len, words)])
+    width = max(1, lengths.max(initial=0))
+    joined = b"".join(w.ljust(width, b"\0") for w in words)
+    return np.frombuffer(joined, np.uint8).reshape(len(words), width), lengths
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a whole text.  Special tokens written out in the text count as such."""
-        parts = self.specials.split(text) if self.specials and self.specials.search(text) else [text]
-        special = self.vocabulary.special
-        found = ([[special[p]]] if p in special else map(self.__getitem__, spaced_words(p)) for p in parts)
-        return np.fromiter(chain.from_iterable(chain.from_iterable(found)), np.int32)
 
+class Encoder:
+    """Encodes texts: words from the lexicon, else by merging.  Words of the latest batches stay at hand, up to HELD."""
 
-def frequent_words(texts: DataFrame, n: int) -> list[str]:
-    """The n most frequent spaced words of a one-column DataFrame, counted over all of it; ties in word order."""
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
+        self.vocabulary, self.lexicon = vocabulary, lexicon
+        self.specials = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
+        self.ids: dict[str, bytes] = {}  # the bytes of 32-bit ids, which are joined fast and held tightly
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Have the ids of all words of these texts at hand."""
+        new = set().union(*texts) - self.ids.keys()
+        if len(self.ids) + len(new) > HELD:
+            self.ids.clear()
+            new = set().union(*texts)
+        rest = [*new]
+        if self.lexicon and rest:
+            words = [w.encode() for w in rest]
+            usable = [i for i, w in enumerate(words) if len(w) <= LONG]
+            ranks = np.full(len(words), -1)
+            ranks[usable] = self.lexicon.find(*letters_of([words[i] for i in usable]))
+            self.ids.update((rest[i], as_bytes(self.lexicon.output(ranks[i]))) for i in np.flatnonzero(ranks >= 0))
+            rest = [rest[i] for i in np.flatnonzero(ranks < 0)]
+        parts = [[p.encode() for p in WORD.findall(w)] for w in rest]
+        distinct = [*set(chain.from_iterable(parts))]
+        of_part = dict(zip(distinct, self.vocabulary.encode_words(distinct)))
+        self.ids.update((w, b"".join(map(of_part.__getitem__, p))) for w, p in zip(rest, parts))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of whole texts.  Special tokens written out in a text count as such."""
+        special, out = self.vocabulary.special, []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts[at : at + TEXTS_AT_ONCE]
+            split = [self.specials.split(t) if self.specials and self.specials.search(t) else [t] for t in some]
+            words = [[p if p in special else spaced_words(p) for p in parts] for parts in split]
+            self.learn([p for parts in words for p in parts if not isinstance(p, str)])
+            for parts in words:
+                found = (as_bytes(special[p]) if isinstance(p, str) else b"".join(map(self.ids.__getitem__, p)) for p in parts)
+                out.append(np.frombuffer(b"".join(found), np.int32))
+        return out
+
+
+def frequent_words(texts: DataFrame, share: float) -> list[str]:
+    """The spaced words that make up at least `share` of all those that occur more than once in a one-column DataFrame."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
@@ -141,9 +228,10 @@ def frequent_words(texts: DataFrame, n: int) -> list[str]:
                     counts.clear()
         yield counted()
 
-    counts = texts.mapInArrow(count, "word string, n long").filter(F.octet_length("word") <= 64)
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n)
-    return [r.word for r in top.select("word").collect()]
+    counts = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    repeated = checkpointed(counts.filter("n > 1"))
+    total = repeated.agg(F.sum("n")).first()[0] or 0
+    return [r.word for r in repeated.filter((F.col("n") >= share * total) & (F.octet_length("word") <= 64)).select("word").collect()]
 
 
 @lru_cache(maxsize=2)
@@ -163,15 +251,15 @@ class BytePairCoder:
     vocabulary and the lexicon out to every executor, also to those that join later.
     """
 
-    def __init__(self, corpus: DataFrame, vocabulary: str, lexicon_words: int = LEXICON_WORDS):
+    def __init__(self, corpus: DataFrame, vocabulary: str, lexicon_share: float = LEXICON_SHARE):
         context, name = corpus.sparkSession.sparkContext, uuid4().hex
         self.vocabulary, self.lexicon = f"vocabulary-{name}.json", f"lexicon-{name}.npy"
-        codes = Vocabulary(vocabulary)
-        words = frequent_words(corpus, lexicon_words)
+        words = frequent_words(corpus, lexicon_share)
         folder = tempfile.TemporaryDirectory(prefix="lexicon-")  # on the driver, which serves it to the executors to the end
         atexit.register(folder.cleanup)
         copyfile(vocabulary, os.path.join(folder.name, self.vocabulary))
-        write_lexicon(os.path.join(folder.name, self.lexicon), {w.encode(): codes.encode_spaced_word(w) for w in words})
+        coder = Encoder(Vocabulary(vocabulary))
+        write_lexicon(os.path.join(folder.name, self.lexicon), {w.encode(): ids.tolist() for w, ids in zip(words, coder.encode(words))})
         for file in (self.vocabulary, self.lexicon):
             context.addFile(os.path.join(folder.name, file))
 
@@ -182,7 +270,7 @@ class BytePairCoder:
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             coder = _encoder(*names)
-            ids = [coder.encode(t) for t in texts_as_str(texts)]
+            ids = coder.encode(texts_as_str(texts))
             starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             return pa.ListArray.from_arrays(starts, np.concatenate([np.empty(0, np.int32), *ids]))
 

@@ -43,20 +43,19 @@ def write_lexicon(path: str, entries: Mapping[bytes, Sequence[int]]) -> None:
     shorten(0)
     root = finish(path_states[0])
 
-    first, final, labels, targets, skips = [], [], [], [], []
-    for is_end, arcs in known:  # in order of their numbers
-        first.append(len(labels))
+    arcs, targets, skips, final = [], [], [], []
+    for state, (is_end, state_arcs) in enumerate(known):  # in order of their numbers
         final.append(int(is_end))
         skip = int(is_end)
-        for label, target in arcs:
-            labels.append(label)
+        for label, target in state_arcs:
+            arcs.append(state << 8 | label)
             targets.append(target)
             skips.append(skip)
             skip += sizes[target]
     outputs = [entries[w] for w in words]
     starts = np.cumsum([0, *map(len, outputs)])
-    parts = [first + [len(labels)], final, labels, targets, skips, starts, [i for ids in outputs for i in ids], [root]]
-    np.save(path, np.concatenate([np.cumsum([len(parts), *map(len, parts)]), *parts]).astype(np.int32))
+    parts = [arcs, targets, skips, final, starts, [i for ids in outputs for i in ids], [root]]
+    np.save(path, np.concatenate([np.cumsum([len(parts) + 1, *map(len, parts)]), *parts]).astype(np.int64))
 
 
 class Lexicon:
@@ -64,20 +63,32 @@ class Lexicon:
 
     def __init__(self, path: str):
         data = np.load(path, mmap_mode="r")
-        starts = data[: data[0] + 1].tolist()
-        shift = len(starts) - starts[0]
-        parts = [data[a + shift : b + shift].data for a, b in zip(starts, starts[1:])]
-        self.first, self.final, self.labels, self.targets, self.skips, self.starts, self.ids, root = parts
+        edges = data[: data[0]]
+        self.arcs, self.targets, self.skips, self.final, self.starts, self.ids, root = (data[a:b] for a, b in zip(edges, edges[1:]))
         self.root = root[0]
 
-    def find(self, word: bytes) -> list[int] | None:
-        """The word's output ids, or None for a word that isn't in the lexicon."""
-        state, rank = self.root, 0
-        for byte in word:
-            end = self.first[state + 1]
-            arc = bisect_left(self.labels, byte, self.first[state], end)
-            if arc == end or self.labels[arc] != byte:
-                return None
-            rank += self.skips[arc]
-            state = self.targets[arc]
-        return self.ids[self.starts[rank] : self.starts[rank + 1]].tolist() if self.final[state] else None
+    def find(self, letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Ranks of many words at once, -1 for those that aren't in the lexicon.
+
+        `letters` has a row of bytes for each word, filled up to the longest.  All words take a step at a time.
+        """
+        rank = np.full(len(lengths), -1)
+        going = np.arange(len(lengths))
+        state, passed = np.full(len(lengths), self.root), np.zeros(len(lengths), np.int64)
+        for step in range(letters.shape[1] + 1):
+            ends = lengths[going] == step
+            here = going[ends]
+            rank[here] = np.where(self.final[state[ends]] == 1, passed[ends], -1)
+            going, state, passed = going[~ends], state[~ends], passed[~ends]
+            if not len(going) or not len(self.arcs):
+                break
+            wanted = state << 8 | letters[going, step]
+            arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            found = self.arcs[arc] == wanted
+            going, arc, passed = going[found], arc[found], passed[found]
+            state, passed = self.targets[arc], passed + self.skips[arc]
+        return rank
+
+    def output(self, rank: int) -> np.ndarray:
+        """The ids of the word with this rank."""
+        return self.ids[self.starts[rank] : self.starts[rank + 1]]

@@ -27,18 +27,20 @@ def test_lexicon_finds_its_words_only(tmp_path):
     words = {bytes(rng.choices(b"abc\xc3", k=rng.randint(0, 6))): [rng.randrange(99) for _ in range(rng.randint(0, 3))] for _ in range(500)}
     write_lexicon(str(tmp_path / "l.npy"), words)
     lexicon = Lexicon(str(tmp_path / "l.npy"))
-    assert all(lexicon.find(w) == tuple(ids) for w, ids in words.items())
-    assert lexicon.find(b"abd") is None and lexicon.find(b"abcabcabc") is None
+    asked = [*words, b"abd", b"abcabcabc", b"c" * 7]
+    ranks = lexicon.find(*bpe.letters_of(asked))
+    assert [lexicon.output(r).tolist() if r >= 0 else None for r in ranks] == [*words.values(), None, None, None]
     write_lexicon(str(tmp_path / "none.npy"), {})
-    assert Lexicon(str(tmp_path / "none.npy")).find(b"a") is None
+    assert Lexicon(str(tmp_path / "none.npy")).find(*bpe.letters_of([b"a", b""])).tolist() == [-1, -1]
 
 
 def test_ids_equal_the_reference_tokenizer(vocabulary, reference):
     coder, rng = bpe.Encoder(vocabulary), random.Random(2)
     alphabet = "aabbéÉÅ'sS tT\u0301İΣςΩ1२½²\x1c\x1f\x85  !?_-$€😀中日\u00a0©\x00ſK'reLLǅ"
     texts = ["".join(rng.choices(alphabet, k=rng.randint(0, 14))) + rng.choice(["", "<|endoftext|>", "<|startoftext|>x"]) for _ in range(3000)]
-    for text in [*texts, "ab!" * 20_000, "thinking" * 5_000, *filter(None, ODD_TEXTS)]:
-        assert coder.encode(text).tolist() == reference.encode(text, add_special_tokens=False).ids
+    texts += ["ab!" * 20_000, "thinking" * 5_000, *filter(None, ODD_TEXTS)]
+    for text, ids in zip(texts, coder.encode(texts)):
+        assert ids.tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
 def test_round_trip_through_columns(spark, reference):
