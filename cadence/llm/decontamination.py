@@ -1,6 +1,7 @@
 """Finds passages of benchmark items in documents, so that models aren't trained on their own test questions.
 
-Every window of an item's length gets a SimHash fingerprint of its five-word shingles.  An index over the eight
+Words are compared without regard to case and to punctuation around them, so a passage in capitals or in quotation
+marks is still found.  Every window of an item's length gets a SimHash fingerprint of its five-word shingles.  An index over the eight
 bytes of the items' fingerprints finds all items of that length within `RADIUS` bits: so few differences leave
 some byte with at most two.  The items found are compared exactly, by the multiset of shingles.
 
@@ -12,6 +13,9 @@ size, and each part is compared with all documents.
 from __future__ import annotations
 
 import math
+import string
+import sys
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cached_property
@@ -22,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cadence.llm.columns import documents, texts_as_bytes
+from cadence.llm.columns import documents, texts_as_str
 from cadence.llm.simhash import bits_of, values_of
 from cadence.sources.tables import read_table
 
@@ -37,6 +41,8 @@ PART_BYTES = 8 << 20
 
 WINDOWS_AT_ONCE = 4_096
 
+PUNCTUATION = string.punctuation + "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(c)[0] == "P")
+
 LEAKS = "array<struct<item_id:long,start:long,n_words:long,distance:int,similarity:double>>"
 ARROW_LEAKS = pa.list_(
     pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("n_words", pa.int64()), ("distance", pa.int32()), ("similarity", pa.float64())])
@@ -45,7 +51,12 @@ ARROW_LEAKS = pa.list_(
 MULTIPLIERS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 2**64) for i in range(SHINGLE_WORDS)], np.uint64)
 
 
-def shingle_hashes(words: list[bytes]) -> np.ndarray:
+def words_of(text: str | None) -> list[str]:
+    """The case-folded words between white space, without punctuation at their ends; a word of nothing else keeps it."""
+    return [w if w.isalnum() else w.strip(PUNCTUATION) or w for w in (text or "").casefold().split()]
+
+
+def shingle_hashes(words: list[str]) -> np.ndarray:
     """One hash for each run of five words; none for fewer words."""
     n = len(words) - SHINGLE_WORDS + 1
     if n < 1:
@@ -55,7 +66,7 @@ def shingle_hashes(words: list[bytes]) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def shingle_counts(words: list[bytes]) -> Counter:
+def shingle_counts(words: list[str]) -> Counter:
     return Counter(zip(*(words[i:] for i in range(SHINGLE_WORDS))))
 
 
@@ -82,7 +93,7 @@ def window_fingerprints(hashes: np.ndarray, starts: np.ndarray, size: int) -> np
 class SameLengthItems:
     """Benchmark items of one number of words, found by fingerprint."""
 
-    def __init__(self, items: list[tuple[int, list[bytes]]], size: int):
+    def __init__(self, items: list[tuple[int, list[str]]], size: int):
         self.ids = [i for i, _ in items]
         self.counts = [shingle_counts(words) for _, words in items]
         self.prints = np.concatenate([window_fingerprints(shingle_hashes(w), np.zeros(1, np.int64), size) for _, w in items])
@@ -113,19 +124,19 @@ class BenchmarkIndex:
     def by_length(self) -> dict[int, SameLengthItems]:
         groups = defaultdict(list)
         for item_id, text in self.items:
-            words = (text or "").encode().lower().split()
+            words = words_of(text)
             if len(words) >= SHINGLE_WORDS:
                 groups[len(words)].append((item_id, words))
         return {n: SameLengthItems(group, n - SHINGLE_WORDS + 1) for n, group in sorted(groups.items())}
 
     @cached_property
     def shingles(self) -> np.ndarray:
-        own = [shingle_hashes((text or "").encode().lower().split()) for _, text in self.items]
+        own = [shingle_hashes(words_of(text)) for _, text in self.items]
         return np.unique(np.concatenate([np.empty(0, np.uint64), *own]))
 
-    def leaks(self, text: bytes) -> list[dict]:
+    def leaks(self, text: str) -> list[dict]:
         """The best window of each item that the text holds, in order of item_id; of equal ones, the first."""
-        words = text.lower().split()
+        words = words_of(text)
         hashes = shingle_hashes(words)
         if not len(hashes) or not len(self.shingles):
             return []
@@ -172,7 +183,7 @@ def find_leaks(benchmark: DataFrame, text: Column, least: float = SIMILARITY) ->
     def finder(index: BenchmarkIndex) -> Column:
         @F.arrow_udf(LEAKS)
         def find(texts: pa.Array) -> pa.Array:
-            return pa.array([index.leaks(t) for t in texts_as_bytes(texts)], ARROW_LEAKS)
+            return pa.array([index.leaks(t) for t in texts_as_str(texts)], ARROW_LEAKS)
 
         return find(text)
 

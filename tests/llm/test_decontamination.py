@@ -19,11 +19,11 @@ def test_every_window_that_is_similar_enough_is_found():
                 passage[rng.choice([k, -1 - k]) % len(passage)] = word()
             at = rng.randint(0, len(words))
             words[at:at] = passage
-        text = " ".join(words).encode()
+        text = " ".join(words)
         expected = set()
         lowered = text.lower().split()
         for item_id, item in items:
-            own = (item or "").encode().split()
+            own = (item or "").split()
             counts = dc.shingle_counts(own)
             windows = (dc.shingle_counts(lowered[i : i + len(own)]) for i in range(len(lowered) - len(own) + 1))
             if len(own) >= 5 and any(dc.similarity(w, counts) >= 0.8 for w in windows):
@@ -31,12 +31,20 @@ def test_every_window_that_is_similar_enough_is_found():
         assert {leak["item_id"] for leak in index.leaks(text)} == expected
 
 
+def test_case_and_punctuation_make_no_difference():
+    item = "«Où était l'élève» quand la Straße gelée brillait — près du vieux château, hier soir?"
+    index = dc.BenchmarkIndex([(1, item), (2, "2 + 2 = 4")])
+    for text in (item.upper(), f"Il écrit : “{item.strip('«?')}”...", item.replace("gelée", "(gelée),")):
+        assert [(leak["item_id"], leak["similarity"]) for leak in index.leaks(text)] == [(1, 1.0)], text
+    assert [leak["item_id"] for leak in index.leaks("so 2 + 2 = 4.")] == [2]
+
+
 def test_parts_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(dc, "PART_BYTES", 40)  # every item is a part of its own
     passage = "the quick brown fox jumps over the lazy dog"
     items = spark.createDataFrame([(1, passage), (2, "word " * 9), (3, None), (None, "a b")], "item_id long, text string")
     docs = odd_documents(spark).unionByName(odd_documents(spark).limit(1).withColumn("text", F.lit("So " + passage.title() + "!")).withColumn("doc_id", F.lit(50)))
     rows = docs.select("doc_id", F.explode(dc.find_leaks(items, F.col("text"))).alias("leak")).select("doc_id", "leak.item_id", "leak.start").collect()
-    assert sorted(map(tuple, rows)) == [(ODD_TEXTS.index("word " * 20_000), 2, 0)]  # "dog!" costs one of five shingles, too many
+    assert sorted(map(tuple, rows)) == [(ODD_TEXTS.index("word " * 20_000), 2, 0), (50, 1, 1)]
     assert no_documents(spark).select(dc.find_leaks(items, F.col("text"))).count() == 0
     assert {len(r[0]) for r in docs.select(dc.find_leaks(items.filter("false"), F.col("text"))).collect()} == {0}
