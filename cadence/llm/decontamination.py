@@ -6,7 +6,8 @@ bytes of the items' fingerprints finds all items of that length within `RADIUS`
 some byte with at most two.  The items found are compared exactly, by the multiset of shingles.
 
 Windows with too few shingles of any benchmark item can't reach the similarity that is asked for; a running count
-skips them before they are fingerprinted.  Nothing is shuffled: the items are handed out in parts of bounded
+skips them before they are fingerprinted.  A text shorter than an item is one window as a whole, and is compared
+exactly at once: it may be an item with its end cut off.  Nothing is shuffled: the items are handed out in parts of bounded
 size, and each part is compared with all documents.
 """
 
@@ -113,6 +114,11 @@ class SameLengthItems:
         close = distance <= RADIUS
         return zip(window[close].tolist(), item[close].tolist(), distance[close].tolist())
 
+    def all_distances(self, prints: np.ndarray) -> Iterable[tuple[int, int, int]]:
+        """(place in prints, place of the item, bits that differ) of all pairs."""
+        distance = np.bitwise_count(prints[:, None] ^ self.prints)
+        return ((window, item, int(bits)) for (window, item), bits in np.ndenumerate(distance))
+
 
 class BenchmarkIndex:
     """Finds the given items (item_id, text) in texts.  Items of fewer than five words have no shingle and match nothing."""
@@ -135,7 +141,10 @@ class BenchmarkIndex:
         return np.unique(np.concatenate([np.empty(0, np.uint64), *own]))
 
     def leaks(self, text: str) -> list[dict]:
-        """The best window of each item that the text holds, in order of item_id; of equal ones, the first."""
+        """The best window of each item that the text holds, in order of item_id; of equal ones, the first.
+
+        `n_words` is the window's length: the item's, or the whole text's if that is shorter.
+        """
         words = words_of(text)
         hashes = shingle_hashes(words)
         if not len(hashes) or not len(self.shingles):
@@ -148,16 +157,18 @@ class BenchmarkIndex:
         best: dict[int, dict] = {}
         for n, group in self.by_length.items():
             size = n - SHINGLE_WORDS + 1
-            needed = math.ceil(2 * self.least / (1 + self.least) * size - 1e-9)
-            starts = np.flatnonzero(seen[size:] - seen[:-size] >= needed) if len(seen) > size else np.empty(0, np.int64)
+            held = min(size, len(hashes))
+            needed = math.ceil(self.least / (1 + self.least) * (size + held) - 1e-9)
+            starts = np.flatnonzero(seen[held:] - seen[:-held] >= needed)
             if not len(starts):
                 continue
-            for window, item, distance in group.within_radius(window_fingerprints(hashes, starts, size)):
+            prints = window_fingerprints(hashes, starts, held)
+            for window, item, distance in group.within_radius(prints) if held == size else group.all_distances(prints):
                 start = int(starts[window])
                 alike = similarity(shingle_counts(words[start : start + n]), group.counts[item])
                 item_id = group.ids[item]
                 if alike >= self.least and (item_id not in best or alike > best[item_id]["similarity"]):
-                    best[item_id] = {"item_id": item_id, "start": start, "n_words": n, "distance": distance, "similarity": alike}
+                    best[item_id] = {"item_id": item_id, "start": start, "n_words": min(n, len(words)), "distance": distance, "similarity": alike}
         return [best[i] for i in sorted(best, key=lambda i: (i is None, i or 0))]
 
 

@@ -25,7 +25,7 @@ def test_every_window_that_is_similar_enough_is_found():
         for item_id, item in items:
             own = (item or "").split()
             counts = dc.shingle_counts(own)
-            windows = (dc.shingle_counts(lowered[i : i + len(own)]) for i in range(len(lowered) - len(own) + 1))
+            windows = (dc.shingle_counts(lowered[i : i + len(own)]) for i in range(max(len(lowered) - len(own), 0) + 1))
             if len(own) >= 5 and any(dc.similarity(w, counts) >= 0.8 for w in windows):
                 expected.add(item_id)
         assert {leak["item_id"] for leak in index.leaks(text)} == expected
@@ -39,6 +39,15 @@ def test_case_and_punctuation_make_no_difference():
     assert [leak["item_id"] for leak in index.leaks("so 2 + 2 = 4.")] == [2]
 
 
+def test_text_that_is_a_trimmed_item():
+    words = [f"w{i}" for i in range(40)]
+    index = dc.BenchmarkIndex([(1, " ".join(words)), (2, " ".join(words[::-1]))])
+    found = lambda part: [(leak["item_id"], leak["start"], leak["n_words"], leak["similarity"]) for leak in index.leaks(" ".join(part))]
+    assert found(words[:38]) == [(1, 0, 38, 34 / 36)]
+    assert found(words[7:]) == [(1, 0, 33, 29 / 36)]
+    assert found(words[8:]) == []
+
+
 def test_parts_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(dc, "PART_BYTES", 40)  # every item is a part of its own
     passage = "the quick brown fox jumps over the lazy dog"
