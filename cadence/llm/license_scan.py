@@ -1,10 +1,11 @@
 """Finds license notices in texts: exact phrases, and an exact set-similarity join with notice templates.
 
-The join asks which stretches of a text hold at least `CONTAINED` of a template's words, in any order.  Template
-words are ordered by how many documents of the corpus hold them, the rarest first.  A stretch that qualifies must
-hold one of the template's first few words in this order (prefix filter), and only stretches as long as the
-template (length filter) around such a word (positional filter) are compared in full.  So almost every document
-is dismissed by one look for rare words, and none that qualifies is missed.
+The join asks which stretches of a text hold at least `CONTAINED` of a template's words, in any order.  A stretch
+has up to `STRETCH` times as many words as the template, so a notice may have words added.  Template words are
+ordered by how many documents of the corpus hold them, the rarest first.  A stretch that qualifies must hold one of
+the template's first few words in this order (prefix filter).  A longer stretch never holds less, so only those of
+full length (length filter) that begin with a template word and reach such a rare one (positional filter) are
+compared in full.  So almost every document is dismissed by one look for rare words, and none that qualifies is missed.
 
 The templates are a parameter of fixed size, so the join needs no shuffle.  Built-in functions only.
 """
@@ -40,6 +41,9 @@ TEMPLATES = (
 
 CONTAINED = 0.8
 
+STRETCH = 2
+"""Length of the longest stretch that counts as one notice, in lengths of the template."""
+
 
 def plain_words(text: Column) -> Column:
     """The text's words in lower case, joined by single spaces: letters, digits and all beyond ASCII make words.
@@ -73,12 +77,13 @@ def words_by_rarity(words: DataFrame, templates: Sequence[tuple[str, str]]) -> d
 
 
 def containment(words: Column, notice: str, frequency: Mapping[str, int], least: float = CONTAINED) -> Column:
-    """The largest share of a notice's distinct words in any stretch of its length; 0 where it can't reach `least`."""
-    length, tokens = len(notice.split()), sorted(set(notice.split()), key=lambda w: (frequency[w], w))
+    """The largest share of a notice's distinct words in any stretch of up to STRETCH times its length; 0 where it can't reach `least`."""
+    length, tokens = STRETCH * len(notice.split()), sorted(set(notice.split()), key=lambda w: (frequency[w], w))
     needed = ceil(least * len(tokens) - 1e-9)
     prefix, every = F.lit(tokens[: len(tokens) - needed + 1]), F.lit(tokens)
     near = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: F.array_contains(prefix, F.get(words, i - 1)))
-    starts = F.array_distinct(F.flatten(F.transform(near, lambda i: F.sequence(F.greatest(i - length + 1, F.lit(1)), i))))
+    around = F.array_distinct(F.flatten(F.transform(near, lambda i: F.sequence(F.greatest(i - length + 1, F.lit(1)), i))))
+    starts = F.filter(around, lambda s: F.array_contains(every, F.get(words, s - 1)))
     common = F.transform(starts, lambda s: F.size(F.array_intersect(F.slice(words, s, length), every)))
     best = F.array_max(common)
     return F.when(F.arrays_overlap(words, prefix) & (best >= needed), best / len(tokens)).otherwise(0.0)

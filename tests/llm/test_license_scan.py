@@ -13,7 +13,7 @@ def plain_scan(text):
     best = {}
     for label, notice in ls.TEMPLATES:
         own = notice.split()
-        share = max((len(set(words[i : i + len(own)]) & set(own)) / len(set(own)) for i in range(len(words))), default=0)
+        share = max((len(set(words[i : i + 2 * len(own)]) & set(own)) / len(set(own)) for i in range(len(words))), default=0)
         if share >= ls.CONTAINED - 1e-9:
             best[label] = max(share, best.get(label, 0))
     base, starts = {label for _, label in places}, [i for i, _ in places]
@@ -31,6 +31,15 @@ def test_scan_equals_all_windows(spark):
     assert {r.doc_id: tuple(r)[1:] for r in rows} == {i: plain_scan(t) for i, t in enumerate(texts)}
 
 
+def test_notices_with_added_words(spark):
+    texts = [
+        "This program is licensed to you under the terms of the GNU General Public License version 3",
+        "This program is licensed " + "to you " * 9 + "under the terms of the GNU General Public License version 3",
+    ]
+    rows = ls.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.labels, r.score) for r in rows} == {0: ("gpl-3", pytest.approx(11 / 12)), 1: ("", 0.0)}
+
+
 def test_odd_rows(spark):
     rows = ls.scan_licenses(odd_documents(spark)).collect()
     assert {r.doc_id: tuple(r)[1:] for r in rows} == {i: plain_scan(t) for i, t in enumerate(ODD_TEXTS)}
