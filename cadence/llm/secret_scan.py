@@ -35,8 +35,16 @@ SENSITIVE = {
 }
 SECRET_FROM = 0.6
 
+# A type as in `name: type = value`: words with at most one number each, so that no random literal passes for one, and
+# their arguments in brackets.
+TYPE_WORD = r"[A-Za-z_]++\d{0,3}+[A-Za-z_]*+"
+TYPE = (
+    rf"""(?:&(?:'\w++[ \t]++)?(?:mut[ \t]++)?)?{TYPE_WORD}(?:(?:\.|::){TYPE_WORD})*+"""
+    r"""(?:[<\[](?:[^\n=:]|::){0,200}[>\]])?[?!]?"""
+)
+ANNOTATION = rf"""[?!]?[ \t]*+:[ \t]*+{TYPE}(?:[ \t]*+\|[ \t]*+{TYPE})*+(?:[ \t]++(?==[^=>])|(?==[ \t]*+["']))"""
 ASSIGNMENT = re.compile(
-    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|[:=])[ \t]*+"""
+    rf"""(?<![\w.$-])["']?(?P<name>[A-Za-z_][\w.-]*+)(?:{ANNOTATION})?["']?[ \t]*+(?::=|=>|[:=])[ \t]*+"""
     r"""(?:"(?P<double>[^"\n]*+)"|'(?P<single>[^'\n]*+)'|(?P<bare>[^\s"',;#)}\]]++))""",
     re.A,
 )

@@ -63,6 +63,27 @@ def test_constants_are_followed_to_sensitive_names():
     assert {text[a:b] for _, a, b in secret_scan.assigned_secrets(text)} == {"q8Zr1Lx0Pw7T", "zz91-ABCq-88"}
 
 
+@pytest.mark.parametrize(
+    "declared",
+    [
+        "db_password: str =", "const apiKey: string =", "private authToken?: string | undefined =", "val dbPassword: String? =", "let apiSecret:String=",
+        "const API_KEY: &'static str =", "api_key: Optional[Dict[str, str]] =", "auth_token: typing.Final[str] =", "let secret: std::string::String =",
+        "db_password =", "db_password:",
+    ],
+)
+def test_annotated_assignments(declared):
+    text = f'{declared} "zz91-ABCq-88"\n'
+    assert [text[a:b] for _, a, b in secret_scan.assigned_secrets(text)] == ["zz91-ABCq-88"]
+
+
+@pytest.mark.parametrize("text, secret", [
+    ("auth_key: q8Zr1Lx0Pw7T = x", "q8Zr1Lx0Pw7T"), ("auth_key: abcdefgh=ijkl", "abcdefgh=ijkl"), ("auth_key: q8ZrLxPwTa==", "q8ZrLxPwTa=="),
+    ('{a: b, auth_key = "zz91-ABCq-88"}', "zz91-ABCq-88"), ('a: b[c, auth_key: "zz91-ABCq-88"] = 1', "zz91-ABCq-88"),
+])
+def test_values_are_not_taken_for_types(text, secret):
+    assert [text[a:b] for _, a, b in secret_scan.assigned_secrets(text)] == [secret]
+
+
 def test_redaction(spark):
     text = f"pay {CARD} or write to ann@example.org."
     docs = spark.createDataFrame([(1, text), (2, None), (3, "clean")], "doc_id long, text string")
