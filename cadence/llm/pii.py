@@ -2,7 +2,8 @@
 
 The field's nodes are the tokens that hold a digit or an @.  Neighbouring tokens share a potential, and so do
 tokens of one document that repeat the same digits or address, however far apart: what is recognised in one
-place is recognised in the others.  Loopy message passing finds the labels of all documents of a batch at once.
+place is recognised in the others.  Repeats are linked through one of them, so any two are at most two edges apart.
+Loopy message passing finds the labels of all documents of a batch at once.
 Tokens that a pattern covers have their label given.
 
 The potentials are learned piece by piece from what the patterns find in a bounded sample of documents.
@@ -106,13 +107,13 @@ class Graph:
     features: np.ndarray
     given: np.ndarray  # label of the pattern that covers the token, else -1
     neighbours: np.ndarray  # pairs of tokens with nothing but white space between them
-    repeats: np.ndarray  # pairs of tokens of a document with the same content, each with the next such one
+    repeats: np.ndarray  # pairs of tokens of a document with the same content: one that a pattern covers, else the first, with each other
 
     @classmethod
     def of(cls, texts: list[str], found: list[list[Span]]) -> Graph:
         places, features, given, neighbours, repeats = [], [], [], [], []
         for doc, (text, spans) in enumerate(zip(texts, found)):
-            latest: dict[str, int] = {}
+            alike: dict[str, list[int]] = {}
             spans, k, last_end = sorted(spans, key=lambda s: (s[1], s[2])), 0, -1
             for m in TOKEN.finditer(text):
                 token = m[0].strip(EDGE.replace("(", "")) or m[0]
@@ -126,13 +127,14 @@ class Graph:
                     neighbours.append((node - 1, node))
                 same = token.lower() if "@" in token else digits if len(digits) >= 4 else ""
                 if same:
-                    if same in latest:
-                        repeats.append((latest[same], node))
-                    latest[same] = node
+                    alike.setdefault(same, []).append(node)
                 places.append((doc, start, end))
                 features.append(token_features(token, digits))
                 given.append(label)
                 last_end = m.end()
+            for nodes in alike.values():
+                hub = next((i for i in nodes if given[i] >= 0), nodes[0])
+                repeats += [(hub, i) for i in nodes if i != hub]
         pairs = lambda p: np.array(p, np.int64).reshape(-1, 2)
         return cls(places, np.array(features).reshape(len(places), FEATURES), np.array(given, np.int64), pairs(neighbours), pairs(repeats))
 

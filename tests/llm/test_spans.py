@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +59,12 @@ def test_repeated_number_gets_the_label_of_its_full_form():
     assert [(kind, text[a:b]) for kind, a, b in more] == [("phone", "010-4477")]
 
 
+def test_every_repeat_hears_of_the_full_form():
+    k = len(pii.LABELS)
+    field = pii.SkipChainField(np.zeros((pii.FEATURES, k)), np.zeros((k, k)), -10.0 * (1 - np.eye(k)))
+    assert len(field.find(["15550104477 or " * 40 + "+1 (555) 010-4477 or +15550104477" + " or 15550104477" * 39])[0][1]) == 79
+
+
 def test_constants_are_followed_to_sensitive_names():
     text = 'KEY = "q8Zr1Lx0Pw7T"\ncolour = "q8Zr1Lx0Pw7X"\ndb_passphrase = KEY\n{"clientCredential": "zz91-ABCq-88"}\nauth_key: changeme'
     assert {text[a:b] for _, a, b in secret_scan.assigned_secrets(text)} == {"q8Zr1Lx0Pw7T", "zz91-ABCq-88"}
