@@ -231,7 +231,7 @@ def frequent_words(texts: DataFrame, share: float) -> list[str]:
     counts = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     repeated = checkpointed(counts.filter("n > 1"))
     total = repeated.agg(F.sum("n")).first()[0] or 0
-    return [r.word for r in repeated.filter((F.col("n") >= share * total) & (F.octet_length("word") <= 64)).select("word").collect()]
+    return [r.word for r in repeated.filter((F.col("n") >= share * total) & (F.octet_length("word") <= LONG)).select("word").collect()]
 
 
 @lru_cache(maxsize=2)
@@ -244,6 +244,15 @@ def _tokens(vocabulary: str) -> dict[int, str]:
     return Vocabulary(SparkFiles.get(vocabulary)).tokens
 
 
+def id_lists(ids: list[np.ndarray]) -> pa.Array:
+    starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(starts, np.concatenate([np.empty(0, np.int32), *ids]))
+
+
+def decoded(ids: list[np.ndarray], tokens: dict[int, str]) -> pa.Array:
+    return pa.array([" ".join(map(tokens.__getitem__, own.tolist())) for own in ids], pa.string())
+
+
 class BytePairCoder:
     """Column functions that encode and decode with one vocabulary.
 
@@ -269,10 +278,7 @@ class BytePairCoder:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            coder = _encoder(*names)
-            ids = coder.encode(texts_as_str(texts))
-            starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            return pa.ListArray.from_arrays(starts, np.concatenate([np.empty(0, np.int32), *ids]))
+            return id_lists(_encoder(*names).encode(texts_as_str(texts)))
 
         return encode(text)
 
@@ -282,20 +288,32 @@ class BytePairCoder:
 
         @F.arrow_udf("string")
         def decode(lists: pa.Array) -> pa.Array:
-            token = _tokens(name).__getitem__
-            return pa.array([" ".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else "" for x in lists], pa.string())
+            none = np.empty(0, np.int32)
+            return decoded([x.values.to_numpy() if x.is_valid else none for x in lists], _tokens(name))
 
         return decode(ids)
 
+    def encode_and_decode(self, text: Column) -> Column:
+        """What encode() gives (`ids`) and what decode() makes of that (`text`), with each text encoded once."""
+        names = self.vocabulary, self.lexicon
+        both = pa.struct([("ids", pa.list_(pa.int32())), ("text", pa.string())])
+
+        @F.arrow_udf("struct<ids:array<int>,text:string>")
+        def code(texts: pa.Array) -> pa.Array:
+            ids = _encoder(*names).encode(texts_as_str(texts))
+            return pa.StructArray.from_arrays([id_lists(ids), decoded(ids, _tokens(names[0]))], fields=list(both))
+
+        return code(text)
+
 
 def encoded_documents(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document and decode it again; digests of both show at a glance whether two runs agree."""
     docs = documents(spark, tables)
     coder = BytePairCoder(docs.select("text"), vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    coded = docs.select("doc_id", coder.encode(F.col("text")).alias("ids"))
+    coded = docs.select("doc_id", coder.encode_and_decode(F.col("text")).alias("coded"))
     return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(coder.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"),
     )

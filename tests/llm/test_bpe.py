@@ -1,5 +1,6 @@
 import os
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,3 +57,14 @@ def test_round_trip_through_columns(spark, reference):
 def test_no_documents(spark):
     docs = no_documents(spark)
     assert docs.select(bpe.BytePairCoder(docs.select("text"), VOCABULARY).encode(F.col("text"))).count() == 0
+
+
+def test_report_of_all_documents_encodes_each_text_once(spark, reference, sf001):
+    found = bpe.encoded_documents(spark, sf001, VOCABULARY)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("code(text") == 1
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    for row in found.collect():
+        ids = reference.encode(texts[row.doc_id], add_special_tokens=False).ids
+        digests = (sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), reference.decode(ids, skip_special_tokens=False)))
+        assert tuple(row) == (row.doc_id, len(ids), *digests)
+    assert len(texts) == found.count()
