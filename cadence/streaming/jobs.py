@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: continuous import, counters, service health and audit trail.
+"""Structured Streaming jobs: continuous import, counters and audit trail.
 
 Every job reads Parquet files as they arrive in a folder, keeps its progress
 in a checkpoint folder and writes through ``foreachBatch`` into a folder per
@@ -125,52 +125,6 @@ def stream_counters_result(spark: SparkSession, out_dir: str) -> DataFrame:
                       F.array(*[F.col(f"b{i}") for i in range(n)]).alias("buckets"), "sum", "count")
 
 
-# ---------------------------------------------------------------- sliding service health
-
-
-def run_stream_service_health(spark: SparkSession, source_dir: str, schema, out_dir: str, checkpoint: str,
-                              lateness_seconds: int = 600, files_per_batch: int = 1, available_now: bool = True):
-    """Sliding 5-minute windows every 30 seconds: requests, error share and bucket counts.
-
-    An event counts if it arrived at most ``lateness_seconds`` after it happened, and the watermark trails event
-    time by as much.  Files must arrive in order of ingestion: then no event that counts is behind the watermark.
-    A window is written whenever it grows, so open windows can be read as well; finished ones leave the state.
-    """
-    ev = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-          .where(F.col("ingested_at") <= F.col("ts") + F.make_dt_interval(secs=F.lit(lateness_seconds)))
-          .withColumn("_event", F.col("ts").cast("timestamp"))
-          .withWatermark("_event", f"{lateness_seconds} seconds")
-          .dropDuplicates(["request_id", "_event"]))
-    d = F.col("duration_s")
-    agg = ev.groupBy(F.window("_event", "5 minutes", "30 seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(T.is_error(F.col("status_code")), F.lit(1))).alias("errors"),
-        *[c.alias(f"b{i}") for i, c in enumerate(T.cumulative_counts(d))],
-    )
-    out = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests",
-                     "errors", *[f"b{i}" for i in range(len(T.BUCKET_BOUNDS))])
-
-    def sink(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
-
-    return _run(out.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
-
-
-def stream_service_health_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest state of every window: requests, rate, error share and p95 latency."""
-    log = spark.read.parquet(out_dir)
-    latest = log.groupBy("window_start").agg(F.max_by(F.struct(*log.columns), "batch").alias("row")).select("row.*")
-    buckets = F.array(*[F.col(f"b{i}") for i in range(len(T.BUCKET_BOUNDS))])
-    return latest.select(
-        F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-        F.col("window_end").cast("timestamp_ntz").alias("window_end"),
-        "requests",
-        (F.col("requests") / F.lit(300.0)).alias("rate"),
-        (F.lit(100.0) * F.col("errors") / F.col("requests")).alias("error_pct"),
-        T.quantile_from_buckets(T.default_bounds(), buckets, 0.95).alias("p95"),
-    )
-
-
 # ---------------------------------------------------------------- audit trail
 
 
