@@ -7,73 +7,31 @@ whole.  "Latest" is an explicit arrival order (history before files; files by
 received time, kind and id; rows by position in the file), and the winner is
 picked with a grouped ``max_by``, which pre-aggregates on every partition, so
 a key repeated many times never gathers in one task.
+
+Every file is parsed once, into ``incoming`` rows; reports, imports and their effects all follow from those.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from cadence.functions.catalog import CSV_HEADER, METRICS
+from cadence.functions.catalog import CSV_HEADER
 from cadence.functions.columns import parse_decimal, strip_ws
-from cadence.sources.device_exports import FILE_COLUMNS, METRIC_KEYS, scan_exports
-from cadence.sources.history_csv import upload_headers, upload_records
+from cadence.sources.workout_files import METRICS, scan_exports, scan_headers, scan_objects, scan_uploads
 
 MERGE_KEY = ("athlete_id", "workout_date", "workout_time")
-MERGED_COLUMNS = ("athlete_id", "workout_date", "workout_time", "distance", "avg_speed", "total_calories",
-                  "heart_rate", "rpm", "level")
+MERGED_COLUMNS = (*MERGE_KEY, *METRICS)
 REQUIRED = list(CSV_HEADER)
 EXPORT, UPLOAD = "device_export", "history_csv"
+FILE = ("kind", "file_id", "athlete_id", "source", "file_name", "received_at")
 
 
-# ---------------------------------------------------------------- device exports
-
-
-def json_extract(exports: DataFrame) -> DataFrame:
-    """(file_id, ordinal, json) for every object embedded in every export."""
-    return scan_exports(exports).where(F.col("ordinal").isNotNull()).select("file_id", "ordinal", "json")
-
-
-def export_outcomes(scanned: DataFrame) -> DataFrame:
-    """Per export: accepted, reason for a rejection, and rows with a valid date."""
-    per_file = scanned.groupBy(*FILE_COLUMNS).agg(
-        F.first("file_problem").alias("reason"), F.count("workout_date").alias("_dated"))
-    accepted = F.col("reason").isNull()
-    return per_file.select(*FILE_COLUMNS, accepted.alias("accepted"), "reason",
-                           F.when(accepted, F.col("_dated")).otherwise(F.lit(0)).cast("bigint").alias("rows"))
-
-
-def workout_normalize(exports: DataFrame, scanned: DataFrame | None = None) -> DataFrame:
-    """Typed workout rows of accepted exports; objects with impossible dates are dropped.
-
-    ``scanned`` may pass an already computed (and persisted) scan of ``exports``.
-    """
-    scanned = scan_exports(exports) if scanned is None else scanned
-    rows = scanned.where(F.col("file_problem").isNull() & F.col("workout_date").isNotNull())
-    return rows.select(
-        "file_id", "ordinal", "athlete_id", F.col("workout_date").cast("timestamp_ntz").alias("workout_date"),
-        "workout_time", *[parse_decimal(col).alias(col) for _, col in METRIC_KEYS], "received_at",
-    )
-
-
-# ---------------------------------------------------------------- history uploads
-
-
-def history_validate(uploads: DataFrame) -> DataFrame:
-    """Per upload: the required columns missing from its header and the extra ones."""
-    h = upload_headers(uploads)
-    required = F.array(*[F.lit(n) for n in REQUIRED])
-    missing = F.filter(required, lambda n: ~F.array_contains(F.col("header"), n))
-    extra = F.filter(F.col("header"), lambda n: ~F.array_contains(required, n))
-    h = h.select("upload_id", missing.alias("missing"), extra.alias("extra"))
-    texts = uploads.select("upload_id", (F.coalesce(F.length("csv_text"), F.lit(0)) > 0).alias("_has_text"))
-    v = texts.join(h, "upload_id", "left")
-    return v.select(
-        "upload_id",
-        (F.col("_has_text") & (F.size("missing") == 0)).alias("valid"),
-        F.when(F.col("_has_text"), F.col("missing")).otherwise(required).alias("missing"),
-        F.when(F.col("_has_text"), F.col("extra")).otherwise(F.array().cast("array<string>")).alias("extra"),
-    )
+# ---------------------------------------------------------------- parsed files
 
 
 _DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
@@ -96,92 +54,107 @@ def parse_history_date(c) -> Column:
     return F.coalesce(with_time, date_only.cast("timestamp_ntz"))
 
 
+def incoming(records: DataFrame) -> DataFrame:
+    """Typed rows of parsed files: (*FILE, ordinal, problem, *MERGED_COLUMNS).
+
+    A bad date or number becomes null.  A file without any record has one row, with a null ordinal.
+    """
+    return records.select(
+        *FILE, "ordinal", "problem", parse_history_date("workout_date").alias("workout_date"),
+        *(parse_decimal(c).alias(c) for c in ("workout_time", *METRICS)),
+    )
+
+
+def incoming_exports(exports: DataFrame) -> DataFrame:
+    """The incoming rows of device exports."""
+    files = exports.select(F.lit(EXPORT).alias("kind"), "file_id", "athlete_id", "source", "file_name", "received_at", "content")
+    return incoming(scan_exports(files))
+
+
+def incoming_uploads(uploads: DataFrame) -> DataFrame:
+    """The incoming rows of history CSV uploads."""
+    files = uploads.select(F.lit(UPLOAD).alias("kind"), F.col("upload_id").alias("file_id"), "athlete_id", F.lit(UPLOAD).alias("source"),
+                           "file_name", "received_at", "csv_text")
+    return incoming(scan_uploads(files))
+
+
+def incoming_files(exports: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The incoming rows of both."""
+    return incoming_exports(exports).unionByName(incoming_uploads(uploads))
+
+
+def dated(rows: DataFrame) -> DataFrame:
+    """The incoming rows that an import takes: those of accepted files that have a date."""
+    return rows.where(F.col("problem").isNull() & F.col("workout_date").isNotNull())
+
+
+# ---------------------------------------------------------------- one kind of file
+
+
+def json_extract(exports: DataFrame) -> DataFrame:
+    """(file_id, ordinal, json) for every object embedded in every export."""
+    return scan_objects(exports.select("file_id", "content"))
+
+
+def workout_normalize(exports: DataFrame) -> DataFrame:
+    """Typed workout rows of accepted exports; objects with impossible dates are dropped."""
+    return dated(incoming_exports(exports)).select("file_id", "ordinal", *MERGED_COLUMNS)
+
+
+def history_validate(uploads: DataFrame) -> DataFrame:
+    """Per upload: the required columns missing from its header and the extra ones."""
+    has_text = F.coalesce(F.length("csv_text"), F.lit(0)) > 0
+    headers = scan_headers(uploads.select("upload_id", has_text.alias("_has_text"), "csv_text"))
+    required = F.array(*[F.lit(n) for n in REQUIRED])
+    missing = F.filter(required, lambda n: ~F.array_contains(F.col("header"), n))
+    extra = F.filter(F.col("header"), lambda n: ~F.array_contains(required, n))
+    return headers.select("upload_id", (F.col("_has_text") & (F.size(missing) == 0)).alias("valid"), missing.alias("missing"), extra.alias("extra"))
+
+
 def coerce_clean(uploads: DataFrame) -> DataFrame:
     """Typed rows of valid uploads: a bad date drops the record, a bad number becomes null."""
-    valid = history_validate(uploads).where("valid").select("upload_id")
-    meta = uploads.select("upload_id", "athlete_id", "received_at").join(valid, "upload_id", "left_semi")
-    recs = upload_records(uploads.join(valid, "upload_id", "left_semi"))
-    typed = recs.select(
-        "upload_id", "line", parse_history_date(F.col("c_Workout_Date")).alias("workout_date"),
-        *[parse_decimal(F.col(f"c_{m.name}")).alias(m.column) for m in METRICS],
-    ).where(F.col("workout_date").isNotNull())
-    out = typed.join(meta, "upload_id", "inner")
-    return out.select("upload_id", "line", "athlete_id", "workout_date", "distance", "avg_speed", "workout_time",
-                      "total_calories", "heart_rate", "rpm", "level", "received_at")
-
-
-def upload_outcomes(uploads: DataFrame) -> DataFrame:
-    """Per upload: accepted, reason for a rejection, and rows with a parseable date."""
-    v = history_validate(uploads)
-    rows = coerce_clean(uploads).groupBy("upload_id").agg(F.count(F.lit(1)).alias("_rows"))
-    meta = uploads.select("upload_id", "athlete_id", "file_name", "received_at",
-                          (F.coalesce(F.length("csv_text"), F.lit(0)) == 0).alias("_empty"))
-    out = meta.join(v, "upload_id").join(rows, "upload_id", "left")
-    reason = (F.when(F.col("valid"), F.lit(None).cast("string"))
-              .when(F.col("_empty"), F.lit("empty_file"))
-              .otherwise(F.concat(F.lit("missing_columns: "), F.array_join("missing", ", "))))
-    return out.select(
-        "upload_id", "athlete_id", "file_name", "received_at", F.col("valid").alias("accepted"),
-        reason.alias("reason"), F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("rows"),
-    )
+    rows = dated(incoming_uploads(uploads))
+    return rows.select(F.col("file_id").alias("upload_id"), F.col("ordinal").alias("line"), "athlete_id", "workout_date", "distance", "avg_speed",
+                       "workout_time", "total_calories", "heart_rate", "rpm", "level")
 
 
-# ---------------------------------------------------------------- reports and merge
+# ---------------------------------------------------------------- reports
 
 
-def file_outcomes(exports: DataFrame, uploads: DataFrame, scanned: DataFrame | None = None) -> DataFrame:
-    """Every export and upload with kind, source, name, arrival, outcome, reason and incoming rows."""
-    scanned = scan_exports(exports) if scanned is None else scanned
-    names = exports.select("file_id", "file_name")
-    ev = export_outcomes(scanned).join(names, "file_id").select(
-        F.lit(EXPORT).alias("kind"), "file_id", "source", "file_name", "received_at", "accepted", "reason", "rows")
-    uv = upload_outcomes(uploads).select(
-        F.lit(UPLOAD).alias("kind"), F.col("upload_id").alias("file_id"), F.lit(UPLOAD).alias("source"),
-        "file_name", "received_at", "accepted", "reason", "rows")
-    return ev.unionByName(uv)
+def file_outcomes(rows: DataFrame) -> DataFrame:
+    """Every file of the incoming rows with its outcome, the reason for a rejection, and how many rows it brings."""
+    per_file = rows.groupBy(*FILE).agg(F.max("problem").alias("reason"), F.count("workout_date").alias("rows"))
+    return per_file.select(*FILE, F.col("reason").isNull().alias("accepted"), "reason", "rows")
 
 
-def import_report(exports: DataFrame, uploads: DataFrame) -> DataFrame:
-    """One row per export and upload: kind, id, source, accepted and incoming rows."""
-    ev = export_outcomes(scan_exports(exports)).select(
-        F.lit(EXPORT).alias("kind"), "file_id", "source", "accepted", "rows")
-    uv = upload_outcomes(uploads).select(
-        F.lit(UPLOAD).alias("kind"), F.col("upload_id").alias("file_id"), F.lit(UPLOAD).alias("source"),
-        "accepted", "rows")
-    return ev.unionByName(uv)
+def import_report(outcomes: DataFrame) -> DataFrame:
+    """One row per file: kind, id, source, accepted and incoming rows."""
+    return outcomes.select("kind", "file_id", "source", "accepted", "rows")
 
 
-def rejected_files(exports: DataFrame, uploads: DataFrame) -> DataFrame:
+def rejected_files(outcomes: DataFrame) -> DataFrame:
     """Quarantine list: every rejected file with its reason."""
-    names = exports.select("file_id", "file_name")
-    ev = export_outcomes(scan_exports(exports)).where(~F.col("accepted")).join(names, "file_id").select(
-        F.lit(EXPORT).alias("kind"), "file_id", "file_name", "received_at", "reason")
-    uv = upload_outcomes(uploads).where(~F.col("accepted")).select(
-        F.lit(UPLOAD).alias("kind"), F.col("upload_id").alias("file_id"), "file_name", "received_at", "reason")
-    return ev.unionByName(uv)
+    return outcomes.where(~F.col("accepted")).select("kind", "file_id", "file_name", "received_at", "reason")
+
 
+# ---------------------------------------------------------------- merge
 
-def _arrival(stage: int, received: Column, kind: int, file_id: Column, position: Column) -> Column:
-    return F.struct(F.lit(stage).alias("stage"), received.alias("received"), F.lit(kind).alias("kind"),
+
+def _arrival(stage: int, received: Column, kind: Column, file_id: Column, position: Column) -> Column:
+    return F.struct(F.lit(stage).alias("stage"), received.alias("received"), kind.alias("kind"),
                     file_id.cast("bigint").alias("file"), position.cast("bigint").alias("pos"))
 
 
 def history_arrivals(history: DataFrame) -> DataFrame:
     """Persisted rows in arrival (seq) order, before any file."""
     null_ts = F.lit(None).cast("timestamp_ntz")
-    return history.select(*MERGED_COLUMNS, _arrival(0, null_ts, 0, F.lit(0), F.col("seq")).alias("arrival"))
-
+    return history.select(*MERGED_COLUMNS, _arrival(0, null_ts, F.lit(0), F.lit(0), F.col("seq")).alias("arrival"))
 
-def export_arrivals(exports: DataFrame, scanned: DataFrame | None = None) -> DataFrame:
-    rows = workout_normalize(exports, scanned)
-    return rows.select(*MERGED_COLUMNS,
-                       _arrival(1, F.col("received_at"), 0, F.col("file_id"), F.col("ordinal")).alias("arrival"))
 
-
-def upload_arrivals(uploads: DataFrame) -> DataFrame:
-    rows = coerce_clean(uploads)
-    return rows.select(*MERGED_COLUMNS,
-                       _arrival(1, F.col("received_at"), 1, F.col("upload_id"), F.col("line")).alias("arrival"))
+def file_arrivals(rows: DataFrame) -> DataFrame:
+    """The incoming rows that an import takes, in arrival order: exports before uploads of the same time."""
+    kind = F.when(F.col("kind") == EXPORT, 0).otherwise(1)
+    return dated(rows).select(*MERGED_COLUMNS, _arrival(1, F.col("received_at"), kind, F.col("file_id"), F.col("ordinal")).alias("arrival"))
 
 
 def keep_latest(rows: DataFrame, order: str = "arrival", key=MERGE_KEY, columns=MERGED_COLUMNS) -> DataFrame:
@@ -192,20 +165,36 @@ def keep_latest(rows: DataFrame, order: str = "arrival", key=MERGE_KEY, columns=
 
 def history_merge(history: DataFrame) -> DataFrame:
     """Collapse the history to one row per key, keeping the highest seq whole."""
-    cols = ("seq",) + MERGED_COLUMNS
-    return keep_latest(history, "seq", MERGE_KEY, cols)
+    return keep_latest(history, "seq", MERGE_KEY, ("seq", *MERGED_COLUMNS))
+
 
+def import_files(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Final history after applying the incoming rows, in arrival order, onto the history."""
+    return keep_latest(history_arrivals(history).unionByName(file_arrivals(rows)))
 
-def device_export_import(exports: DataFrame, history: DataFrame) -> DataFrame:
-    """Final history after applying every accepted export, in arrival order, onto the history."""
-    return keep_latest(history_arrivals(history).unionByName(export_arrivals(exports)))
 
+# ---------------------------------------------------------------- effects
 
-def history_csv_import(uploads: DataFrame, history: DataFrame) -> DataFrame:
-    """Final history after applying every accepted upload, in arrival order, onto the history."""
-    return keep_latest(history_arrivals(history).unionByName(upload_arrivals(uploads)))
 
+def import_effects(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """What each file of the incoming rows changes in the history when all are applied in arrival order.
 
-def full_history_rebuild(exports: DataFrame, uploads: DataFrame) -> DataFrame:
-    """History rebuilt from all files alone; exports before uploads at equal received time."""
-    return keep_latest(export_arrivals(exports).unionByName(upload_arrivals(uploads)))
+    A file holds a version of each of its keys, its last row for it.  A version is `added` if its key is new,
+    `changed` if a metric differs from the version before it, else `unchanged`; it is `final` if none follows.
+    Versions of a key are chained by a window, so its length is the number of files that bring one workout, however
+    many rows an athlete has.
+    """
+    metrics, file = F.struct(*METRICS), ["kind", "file_id"]
+    start = keep_latest(history_arrivals(history)).select(*MERGE_KEY, metrics.alias("metrics"))
+    start = start.select("*", *(F.lit(None).cast(t).alias(c) for c, t in (("kind", "string"), ("file_id", "long"), ("received_at", "timestamp_ntz"))))
+    last = dated(rows).groupBy(*file, "received_at", *MERGE_KEY).agg(F.max_by(metrics, "ordinal").alias("metrics"))
+    # The history's own version has no time, kind or file, and so comes first; "device_export" comes before "history_csv".
+    chain = Window.partitionBy(*MERGE_KEY).orderBy(F.col("received_at").asc_nulls_first(), F.col("kind").asc_nulls_first(), "file_id")
+    versions = start.unionByName(last).select(
+        *file, "metrics", F.lag("metrics").over(chain).alias("before"), F.row_number().over(chain).alias("n"), F.lead(F.lit(True)).over(chain).alias("replaced"))
+    known = F.col("n") > 1
+    same = reduce(and_, (F.col(f"metrics.{m}").eqNullSafe(F.col(f"before.{m}")) for m in METRICS))
+    counts = {"added": ~known, "changed": known & ~same, "unchanged": known & same, "final": F.col("replaced").isNull()}
+    effects = versions.where("kind IS NOT NULL").groupBy(*file).agg(*(F.count_if(which).alias(name) for name, which in counts.items()))
+    report = import_report(file_outcomes(rows)).drop("source")
+    return report.join(effects, file, "left").fillna(0, list(counts))

@@ -8,7 +8,6 @@ history (or the table it reports) as a DataFrame read back from what it wrote.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,91 +17,106 @@ from cadence.operators import ingest as I
 from cadence.operators.workouts import history_export_rows
 from cadence.session import checkpointed, scratch_dir
 from cadence.sources import history_store as store
-from cadence.sources.device_exports import scan_exports
-from cadence.sources.inbox import exports_in, uploads_in
+from cadence.sources.inbox import records_in
 from cadence.sources.tables import read_table
 
 
-def _t(spark, base_dir, name):
-    return read_table(spark, base_dir, name)
+def _exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "device_exports")
+
+
+def _uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "history_uploads")
+
+
+def _history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "workout_history")
 
 
 def json_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every JSON object embedded in every device export."""
-    return I.json_extract(_t(spark, base_dir, "device_exports"))
+    return I.json_extract(_exports(spark, base_dir))
 
 
 def workout_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Workout rows of accepted device exports."""
-    rows = I.workout_normalize(_t(spark, base_dir, "device_exports"))
-    return rows.drop("received_at")
+    return I.workout_normalize(_exports(spark, base_dir))
 
 
 def history_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing and extra columns of every uploaded history CSV."""
-    return I.history_validate(_t(spark, base_dir, "history_uploads"))
+    return I.history_validate(_uploads(spark, base_dir))
 
 
 def coerce_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed rows of valid history CSV uploads."""
-    return I.coerce_clean(_t(spark, base_dir, "history_uploads")).drop("received_at")
+    return I.coerce_clean(_uploads(spark, base_dir))
 
 
-def history_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The history collapsed to one row per athlete, date and duration."""
-    return I.history_merge(_t(spark, base_dir, "workout_history"))
+def history_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The history collapsed to one row per athlete, date and duration; the result is also written by month."""
+    merged = checkpointed(I.history_merge(_history(spark, base_dir)))
+    store.upsert_into_store(spark, out_dir or scratch_dir(spark, "merged-history"), I.history_arrivals(merged))
+    return merged
 
 
 def import_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-file import report for exports and uploads; writes the report and the quarantine list."""
     out_dir = out_dir or scratch_dir(spark, "import-report")
-    exports, uploads = _t(spark, base_dir, "device_exports"), _t(spark, base_dir, "history_uploads")
-    I.import_report(exports, uploads).write.parquet(os.path.join(out_dir, "report"))
-    I.rejected_files(exports, uploads).write.parquet(os.path.join(out_dir, "quarantine"))
-    return spark.read.parquet(os.path.join(out_dir, "report"))
-
-
-def _run_import(spark, base_dir, out_dir, exports, uploads, use_exports: bool, use_uploads: bool,
-                bootstrap: bool) -> DataFrame:
-    """Scan the files once (persisted for this job), upsert accepted rows into the month store,
-    write the per-file report and the quarantine list, and return the final history."""
-    out_dir = out_dir or scratch_dir(spark, "history-import")
-    history_path = os.path.join(out_dir, "history")
-    if not use_exports:
-        exports = exports.where(F.lit(False))
-    if not use_uploads:
-        uploads = uploads.where(F.lit(False))
-    scanned = scan_exports(exports).persist(StorageLevel.MEMORY_AND_DISK)
+    write_report(I.file_outcomes(I.incoming_files(_exports(spark, base_dir), _uploads(spark, base_dir))), out_dir)
+    return I.import_report(spark.read.parquet(os.path.join(out_dir, "report")))
+
+
+def write_report(outcomes: DataFrame, out_dir: str) -> None:
+    """Add every file's outcome to the report, and the rejected ones to the quarantine list."""
+    outcomes = checkpointed(outcomes)
+    outcomes.write.mode("append").parquet(os.path.join(out_dir, "report"))
+    I.rejected_files(outcomes).write.mode("append").parquet(os.path.join(out_dir, "quarantine"))
+
+
+def import_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each export and upload adds to the persisted history, changes in it or finds there already."""
+    rows = I.incoming_files(_exports(spark, base_dir), _uploads(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    effects = checkpointed(I.import_effects(rows, _history(spark, base_dir)))
+    rows.unpersist()
+    return effects
+
+
+def import_rows(rows: DataFrame, out_dir: str, history: DataFrame | None = None) -> DataFrame:
+    """Apply incoming rows to the store in ``out_dir``, which starts from ``history``; returns the final history.
+
+    Files are parsed once: their typed rows are kept for the upsert, the per-file report and the quarantine list.
+    """
+    spark, path = rows.sparkSession, os.path.join(out_dir, "history")
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if bootstrap and not store.store_exists(spark, history_path):
-            store.bootstrap_store(spark, _t(spark, base_dir, "workout_history"), history_path)
-        parts = []
-        if use_exports:
-            parts.append(I.export_arrivals(exports, scanned))
-        if use_uploads:
-            parts.append(I.upload_arrivals(uploads))
-        store.upsert_into_store(spark, history_path, reduce(DataFrame.unionByName, parts))
-        report_path = os.path.join(out_dir, "report")
-        outcomes = checkpointed(I.file_outcomes(exports, uploads, scanned))
-        outcomes.write.mode("append").parquet(report_path)
-        (outcomes.where(~F.col("accepted"))
-         .select("kind", "file_id", "file_name", "received_at", "reason")
-         .write.mode("append").parquet(os.path.join(out_dir, "quarantine")))
+        if history is not None and not store.store_exists(spark, path):
+            store.bootstrap_store(spark, history, path)
+        store.upsert_into_store(spark, path, I.file_arrivals(rows))
+        write_report(I.file_outcomes(rows), out_dir)
     finally:
-        scanned.unpersist()
-    return store.read_store(spark, history_path).select(*I.MERGED_COLUMNS)
+        rows.unpersist()
+    return store.read_store(spark, path)
 
 
 def device_export_import(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply every device export onto the persisted history; returns the final history."""
-    return _run_import(spark, base_dir, out_dir, _t(spark, base_dir, "device_exports"),
-                       _t(spark, base_dir, "history_uploads"), True, False, True)
+    rows = I.incoming_exports(_exports(spark, base_dir))
+    return import_rows(rows, out_dir or scratch_dir(spark, "history-import"), _history(spark, base_dir))
 
 
 def history_csv_import(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply every history CSV upload onto the persisted history; returns the final history."""
-    return _run_import(spark, base_dir, out_dir, _t(spark, base_dir, "device_exports"),
-                       _t(spark, base_dir, "history_uploads"), False, True, True)
+    rows = I.incoming_uploads(_uploads(spark, base_dir))
+    return import_rows(rows, out_dir or scratch_dir(spark, "history-import"), _history(spark, base_dir))
+
+
+def file_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Owner, arrival and file ending of every export and upload."""
+    exports = _exports(spark, base_dir).select(F.lit(I.EXPORT).alias("kind"), "file_id", "athlete_id", "source", "file_name", "received_at", F.lit("dat").alias("ending"))
+    uploads = _uploads(spark, base_dir).select(F.lit(I.UPLOAD).alias("kind"), F.col("upload_id").alias("file_id"), "athlete_id", F.lit(I.UPLOAD).alias("source"),
+                                               "file_name", "received_at", F.lit("csv").alias("ending"))
+    return exports.unionByName(uploads)
 
 
 def inbox_import(spark: SparkSession, base_dir: str, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -110,22 +124,20 @@ def inbox_import(spark: SparkSession, base_dir: str, folder: str, out_dir: str |
 
     The tables device_exports and history_uploads serve as the register of owners and arrival times only.
     """
-    exports = exports_in(spark, folder, _t(spark, base_dir, "device_exports"))
-    uploads = uploads_in(spark, folder, _t(spark, base_dir, "history_uploads"))
-    return _run_import(spark, base_dir, out_dir, exports, uploads, True, True, True)
+    rows = I.incoming(records_in(spark, folder, file_register(spark, base_dir)))
+    return import_rows(rows, out_dir or scratch_dir(spark, "history-import"), _history(spark, base_dir))
 
 
 def full_history_rebuild(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the history from all exports and uploads alone, written by month; out_dir must not hold a history yet."""
     if out_dir and store.store_exists(spark, os.path.join(out_dir, "history")):
         raise ValueError(f"{out_dir} already holds a history; rebuild into a new folder")
-    return _run_import(spark, base_dir, out_dir, _t(spark, base_dir, "device_exports"),
-                       _t(spark, base_dir, "history_uploads"), True, True, False)
+    return import_rows(I.incoming_files(_exports(spark, base_dir), _uploads(spark, base_dir)), out_dir or scratch_dir(spark, "history-import"))
 
 
 def history_export_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one CSV per athlete with the original header, oldest first; returns the numbered rows."""
-    rows = history_export_rows(_t(spark, base_dir, "workout_history"))
+    rows = history_export_rows(_history(spark, base_dir))
     out_dir = out_dir or scratch_dir(spark, "history-csv")
     rows = checkpointed(rows)
     write_history_csv(rows, out_dir)

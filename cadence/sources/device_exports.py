@@ -1,10 +1,7 @@
-"""Device export files: recover the JSON workout objects embedded in free text.
+"""Device export files: the JSON workout objects embedded in free text.
 
-An export is eight header lines followed by workout objects written one per
-line, pretty-printed, inside a JSON array or wrapped in other text.  The scan
-is the one piece of per-file Python in the pipeline: it runs inside
-``mapInPandas`` on whole files (an export cannot be split), and Spark does the
-validation, typing, merging and writing around it.
+An export is eight header lines followed by workout objects written one per line, pretty-printed, inside a JSON array
+or wrapped in other text.  What makes a whole export invalid is decided here, since a task always holds a whole file.
 """
 
 from __future__ import annotations
@@ -12,11 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
-
-import pandas as pd
-from pyspark.sql import DataFrame
-
-from cadence.sources.tables import spread
+from collections.abc import Iterator
 
 HEADER_LINES = 8
 DATE_KEYS = ("Month", "Day", "Year")
@@ -31,15 +24,6 @@ METRIC_KEYS = (
     ("avgLevel", "level"),
 )
 
-FILE_COLUMNS = ("file_id", "athlete_id", "source", "received_at")
-SCAN_SCHEMA = (
-    "file_id bigint, athlete_id bigint, source string, received_at timestamp_ntz, ordinal int, json string, "
-    "problem string, file_problem string, workout_date date, workout_time double, "
-    + ", ".join(f"{col} string" for _, col in METRIC_KEYS)
-)
-OUT_COLUMNS = [*FILE_COLUMNS, "ordinal", "json", "problem", "file_problem", "workout_date", "workout_time",
-               *[c for _, c in METRIC_KEYS]]
-
 _DECODER = json.JSONDecoder()
 _INT_TEXT = re.compile(r"\s*[+-]?[0-9]+\s*")
 
@@ -50,7 +34,7 @@ def body_text(content: bytes) -> str:
     return "\n".join(text.splitlines()[HEADER_LINES:])
 
 
-def embedded_objects(body: str):
+def embedded_objects(body: str) -> Iterator[tuple[str, dict]]:
     """Yield the source text of every JSON object found by scanning from each '{'.
 
     A successful decode resumes after the object (nested objects are not
@@ -71,90 +55,66 @@ def embedded_objects(body: str):
             pos = body.find("{", pos + 1)
 
 
-def _as_int(value):
-    """A JSON number truncated toward zero, or an integer string; else None."""
-    if isinstance(value, bool):
+def _as_int(value) -> int | None:
+    """A JSON number truncated toward zero, or an integer string; None for others and for more digits than Python reads."""
+    if isinstance(value, str) and not _INT_TEXT.fullmatch(value) or not isinstance(value, (int, float, str)) or isinstance(value, bool):
         return None
-    if isinstance(value, int):
-        return value
-    if isinstance(value, float):
-        return int(value) if value == value and abs(value) != float("inf") else None
-    if isinstance(value, str) and _INT_TEXT.fullmatch(value):
+    try:
         return int(value)
-    return None
+    except (ValueError, OverflowError):  # too long, not a number or infinite
+        return None
 
 
-def _metric_text(value):
-    """Numbers as text, strings as they are, anything else None (typed later in Spark)."""
-    if isinstance(value, bool) or value is None:
+def _minutes(time_part: dict) -> float | None:
+    """The duration in minutes; None if a part is no whole number or the sum is beyond what a double holds."""
+    hours, minutes = (_as_int(time_part[k]) for k in TIME_KEYS)
+    if hours is None or minutes is None:
+        return None
+    try:
+        return float(hours * 60 + minutes)
+    except OverflowError:
         return None
-    if isinstance(value, (int, float)):
-        return repr(value)
-    if isinstance(value, str):
-        return value
-    return None
 
 
-def normalize_object(obj: dict):
-    """(problem, workout_date, workout_time, metric texts) of one workout object.
+def _day(date_part: dict) -> str | None:
+    """The date as yyyy-MM-dd, with years below 100 in this century; None if there is no such day."""
+    month, day, year = (_as_int(date_part[k]) for k in DATE_KEYS)
+    if month is None or day is None or year is None:
+        return None
+    try:
+        return dt.date(year + 2000 if 0 <= year < 100 else year, month, day).isoformat()
+    except (ValueError, OverflowError):
+        return None
 
-    problem is 'missing_key' or 'bad_duration' when the object rejects its file.
-    """
-    date_part, time_part = obj.get("workoutDate"), obj.get("totalWorkoutTime")
-    if not isinstance(date_part, dict) or not isinstance(time_part, dict):
-        return "missing_key", None, None, [None] * len(METRIC_KEYS)
-    if any(k not in date_part for k in DATE_KEYS) or any(k not in time_part for k in TIME_KEYS):
-        return "missing_key", None, None, [None] * len(METRIC_KEYS)
-    if any(k not in obj for k, _ in METRIC_KEYS):
-        return "missing_key", None, None, [None] * len(METRIC_KEYS)
-    hours, minutes = _as_int(time_part["Hours"]), _as_int(time_part["Minutes"])
-    if hours is None or minutes is None:
-        return "bad_duration", None, None, [None] * len(METRIC_KEYS)
-    day = None
-    m, d, y = (_as_int(date_part[k]) for k in DATE_KEYS)
-    if None not in (m, d, y):
-        if 0 <= y < 100:
-            y += 2000
-        try:
-            day = dt.date(y, m, d)
-        except (ValueError, OverflowError):
-            day = None
-    return None, day, float(hours * 60 + minutes), [_metric_text(obj[k]) for k, _ in METRIC_KEYS]
-
-
-def scan_file(content: bytes):
-    """Objects of one file with their fields, and the problem that rejects the file (None if accepted)."""
-    objects = []
-    for ordinal, (text, obj) in enumerate(embedded_objects(body_text(content)), start=1):
-        problem, day, minutes, metrics = normalize_object(obj)
-        objects.append((ordinal, text, problem, day, minutes, metrics))
-    if not objects:
-        return [], "no_objects"
-    file_problem = next((o[2] for o in objects if o[2] is not None), None)
-    return objects, file_problem
-
-
-def _scan_batches(batches):
-    for pdf in batches:
-        rows = []
-        for file_id, athlete_id, source, received_at, content in zip(
-            pdf["file_id"], pdf["athlete_id"], pdf["source"], pdf["received_at"], pdf["content"]
-        ):
-            meta = (file_id, athlete_id, source, received_at)
-            objects, file_problem = scan_file(content)
-            if not objects:
-                rows.append((*meta, None, None, None, file_problem, None, None, *[None] * len(METRIC_KEYS)))
-            for ordinal, text, problem, day, minutes, metrics in objects:
-                rows.append((*meta, ordinal, text, problem, file_problem, day, minutes, *metrics))
-        yield pd.DataFrame(rows, columns=OUT_COLUMNS)
-
-
-def scan_exports(exports: DataFrame) -> DataFrame:
-    """One row per embedded object of every export (one row with a null ordinal for a file
-    without objects), carrying the file's metadata, its outcome and the object's raw fields.
-
-    Files are scanned where they lie, in one pass; the file outcome is decided
-    in the same pass because a task always holds a whole file.
-    """
-    files = spread(exports.select(*FILE_COLUMNS, "content"), "file_id")
-    return files.mapInPandas(_scan_batches, SCAN_SCHEMA)
+
+def _text(value) -> str | None:
+    """Numbers as text and strings as they are, to be typed in Spark; anything else counts as missing."""
+    if isinstance(value, bool) or not isinstance(value, (int, float, str)):
+        return None
+    return value if isinstance(value, str) else repr(value)
+
+
+def export_objects(content: bytes) -> list[tuple[int, str]]:
+    """(ordinal, JSON text) of every object in an export."""
+    return [(i, text) for i, (text, _) in enumerate(embedded_objects(body_text(content)), 1)]
+
+
+def export_records(content: bytes) -> list[tuple]:
+    """(ordinal, problem, date, minutes, metrics...) of each workout; of a rejected export, one record with its problem."""
+
+    def rejected(problem: str) -> list[tuple]:
+        return [(None, problem, *[None] * (2 + len(METRIC_KEYS)))]
+
+    records = []
+    for ordinal, (_, workout) in enumerate(embedded_objects(body_text(content)), 1):
+        date_part, time_part = workout.get("workoutDate"), workout.get("totalWorkoutTime")
+        complete = (isinstance(date_part, dict) and date_part.keys() >= set(DATE_KEYS)
+                    and isinstance(time_part, dict) and time_part.keys() >= set(TIME_KEYS)
+                    and all(key in workout for key, _ in METRIC_KEYS))
+        if not complete:
+            return rejected("missing_key")
+        minutes = _minutes(time_part)
+        if minutes is None:
+            return rejected("bad_duration")
+        records.append((ordinal, None, _day(date_part), repr(minutes), *(_text(workout[key]) for key, _ in METRIC_KEYS)))
+    return records or rejected("no_objects")

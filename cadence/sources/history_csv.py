@@ -1,10 +1,7 @@
-"""Uploaded history CSV files held as text: header checks and record tokenising.
+"""Uploaded history CSV files: header checks and records.
 
-Each upload is a whole RFC 4180 file in one string column, with its own header
-and column order.  Python's ``csv`` module splits records (quoted commas,
-quotes and line breaks) inside ``mapInPandas``; every cell stays a string and
-is bound to its column by header name, so no file's columns can shift.
-Typing happens in Spark.
+Each upload is a whole RFC 4180 file with its own header and column order.  Every cell stays a string and is bound to
+its column by header name, so no file's columns can shift; typing happens in Spark.
 """
 
 from __future__ import annotations
@@ -12,64 +9,43 @@ from __future__ import annotations
 import csv
 import io
 
-import pandas as pd
-from pyspark.sql import DataFrame
-
 from cadence.functions.catalog import CSV_HEADER
-from cadence.sources.tables import spread
 
-HEADER_SCHEMA = "upload_id bigint, header array<string>"
-RECORD_COLUMNS = [f"c_{name}" for name in CSV_HEADER]
-RECORD_SCHEMA = "upload_id bigint, line int, " + ", ".join(f"{c} string" for c in RECORD_COLUMNS)
+DATE, DISTANCE, SPEED, MINUTES, *OTHERS = CSV_HEADER
+RECORD_ORDER = (DATE, MINUTES, DISTANCE, SPEED, *OTHERS)
 
 
-def _reader(text: str):
+def _rows(text: str):
     csv.field_size_limit(2**31 - 1)  # a cell may be as long as its file
-    return csv.reader(io.StringIO(text or "", newline=""))
+    return csv.reader(io.StringIO(text, newline=""))
 
 
-def header_of(text: str) -> list[str]:
+def header_of(text: str | None) -> list[str]:
     """Column names of the first record; an empty text has none."""
-    for row in _reader(text):
-        return row
-    return []
-
-
-def records_of(text: str):
-    """(line, cells bound to the required columns) for each record after the header; blank lines count but yield nothing."""
-    rows = _reader(text)
-    header = next(rows, None)
-    if header is None:
-        return
-    where = {}
-    for i, name in enumerate(header):
-        where.setdefault(name, i)
-    slots = [where.get(name) for name in CSV_HEADER]
-    for line, row in enumerate(rows, 1):
-        if row and row != [""]:
-            yield line, [row[i] if i is not None and i < len(row) else None for i in slots]
-
-
-def _headers(batches):
-    for pdf in batches:
-        yield pd.DataFrame({"upload_id": pdf["upload_id"], "header": [header_of(t) for t in pdf["csv_text"]]})
-
-
-def _records(batches):
-    for pdf in batches:
-        out = []
-        for upload_id, text in zip(pdf["upload_id"], pdf["csv_text"]):
-            for line, cells in records_of(text):
-                out.append((upload_id, line, *cells))
-        yield pd.DataFrame(out, columns=["upload_id", "line", *RECORD_COLUMNS])
-
-
-def upload_headers(uploads: DataFrame) -> DataFrame:
-    """(upload_id, header names) per upload."""
-    return uploads.select("upload_id", "csv_text").mapInPandas(_headers, HEADER_SCHEMA)
-
-
-def upload_records(uploads: DataFrame) -> DataFrame:
-    """(upload_id, line, raw cell per required column) for every data record."""
-    files = spread(uploads.select("upload_id", "csv_text"), "upload_id")
-    return files.mapInPandas(_records, RECORD_SCHEMA)
+    return next(_rows(text or ""), [])
+
+
+def history_records(content: str | bytes | None) -> list[tuple]:
+    """(line, problem, date, minutes, metrics...) of each record after the header, where a blank line is none but counts.
+
+    A rejected file gives one record with its problem, and one with a header only a record without anything.
+    """
+
+    def only(problem: str | None) -> list[tuple]:
+        return [(None, problem, *[None] * len(RECORD_ORDER))]
+
+    if not content:
+        return only("empty_file")
+    try:
+        text = content if isinstance(content, str) else bytes(content).decode("utf-8")
+        header, *rows = list(_rows(text)) or [[]]
+    except UnicodeDecodeError:
+        return only("not_utf8")
+    except csv.Error:
+        return only("not_csv")
+    missing = [name for name in CSV_HEADER if name not in header]
+    if missing:
+        return only(f"missing_columns: {', '.join(missing)}")
+    slots = [header.index(name) for name in RECORD_ORDER]
+    records = [(line, None, *(row[i] if i < len(row) else None for i in slots)) for line, row in enumerate(rows, 1) if row and row != [""]]
+    return records or only(None)

@@ -1,4 +1,4 @@
-"""Device exports and history CSV files in a folder, as the tables that imports read.
+"""Device exports and history CSV files in a folder, as the records that imports read.
 
 A file is named by its id, with the ending .DAT or .csv.  A register says whose it is and when it came; a file
 without an entry there is left alone.
@@ -6,34 +6,20 @@ without an entry there is left alone.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.sources.workout_files import files_in
 
-def files_in(spark: SparkSession, folder: str, ending: str) -> DataFrame:
-    """(id, content) of the files with a numeric name and this ending; none if the folder is missing.
 
-    Spark passes over files without a single byte, which hold nothing to import.
-    """
-    read = spark.read.format("binaryFile").option("pathGlobFilter", f"*{ending}")
-    try:
-        files = read.load(folder)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], "id long, content binary")
-    name = F.regexp_extract("path", r"(?:^|/)([0-9]+)\.[^./]+$", 1)
-    return files.where(name != "").select(name.cast("long").alias("id"), "content")
+def registered(files: DataFrame, register: DataFrame) -> DataFrame:
+    """The records of files, each with its entry in the register (kind, file_id, athlete_id, source, file_name, received_at, ending)."""
+    files = files.withColumnRenamed("file_name", "_name")
+    files = files.withColumns({"file_id": F.regexp_extract("_name", r"^([0-9]+)\.[^.]+$", 1).try_cast("long"),
+                               "ending": F.lower(F.substring_index("_name", ".", -1))})
+    return files.join(register, ["file_id", "ending"]).drop("_name", "ending")
 
 
-def exports_in(spark: SparkSession, folder: str, register: DataFrame) -> DataFrame:
-    """Device exports: the register's rows (file_id, athlete_id, file_name, source, received_at) with their files' bytes."""
-    files = files_in(spark, folder, ".DAT").withColumnRenamed("id", "file_id")
-    return register.select("file_id", "athlete_id", "file_name", "source", "received_at").join(files, "file_id")
-
-
-def uploads_in(spark: SparkSession, folder: str, register: DataFrame) -> DataFrame:
-    """History CSVs: the register's rows (upload_id, athlete_id, file_name, received_at) with their files' text."""
-    files = files_in(spark, folder, ".csv").select(F.col("id").alias("upload_id"), F.decode("content", "UTF-8").alias("csv_text"))
-    return register.select("upload_id", "athlete_id", "file_name", "received_at").join(files, "upload_id")
+def records_in(spark: SparkSession, folder: str, register: DataFrame) -> DataFrame:
+    """The registered records of a folder's files; none if the folder is missing."""
+    return registered(files_in(spark, folder), register)

@@ -36,15 +36,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The persisted, cleaned workout history."""
     return read_table(spark, base_dir, "workout_history")
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-distribute whole rows over at least as many partitions as the cluster has cores.
-
-    Used before per-file Python work: a table of few, large rows (whole files)
-    can arrive as a single input split, which would leave one task parsing
-    everything while the other cores idle.
-    """
-    spark = df.sparkSession
-    n = max(df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    return df.repartition(n, key)

@@ -21,6 +21,8 @@ from cadence.operators import ingest as I
 from cadence.operators import telemetry as T
 from cadence.operators.accounts import audit_records
 from cadence.sources import history_store as store
+from cadence.sources.inbox import registered
+from cadence.sources.workout_files import WorkoutFiles
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
@@ -40,6 +42,16 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 # ---------------------------------------------------------------- continuous import
 
 
+def _apply_batch(rows: DataFrame, batch_id: int, store_path: str, out_dir: str) -> None:
+    """Upsert one batch of incoming rows; its report and quarantine list replace those of an earlier attempt."""
+    rows = rows.persist()
+    store.upsert_into_store(rows.sparkSession, store_path, I.file_arrivals(rows))
+    outcomes = I.file_outcomes(rows)
+    I.import_report(outcomes).write.mode("overwrite").parquet(_batch_dir(os.path.join(out_dir, "report"), batch_id))
+    I.rejected_files(outcomes).write.mode("overwrite").parquet(_batch_dir(os.path.join(out_dir, "quarantine"), batch_id))
+    rows.unpersist()
+
+
 def run_stream_import(spark: SparkSession, source_dir: str, schema, store_path: str, out_dir: str,
                       checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
     """Upsert each micro-batch of newly arrived device exports into the month-partitioned store.
@@ -51,19 +63,23 @@ def run_stream_import(spark: SparkSession, source_dir: str, schema, store_path:
                .parquet(source_dir))
 
     def apply(batch: DataFrame, batch_id: int):
-        batch = batch.persist()
-        store.upsert_into_store(spark, store_path, I.export_arrivals(batch))
-        none = spark.createDataFrame([], "upload_id bigint, athlete_id bigint, file_name string, "
-                                         "received_at timestamp_ntz, csv_text string")
-        I.import_report(batch, none).write.mode("overwrite").parquet(_batch_dir(os.path.join(out_dir, "report"),
-                                                                                 batch_id))
-        I.rejected_files(batch, none).write.mode("overwrite").parquet(
-            _batch_dir(os.path.join(out_dir, "quarantine"), batch_id))
-        batch.unpersist()
+        _apply_batch(I.incoming_exports(batch), batch_id, store_path, out_dir)
 
     return _run(exports.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
+def run_folder_import(spark: SparkSession, folder: str, register: DataFrame, store_path: str, out_dir: str,
+                      checkpoint: str, available_now: bool = True):
+    """The same for the device exports and history CSVs that arrive as files in a folder; ``register`` says whose they are."""
+    spark.dataSource.register(WorkoutFiles)
+    records = spark.readStream.format("workout_files").load(folder)
+
+    def apply(batch: DataFrame, batch_id: int):
+        _apply_batch(I.incoming(registered(batch, register)), batch_id, store_path, out_dir)
+
+    return _run(records.writeStream.foreachBatch(apply), checkpoint, available_now)
+
+
 # ---------------------------------------------------------------- copies of rows
 
 

@@ -14,7 +14,6 @@ import pytest
 from cadence.operators import ingest as I
 from cadence.plans import ingest_jobs as J
 from cadence.sources.device_exports import body_text, embedded_objects
-from cadence.sources.tables import read_table
 
 METRIC_KEYS = ["distance", "averageSpeed", "totalCalories", "avgHeartRate", "avgRpm", "avgLevel"]
 CSV_COLS = ["Workout_Date", "Distance", "Avg_Speed", "Workout_Time", "Total_Calories", "Heart_Rate", "RPM", "Level"]
@@ -187,8 +186,7 @@ def test_truncated_record_leaks_inner_objects():
 def test_device_export_import_matches_replay(spark, folder):
     ex, hist = pq(folder, "device_exports"), pq(folder, "workout_history")
     want = replay(hist, [(a, [(d, t, *m) for d, t, *m in rows]) for a, rows in export_files(ex)])
-    got = spark_state(I.device_export_import(read_table(spark, folder, "device_exports"),
-                                             read_table(spark, folder, "workout_history")))
+    got = spark_state(J.device_export_import(spark, folder))
     same_state(got, want)
 
 
@@ -229,3 +227,48 @@ def test_history_merge_is_idempotent(spark, folder):
     twice = I.history_merge(once)
     assert sorted(once.collect()) == sorted(twice.collect())
     assert once.count() == once.select("athlete_id", "workout_date", "workout_time").distinct().count()
+
+
+def test_import_effects_match_replay(spark, folder):
+    """Every file applied on its own to a dictionary of the history, counting what changes."""
+    hist, files = pq(folder, "workout_history"), []
+    for r in pq(folder, "device_exports").itertuples():
+        files.append(((r.received_at, 0, r.file_id), "device_export", r.athlete_id, *export_rows(r.content)))
+    for r in pq(folder, "history_uploads").itertuples():
+        files.append(((r.received_at, 1, r.upload_id), "history_csv", r.athlete_id, *upload_rows(r.csv_text)))
+    state, want, last = replay(hist, []), {}, {}
+    starting = len(state)
+    for (_, _, file_id), kind, athlete, accepted, rows in sorted(files, key=lambda f: f[0]):
+        brought = {(athlete, row[0], row[1]): tuple(row[2:]) for row in rows}
+        added = sum(key not in state for key in brought)
+        unchanged = sum(state.get(key) == metrics for key, metrics in brought.items())
+        want[kind, file_id] = [accepted, len(rows), added, len(brought) - added - unchanged, unchanged, 0]
+        state.update(brought)
+        last.update(dict.fromkeys(brought, (kind, file_id)))
+    for file in last.values():
+        want[file][-1] += 1
+    got = J.import_effects(spark, folder).collect()
+    assert {(r.kind, r.file_id): [*r[2:]] for r in got} == want
+    assert starting + sum(r.added for r in got) == len(state)
+
+
+def test_workout_normalize_matches_plain_rows(spark, folder):
+    got = {(r.file_id, r.ordinal): (r.athlete_id, r.workout_date, r.workout_time, r.distance, r.level) for r in J.workout_normalize(spark, folder).collect()}
+    want = []
+    for r in pq(folder, "device_exports").itertuples():
+        want += [(r.file_id, (r.athlete_id, day, minutes, metrics[0], metrics[5])) for day, minutes, *metrics in export_rows(r.content)[1]]
+    assert [(file_id, row) for (file_id, _), row in sorted(got.items())] == sorted(want, key=lambda w: w[0])
+
+
+def test_history_validate_matches_headers(spark, folder):
+    got = {r.upload_id: (r.valid, r.missing, r.extra) for r in J.history_validate(spark, folder).collect()}
+    for r in pq(folder, "history_uploads").itertuples():
+        header = next(csv.reader(io.StringIO(r.csv_text or "", newline="")), [])
+        missing = [c for c in CSV_COLS if c not in header]
+        assert got.pop(r.upload_id) == (bool(r.csv_text) and not missing, missing, [c for c in header if c not in CSV_COLS])
+    assert not got
+
+
+def test_history_merge_is_written(spark, folder, tmp_path):
+    merged = J.history_merge(spark, folder, str(tmp_path))
+    assert sorted(map(str, J.store.read_store(spark, str(tmp_path)).collect())) == sorted(map(str, merged.drop("seq").collect()))
