@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.text import email_is_valid, normalize_email, normalize_name
+from cadence.operators.accounts import audit_events
 from cadence.operators.ranking import number_rows
 from cadence.session import checkpointed
 
@@ -97,17 +98,25 @@ def decided_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
         rows = decided.withColumn("applied", now).drop("outcome", "reason")
 
 
-def change_outcomes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row per change: its place in the batch, its outcome, and the rule that refused it."""
-    return decided_changes(changes, accounts).select("change_id", "seq", "account_id", "action", "position", "outcome", "reason")
+def change_outcomes(decided: DataFrame) -> DataFrame:
+    """One row per decided change: its place in the batch, its outcome, and the rule that refused it."""
+    return decided.select("change_id", "seq", "account_id", "action", "position", "outcome", "reason")
 
 
-def apply_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The accounts that remain, with the latest value that an applied change gave each field."""
-    applied = decided_changes(changes, accounts).where("outcome = 'applied'")
+def change_events(decided: DataFrame, changes: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The audit event of each decided change, about the email that its account had before the batch."""
+    subjects = accounts.select(F.col("id").alias("account_id"), F.col("email").alias("subject"))
+    rows = decided.join(changes.select("change_id", "submitted_at"), "change_id").join(subjects, "account_id", "left")
+    details = F.coalesce("reason", "outcome")
+    return audit_events(rows, F.concat(F.lit("user_"), F.col("action")), "subject", F.col("outcome") == "applied", details, "change_id")
+
+
+def apply_changes(decided: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The accounts that remain, whole, with the latest value that an applied change gave each field."""
+    applied = decided.where("outcome = 'applied'")
     fields = {"name": "new_name", "first_name": "new_first", "last_name": "new_last", "email": "new_email", "role": "new_role"}
     latest = applied.groupBy(F.col("account_id").alias("id")).agg(
         F.max("deletes").alias("_gone"), *(F.max_by(new, F.when(F.col(new).isNotNull(), F.col("position"))).alias(new) for new in fields.values())
     )
     kept = accounts.join(latest, "id", "left").where("_gone IS NULL OR NOT _gone")
-    return kept.select("id", *(F.coalesce(new, old).alias(old) for old, new in fields.items()))
+    return kept.withColumns({old: F.coalesce(new, old) for old, new in fields.items()}).select(*accounts.columns)

@@ -23,7 +23,7 @@ from cadence.functions.text import (
     normalize_name,
     words,
 )
-from cadence.operators.ranking import number_rows
+from cadence.operators.ranking import give_out_ids, number_rows
 from cadence.session import checkpointed
 
 ROLES = ("admin", "user")
@@ -102,18 +102,25 @@ def masked_roster_export(accounts: DataFrame) -> DataFrame:
     return roster.join(shown, "id").select("id", "position", "display_name", "initials", "masked_email", "role")
 
 
+ACCOUNT_DEFAULTS = {
+    "name": "''", "first_name": "''", "last_name": "''", "email_verified": "false", "avatar_data": "CAST(NULL AS BINARY)",
+    "avatar_mime": "''", "role": "'user'",
+}
+"""SQL values of the fields that a new account, or one in the old schema, doesn't have yet."""
+
+ACCOUNT_COLUMNS = ["id", "name", "first_name", "last_name", "email", "email_verified", "avatar_data", "avatar_mime", "role", "created_at"]
+
+
+def with_defaults(accounts: DataFrame) -> DataFrame:
+    """Accounts in the current schema."""
+    missing = {c: F.expr(default) for c, default in ACCOUNT_DEFAULTS.items() if c not in accounts.columns}
+    return accounts.withColumns(missing).select(*ACCOUNT_COLUMNS)
+
+
 def account_backfill(accounts: DataFrame, legacy: DataFrame) -> DataFrame:
     """Current accounts plus legacy rows (ids not already present) with defaulted columns."""
-    fresh = legacy.join(accounts.select("id"), "id", "left_anti")
-    empty = F.lit("")
-    upgraded = fresh.select(
-        "id", empty.alias("name"), empty.alias("first_name"), empty.alias("last_name"), "email",
-        F.lit(False).alias("email_verified"), F.lit(None).cast("binary").alias("avatar_data"),
-        empty.alias("avatar_mime"), F.lit("user").alias("role"), "created_at",
-    )
-    cols = ["id", "name", "first_name", "last_name", "email", "email_verified", "avatar_data", "avatar_mime",
-            "role", "created_at"]
-    return accounts.select(*cols).unionByName(upgraded)
+    fresh = legacy.join(accounts.select("id"), "id", "left_anti").select("id", "email", "created_at")
+    return accounts.select(*ACCOUNT_COLUMNS).unionByName(with_defaults(fresh))
 
 
 def _spread_blanks(email: Column, row_id: str) -> Column:
@@ -168,9 +175,34 @@ def account_import(signups: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def created_accounts(outcomes: DataFrame, signups: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The new accounts of an import, with ids above all existing ones."""
+    made = outcomes.where("outcome = 'created'").join(signups.select("signup_id", F.col("submitted_at").alias("created_at")), "signup_id")
+    highest = accounts.agg(F.max("id")).first()[0] or 0
+    return with_defaults(give_out_ids(made.select("name", "email", "role", "created_at"), highest))
+
+
 # ---------------------------------------------------------------- pseudonyms and audit
 
 
+def audit_events(rows: DataFrame, action: Column, subject: str, succeeded: Column, details: Column, row_id: str) -> DataFrame:
+    """One audit event per row (submitted_at, ...), to be added to those of the service.
+
+    An event's id follows from its action and the row's id, so a repeated job writes copies that readers drop.
+    """
+    return rows.select(
+        F.xxhash64(action, F.col(row_id)).alias("event_id"), F.col("submitted_at").alias("ts"), action.alias("action"),
+        F.coalesce(F.col(subject), F.lit("")).alias("email"), F.when(succeeded, "success").otherwise("failure").alias("result"),
+        F.lit("").alias("actor_email"), details.alias("details"),
+    )
+
+
+def signup_events(outcomes: DataFrame, signups: DataFrame) -> DataFrame:
+    """The audit event of each signup."""
+    rows = signups.select("signup_id", "submitted_at", normalize_email("email").alias("subject")).join(outcomes.select("signup_id", "outcome"), "signup_id")
+    return audit_events(rows, F.lit("user_create"), "subject", F.col("outcome") == "created", F.col("outcome"), "signup_id")
+
+
 def pseudonym_udf(secret: str, salt: str, rounds: int):
     """Arrow-batched PBKDF2-HMAC-SHA256 of normalised emails, first 12 hex digits; blank stays blank."""
     salt_bytes = f"{secret}:{salt}".encode("utf-8")
@@ -226,3 +258,9 @@ def audit_records(events: DataFrame, secret: str, salt: str, rounds: int) -> Dat
     )
     return joined.select("event_id", "ts", level.alias("level"), "subject_id", "actor_id", line.alias("line"),
                          "action", "result")
+
+
+def log_lines(records: DataFrame) -> DataFrame:
+    """The records as lines of a log, in order of time: ranges of it are sorted side by side, not in one task."""
+    stamp = F.date_format("ts", "yyyy-MM-dd HH:mm:ss,SSS")
+    return records.orderBy("ts", "event_id").select(F.concat_ws(" ", stamp, "level", "line").alias("value"))

@@ -1,4 +1,4 @@
-"""Row numbers within groups of any size."""
+"""Row numbers within groups of any size, and new ids."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.session import checkpointed
+
 
 def number_rows(
     df: DataFrame, group_cols: Sequence[str], chunk: Column, order: Sequence[Column], name: str = "position", descending: bool = False
@@ -29,3 +31,15 @@ def number_rows(
     within = chunked.withColumn("_within", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_of{k}")) for k in keys))
     return within.join(before, same).withColumn(name, F.col("_before") + F.col("_within")).select(*df.columns, name)
+
+
+def give_out_ids(df: DataFrame, after: int, name: str = "id") -> DataFrame:
+    """Add ids that follow each other from after + 1 on, in no particular order.
+
+    Each partition gets a range of its own, as long as it has rows, so ids are given out everywhere at once.
+    """
+    held = checkpointed(df).withColumn("_row", F.monotonically_increasing_id())  # its upper bits number the partitions
+    held = held.withColumns({"_part": F.shiftright("_row", 33), "_row": F.col("_row").bitwiseAND((1 << 33) - 1)})
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = held.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return held.join(ranges, "_part").select(*df.columns, (F.lit(after + 1) + F.col("_before") + F.col("_row")).alias(name))

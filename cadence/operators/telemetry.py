@@ -95,24 +95,32 @@ def le_bound(le: Column) -> Column:
 # ---------------------------------------------------------------- raw request events
 
 
+COUNTED = {
+    "http_requests_total": ("request_id", ("method", "endpoint", "status_code")),
+    "auth_events_total": ("event_id", ("action", "result")),
+}
+"""For each counter of raw events, the id that copies share, and its labels."""
+COUNTER_LABELS = [label for _, labels in COUNTED.values() for label in labels]
+
+
+def window_counts(events: DataFrame, metric: str, seconds: int = 3600) -> DataFrame:
+    """Events of one counter per window and label set; labels of other counters are null."""
+    key, labels = COUNTED[metric]
+    counts = dedupe(events, key).groupBy(window_start("ts", seconds).alias("window_start"), *labels).agg(F.count(F.lit(1)).alias("count"))
+    others = [(F.col(c) if c in labels else F.lit(None).cast("string")).alias(c) for c in COUNTER_LABELS]
+    return counts.select(F.lit(metric).alias("metric"), *others, "window_start", "count")
+
+
+def with_totals(counts: DataFrame) -> DataFrame:
+    """Window counts with the running total of their label set; the sum spans windows, not raw events."""
+    w = Window.partitionBy("metric", *COUNTER_LABELS).orderBy("window_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.withColumn("total", F.sum("count").over(w).cast("bigint"))
+
+
 def event_counters(requests: DataFrame, auth: DataFrame, seconds: int = 3600) -> DataFrame:
     """Per window and label set: events in the window and the running total through it."""
-    null = F.lit(None).cast("string")
-    req = dedupe(requests, "request_id").groupBy(
-        window_start("ts", seconds).alias("window_start"), "method", "endpoint", "status_code"
-    ).agg(F.count(F.lit(1)).alias("count"))
-    req = req.select(F.lit("http_requests_total").alias("metric"), "method", "endpoint", "status_code",
-                     null.alias("action"), null.alias("result"), "window_start", "count")
-    au = dedupe(auth, "event_id").groupBy(
-        window_start("ts", seconds).alias("window_start"), "action", "result"
-    ).agg(F.count(F.lit(1)).alias("count"))
-    au = au.select(F.lit("auth_events_total").alias("metric"), null.alias("method"), null.alias("endpoint"),
-                   null.alias("status_code"), "action", "result", "window_start", "count")
-    counts = req.unionByName(au)
-    # One row per (label set, window): the running sum spans windows, not raw events.
-    w = Window.partitionBy("metric", "method", "endpoint", "status_code", "action", "result").orderBy(
-        "window_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.withColumn("total", F.sum("count").over(w).cast("bigint"))
+    counts = window_counts(requests, "http_requests_total", seconds).unionByName(window_counts(auth, "auth_events_total", seconds))
+    return with_totals(counts)
 
 
 def latency_histogram(requests: DataFrame, seconds: int = 3600) -> DataFrame:

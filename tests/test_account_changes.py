@@ -5,6 +5,7 @@ import os
 import pytest
 
 from cadence.operators import account_changes as C
+from cadence.plans import account_reports as R
 from cadence.sources.tables import read_table
 
 FIELDS = ("name", "first_name", "last_name", "email", "role")
@@ -34,10 +35,11 @@ def replay(spark, changes, accounts):
 
 def check(spark, changes, accounts):
     outcomes, final = replay(spark, changes, accounts)
-    rows = C.change_outcomes(changes, accounts).collect()
+    decided = C.decided_changes(changes, accounts)
+    rows = C.change_outcomes(decided).collect()
     assert {r.change_id: (r.outcome, r.reason) for r in rows} == outcomes
     assert sorted(r.position for r in rows) == list(range(1, len(rows) + 1))
-    assert {r.id: {f: r[f] for f in FIELDS} for r in C.apply_changes(changes, accounts).collect()} == final
+    assert {r.id: {f: r[f] for f in FIELDS} for r in C.apply_changes(decided, accounts).collect()} == final
     return [outcomes[k] for k in sorted(outcomes)]
 
 
@@ -76,3 +78,22 @@ def test_each_rule_and_chains_of_decisions(spark):
         no("last_admin"), yes, yes, no("last_admin"), no("email_exists"), yes, yes, yes, gone, no("missing_name"), no("invalid_role"),
         no("unknown_action"), gone, gone, no("missing_email"), no("invalid_email"), yes,
     ]
+
+
+def test_results_are_written(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "odd")
+    final = R.account_apply_changes(spark, tables, str(tmp_path))
+    written = {name: spark.read.parquet(str(tmp_path / name)) for name in ("accounts", "change_outcomes", "auth_events")}
+    accounts, changes = read_table(spark, tables, "accounts"), read_table(spark, tables, "account_changes")
+    assert written["accounts"].columns == accounts.columns
+    assert written["accounts"].select(*final.columns).exceptAll(final).count() == 0 < final.count() == written["accounts"].count()
+    untouched = accounts.join(changes, accounts.id == changes.account_id, "left_anti")
+    assert untouched.exceptAll(written["accounts"]).count() == 0
+    outcomes = {r.change_id: r for r in written["change_outcomes"].collect()}
+    emails = {r.id: r.email for r in accounts.collect()}
+    expected = sorted(
+        (c.submitted_at, f"user_{c.action}", emails.get(c.account_id, ""), "success" if outcomes[c.change_id].outcome == "applied" else "failure",
+         outcomes[c.change_id].reason or outcomes[c.change_id].outcome) for c in changes.collect())
+    events = written["auth_events"].collect()
+    assert sorted((e.ts, e.action, e.email, e.result, e.details) for e in events) == expected
+    assert len({e.event_id for e in events}) == len(events)

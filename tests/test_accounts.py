@@ -127,3 +127,53 @@ def test_account_roster(spark, folder):
     admins = int((acc.role == "admin").sum())
     for pos, (key, i) in enumerate(keys, 1):
         assert got[i] == (key, pos, admins)
+
+
+def test_import_adds_accounts_rejects_and_events(spark, folder, tmp_path):
+    outcomes = {r.signup_id: r for r in R.account_import(spark, folder, str(tmp_path)).collect()}
+    added, rejected, events = (spark.read.parquet(str(tmp_path / n)).collect() for n in ("accounts", "rejected_signups", "auth_events"))
+    created = [o for o in outcomes.values() if o.outcome == "created"]
+    signups, highest = table(folder, "signups").set_index("signup_id"), int(table(folder, "accounts").id.max())
+    assert sorted(a.id for a in added) == list(range(highest + 1, highest + 1 + len(created)))
+    stamps = {o.email: signups.submitted_at[o.signup_id].to_pydatetime() for o in created}
+    assert sorted((a.name, a.email, a.role) for a in added) == sorted((o.name, o.email, o.role) for o in created)
+    assert all(a.created_at == stamps[a.email] and (a.first_name, a.email_verified, a.avatar_data) == ("", False, None) for a in added)
+    assert {r.signup_id: r.reason for r in rejected} == {i: o.outcome for i, o in outcomes.items() if o.outcome != "created"}
+    told = [(e.email, e.result, e.details) for e in events]
+    assert sorted(told) == sorted((norm_email(signups.email[i]), "success" if o.outcome == "created" else "failure", o.outcome) for i, o in outcomes.items())
+    assert len({e.event_id for e in events}) == len(outcomes)
+
+
+def test_audit_log_is_in_order_and_counted(spark, folder, tmp_path):
+    records = R.audit_trail(spark, folder, out_dir=str(tmp_path)).collect()
+    files = sorted((tmp_path / "log").glob("part-*"))
+    log = "".join(f.read_text(encoding="utf-8") for f in files)
+    ordered = sorted(records, key=lambda r: (r.ts, r.event_id))
+    assert log == "".join(f"{r.ts:%Y-%m-%d %H:%M:%S},{r.ts.microsecond // 1000:03} {r.level} {r.line}\n" for r in ordered)
+    events = table(folder, "auth_events").drop_duplicates("event_id")
+    hours = events.groupby(["action", "result", events.ts.dt.floor("h")]).size()
+    counts = spark.read.parquet(str(tmp_path / "counts")).collect()
+    assert {(r.action, r.result, pd.Timestamp(r.window_start)): r["count"] for r in counts} == hours.to_dict()
+    assert {(r.action, r.result): max(c.total for c in counts if (c.action, c.result) == (r.action, r.result)) for r in counts} == (
+        events.groupby(["action", "result"]).size().to_dict())
+
+
+def test_backfill(spark, folder):
+    current, legacy = table(folder, "accounts"), table(folder, "legacy_accounts")
+    got = {r.id: r for r in R.account_backfill(spark, folder).collect()}
+    assert got.keys() == {*current.id, *legacy.id}
+    for r in legacy[~legacy.id.isin(current.id)].itertuples():
+        assert tuple(got[r.id]) == (r.id, "", "", "", r.email, False, None, "", "user", r.created_at.to_pydatetime())
+    for r in current.itertuples():
+        assert (got[r.id].name, got[r.id].email, got[r.id].role) == (r.name, r.email, r.role)
+
+
+def test_masked_roster_is_written_without_emails(spark, folder, tmp_path):
+    got = {r.id: r for r in R.masked_roster_export(spark, folder, str(tmp_path)).collect()}
+    written = spark.read.parquet(str(tmp_path / "roster"))
+    assert written.count() == len(got) and "email" not in written.columns
+    positions = {r.id: r.position for r in R.account_roster(spark, folder).collect()}
+    profiles = {r.id: (r.display_name, r.initials) for r in R.account_profile(spark, folder).collect()}
+    masks = {r.id: r.masked for r in R.email_mask(spark, folder).collect()}
+    for r in table(folder, "accounts").itertuples():
+        assert tuple(got[r.id]) == (r.id, positions[r.id], *profiles[r.id], masks[r.id], r.role)
