@@ -297,7 +297,7 @@ def slowest_endpoints(samples: DataFrame, instant="2026-03-16 00:00:00", width_s
     """Endpoints by mean latency over [instant - width, instant), slowest first."""
     t = F.lit(str(instant)).cast("timestamp_ntz")
     family = "http_request_duration_seconds"
-    d = _deltas(samples, [f"{family}_sum", f"{family}_count"], deltas)
+    d = _deltas(samples.where(F.col("ts") < t), [f"{family}_sum", f"{family}_count"], deltas)
     d = d.where((F.col("ts") >= t - F.make_dt_interval(secs=F.lit(width_seconds))) & (F.col("ts") < t))
     agg = d.groupBy("endpoint").agg(
         F.sum(F.when(F.col("metric") == f"{family}_sum", F.col("delta"))).alias("_s"),

@@ -268,6 +268,7 @@ def _stats_aggs(cond: Column, prefix: str = ""):
     ]
 
 
+CHART_POINTS = "array<struct<metric:string,bucket_date:date,label:string,value:double,workouts:bigint>>"
 STATS = ("workouts", "total_distance", "total_minutes", "total_calories", "avg_speed")
 
 
@@ -445,20 +446,43 @@ def weekly_distance_by_athlete(history: DataFrame, as_of="2026-03-17") -> DataFr
 
 def workout_details_page(history: DataFrame, period="3_months", fields=None,
                          as_of="2026-03-17") -> DataFrame:
-    """The period details view per athlete: details_report plus every chosen metric's buckets.
+    """The period details view per athlete: details_report plus every chosen metric's buckets, from one scan.
 
-    Charts are aggregated per (athlete, bucket) first, so the per-athlete chart
-    array is bounded by metrics x buckets of one period, never by raw rows.
+    Rows are summed up per athlete and bucket, those outside the period as one bucket without a date.  Everything on
+    the page follows from these sums, so neither the statistics nor the charts see raw rows.
     """
-    report = details_report(history, period, as_of)
-    charts = multi_metric_breakdown(history, fields, period, as_of)
-    packed = charts.groupBy(KEY).agg(
-        F.sort_array(
-            F.collect_list(F.struct("metric", "bucket_date", "label", "value", "workouts"))
-        ).alias("charts")
+    grain, chosen = period_named(period).grain, select_fields(fields, "lenient")
+    athlete = [KEY, "period", "period_start", "period_end"]
+    bucket = F.when(F.col("in_period"), bucket_date("workout_date", grain)).alias("bucket_date")
+    sums = with_period(history, period, as_of).groupBy(*athlete, bucket).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.sum(m.column).alias(f"sum_{m.column}") for m in METRICS],
+        *[F.count(m.column).alias(f"n_{m.column}") for m in METRICS],
+        F.min("workout_date").alias("first"), F.max("workout_date").alias("latest"),
+        *[F.max(F.coalesce(F.col(c), F.lit(0.0))).alias(f"most_{c}") for c in ("distance", "workout_time")],
     )
-    return report.join(packed, KEY, "left").withColumn(
-        "charts", F.coalesce(F.col("charts"), F.array().cast(packed.schema["charts"].dataType))
+
+    def point(m) -> Column:
+        total, n = F.col(f"sum_{m.column}"), F.col(f"n_{m.column}")
+        value, workouts = (F.coalesce(total, F.lit(0.0)), F.col("rows")) if m.rollup == "sum" else (F.try_divide(total, n), n)
+        label = bucket_label(F.col("bucket_date"), grain)
+        return F.struct(F.lit(m.name).alias("metric"), "bucket_date", label.alias("label"), value.alias("value"), workouts.alias("workouts"))
+
+    def stats(prefix: str, counted: Column) -> list[Column]:
+        total = lambda c: F.coalesce(F.sum(F.when(counted, F.col(c))), F.lit(0))
+        return [
+            total("rows").alias(f"{prefix}workouts"), total("sum_distance").alias(f"{prefix}total_distance"),
+            total("sum_workout_time").alias(f"{prefix}total_minutes"), total("sum_total_calories").alias(f"{prefix}total_calories"),
+            F.coalesce(F.try_divide(total("sum_avg_speed"), total("n_avg_speed")), F.lit(0.0)).alias(f"{prefix}avg_speed"),
+        ]
+
+    in_period = F.col("bucket_date").isNotNull()
+    points = F.filter(F.array(*map(point, chosen)), lambda p: p.workouts > 0) if chosen else F.array().cast(CHART_POINTS)
+    return sums.groupBy(*athlete).agg(
+        *stats("p_", in_period), *stats("l_", F.lit(True)),
+        F.to_date(F.min("first")).alias("first_date"), F.to_date(F.max("latest")).alias("latest_date"),
+        F.max("most_distance").alias("best_distance"), F.max("most_workout_time").alias("longest_minutes"),
+        F.sort_array(F.flatten(F.collect_list(F.when(in_period, points)))).alias("charts"),
     )
 
 
@@ -468,29 +492,22 @@ def workout_details_page(history: DataFrame, period="3_months", fields=None,
 def facet_values(history: DataFrame) -> DataFrame:
     """Distinct date and metric values per athlete, ranked for filter drop-downs.
 
-    Values are made distinct per (athlete, column) before ranking, so the rank
-    window sees one row per distinct value, bounded by each column's value domain.
+    Values are made distinct first, and numbered by month or by whole number, so no task ranks all values of a column.
     """
     entries = F.array(
         F.struct(
-            F.lit(DATE_HEADER).alias("column"), F.lit(0).alias("_i"),
-            F.to_date(_wd()).alias("date_value"), F.lit(None).cast("double").alias("num_value"),
+            F.lit(DATE_HEADER).alias("column"), F.to_date(_wd()).alias("date_value"), F.lit(None).cast("double").alias("num_value"),
         ),
         *[
-            F.struct(
-                F.lit(m.name).alias("column"), F.lit(i + 1).alias("_i"),
-                F.lit(None).cast("date").alias("date_value"), F.col(m.column).alias("num_value"),
-            )
-            for i, m in enumerate(METRICS)
+            F.struct(F.lit(m.name).alias("column"), F.lit(None).cast("date").alias("date_value"), F.col(m.column).alias("num_value"))
+            for m in METRICS
         ],
     )
     distinct = history.select(KEY, F.inline(entries)).distinct()
-    w = Window.partitionBy(KEY, "column").orderBy(
-        F.col("date_value").desc_nulls_last(), F.col("num_value").asc_nulls_last()
-    )
-    return distinct.select(
-        KEY, "column", "date_value", "num_value", F.row_number().over(w).cast("int").alias("rank")
-    )
+    months_back = -12.0 * F.year("date_value") - F.month("date_value")
+    chunk = F.coalesce(months_back, F.rint("num_value"), F.lit(float("nan")))  # nulls come last, and so does NaN
+    order = [F.col("date_value").desc_nulls_last(), F.col("num_value").asc_nulls_last()]
+    return number_rows(distinct, [KEY, "column"], chunk, order, "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def _with_counts(kept: DataFrame, history: DataFrame, kept_cond: Column) -> DataFrame:

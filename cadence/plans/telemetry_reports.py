@@ -11,7 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.operators import rollups as R
 from cadence.operators import telemetry as T
+from cadence.session import scratch_dir
 from cadence.sources.tables import read_table
 
 HOUR = 3600
@@ -84,6 +86,16 @@ def approx_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.approx_latency_quantiles(_requests(spark, base_dir), HOUR)
 
 
+def daily_endpoint_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per day and endpoint: requests, error share, mean duration and duration quantiles, from roll-ups.
+
+    The roll-ups stay in ``out_dir``; a later run with the same folder reads only days with new requests.
+    """
+    table = R.rollup_table(spark, out_dir or scratch_dir(spark, "request-rollup"))
+    R.update_rollup(table, _requests(spark, base_dir))
+    return R.requests_per_window(table.read(), 24 * HOUR)
+
+
 def endpoint_label_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily distinct endpoint labels and raw paths, to watch label growth."""
     return T.endpoint_label_cardinality(_requests(spark, base_dir))

@@ -1,86 +1,41 @@
-"""The persisted workout history: Parquet by workout month, in snapshots that appear whole.
+"""The persisted workout history, in parts by workout month.
 
-An import writes the months that its rows touch beside the old ones, then adds one small file that lists which folder
-holds each month from now on.  Readers follow the latest list, so they see all of an import or nothing of it, and an
-import that stops half-way leaves the history as it was.  Earlier snapshots stay readable.  One import runs at a time:
-of two that start from the same snapshot, the second fails.
-
-The merge key contains the workout date, so a key never spans two months.
+An import changes only the months that its rows touch.  The merge key contains the workout date, so a key never spans
+two months.
 """
 
 from __future__ import annotations
 
-import os
-from uuid import uuid4
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators.ingest import MERGED_COLUMNS, history_arrivals, keep_latest
+from cadence.sources.part_table import PartTable
 
 ROWS = "athlete_id long, workout_date timestamp_ntz, " + ", ".join(f"{c} double" for c in MERGED_COLUMNS[2:])
-PARTS = "write string, month string"
-LIST = "months array<struct<month:string,write:string>>"
-
 
-def month_of(ts: str = "workout_date"):
-    return F.date_format(F.col(ts), "yyyy-MM")
 
-
-def snapshot(spark: SparkSession, path: str, version: int | None = None) -> tuple[int, dict[str, str]]:
-    """(version, {month: write that holds it}) of the latest snapshot or an earlier one; version 0 if there is none yet."""
-    try:
-        lists = spark.read.schema(f"{LIST}, version long").json(os.path.join(path, "snapshots"))
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return 0, {}
-    wanted = lists if version is None else lists.where(F.col("version") == version)
-    latest: Row | None = wanted.orderBy(F.desc("version")).first()
-    return (latest.version, {m.month: m.write for m in latest.months}) if latest else (0, {})
+def history_table(spark: SparkSession, path: str) -> PartTable:
+    return PartTable(spark, path, ROWS, F.date_format("workout_date", "yyyy-MM"))
 
 
 def store_exists(spark: SparkSession, path: str) -> bool:
-    return snapshot(spark, path)[0] > 0
-
-
-def _read_months(spark: SparkSession, path: str, months: dict[str, str]) -> DataFrame:
-    rows = os.path.join(path, "rows")
-    if not months:
-        return spark.createDataFrame([], ROWS)
-    folders = [os.path.join(rows, f"write={write}", f"month={month}") for month, write in sorted(months.items())]
-    return spark.read.schema(f"{ROWS}, {PARTS}").option("basePath", rows).parquet(*folders).select(*MERGED_COLUMNS)
+    return history_table(spark, path).snapshot()[0] > 0
 
 
 def read_store(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """The history as of the latest snapshot, or of an earlier one."""
-    return _read_months(spark, path, snapshot(spark, path, version)[1])
-
-
-def _commit(spark: SparkSession, path: str, rows: DataFrame, version: int, kept: dict[str, str]) -> None:
-    """Write rows as new months, then publish them together with the months that are kept.  Large months are split over tasks."""
-    write = uuid4().hex
-    folder = os.path.join(path, "rows", f"write={write}")
-    rows.select(*MERGED_COLUMNS, month_of().alias("month")).hint("rebalance", "month").write.partitionBy("month").parquet(folder)
-    new = [r.month for r in spark.read.schema(f"{ROWS}, month string").parquet(folder).select("month").distinct().collect()]
-    months = kept | dict.fromkeys(new, write)
-    listed = spark.createDataFrame([([*months.items()],)], LIST).coalesce(1)
-    listed.write.mode("errorifexists").json(os.path.join(path, "snapshots", f"version={version}"))
+    return history_table(spark, path).read(version=version)
 
 
 def upsert_into_store(spark: SparkSession, path: str, arrivals: DataFrame) -> None:
-    """Merge arrival-ordered rows into the store, which is created if missing.
-
-    Stored rows rank before every arriving row.  Only the months that arriving rows touch are read and written again.
-    """
-    version, months = snapshot(spark, path)
-    touched = {r[0] for r in arrivals.select(month_of()).distinct().collect()} if months else set()
-    stored = _read_months(spark, path, {m: w for m, w in months.items() if m in touched}).withColumn("seq", F.lit(0))
-    merged = keep_latest(history_arrivals(stored).unionByName(arrivals))
-    _commit(spark, path, merged, version + 1, {m: w for m, w in months.items() if m not in touched})
+    """Merge arrival-ordered rows into the store, which is created if missing; stored rows rank before every arriving one."""
+    table = history_table(spark, path)
+    touched = [r[0] for r in arrivals.select(table.part).distinct().collect()]
+    stored = table.read(touched).withColumn("seq", F.lit(0))
+    table.replace(keep_latest(history_arrivals(stored).unionByName(arrivals)), touched)
 
 
 def bootstrap_store(spark: SparkSession, history: DataFrame, path: str) -> None:
-    """Create the store from a history table, collapsing repeated keys by seq."""
-    _commit(spark, path, keep_latest(history_arrivals(history)), 1, {})
+    """Fill the store from a history table, collapsing repeated keys by seq."""
+    history_table(spark, path).replace(keep_latest(history_arrivals(history)))

@@ -42,6 +42,7 @@ def arrival(spark, *workouts):
 
 def test_a_stopped_import_changes_nothing(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "history")
+    table = store.history_table(spark, path)
     assert not store.store_exists(spark, path) and store.read_store(spark, path).count() == 0
     january, march = dt.datetime(2026, 1, 5), dt.datetime(2026, 3, 5)
     store.upsert_into_store(spark, path, arrival(spark, (january, 1.0), (march, 2.0)))
@@ -53,16 +54,16 @@ def test_a_stopped_import_changes_nothing(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patched:
         patched.setattr(type(spark), "createDataFrame", stop)  # the months are written by then, but their list isn't
         with pytest.raises(KeyboardInterrupt):
-            store._commit(spark, path, store.read_store(spark, path).withColumn("distance", store.F.lit(9.0)), 2, {})
+            table.replace(table.read().withColumn("distance", store.F.lit(9.0)))
     assert rows(store.read_store(spark, path)) == before
 
     store.upsert_into_store(spark, path, arrival(spark, (march, 3.0)))
     assert {r.workout_date: r.distance for r in store.read_store(spark, path).collect()} == {january: 1.0, march: 3.0}
     assert rows(store.read_store(spark, path, version=1)) == before
-    first, second = (store.snapshot(spark, path, v)[1] for v in (1, 2))
+    first, second = (table.snapshot(v)[1] for v in (1, 2))
     assert first["2026-01"] == second["2026-01"] and first["2026-03"] != second["2026-03"]
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):  # as for the later of two imports that began together
-        store._commit(spark, path, store.read_store(spark, path), 2, {})
+        table.publish(table.read(), 2, {})
 
 
 def export_file(**changes):

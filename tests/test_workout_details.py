@@ -121,3 +121,21 @@ def test_pages_put_their_parts_side_by_side(history):
     page = {r.athlete_id: r for r in W.workout_details_page(history, "1_week", ["Distance"], AS_OF).collect()}
     assert [(c.bucket_date, c.value) for c in sorted(page[1].charts, key=lambda c: c.bucket_date)] == [
         (dt.date(2026, 3, 11), 3.0), (dt.date(2026, 3, 17), 5.0)]
+
+
+@pytest.mark.parametrize("period", ["1_week", "3_months", "all"])
+def test_details_page_equals_its_parts_from_one_scan(history, period):
+    page = W.workout_details_page(history, period, None, AS_OF)
+    report = W.details_report(history, period, AS_OF)
+    assert ordered(page, *report.columns) == ordered(report, *report.columns)
+    charts = W.multi_metric_breakdown(history, None, period, AS_OF)
+    points = [(r.athlete_id, *c) for r in page.collect() for c in r.charts]
+    assert sorted(points) == ordered(charts, "athlete_id", "metric", "bucket_date", "label", "value", "workouts")
+    assert W.workout_details_page(history, period, ["Nope"], AS_OF).first().charts == []
+    if period != "all":  # whose bounds come from the rows themselves
+        assert page._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
+def test_facets_put_nulls_last(spark, history):
+    rows = W.facet_values(history).where("athlete_id = 1 AND column = 'Heart_Rate'").collect()
+    assert [r.num_value for r in sorted(rows, key=lambda r: r["rank"])] == [0.0, 100.0, 110.0, 115.0, 120.0, 130.0, None]
