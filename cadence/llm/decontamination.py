@@ -29,6 +29,7 @@ from xxhash import xxh64_intdigest
 
 from cadence.llm.columns import documents, texts_as_str
 from cadence.llm.simhash import bits_of, values_of
+from cadence.session import checkpointed
 from cadence.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -173,7 +174,7 @@ class BenchmarkIndex:
 
 
 def item_parts(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The items in parts of about PART_BYTES; the driver holds one part at a time besides those handed out."""
+    """The items in parts of about PART_BYTES, read one after the other."""
     part, size = [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
         part.append((row.item_id, row.text))
@@ -185,10 +186,11 @@ def item_parts(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield part
 
 
-def find_leaks(benchmark: DataFrame, text: Column, least: float = SIMILARITY) -> Column:
-    """The benchmark items (item_id, text) that a text holds a passage of, with place and similarity.
+def with_leaks(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """The documents with `leaks`, the benchmark items (item_id, text) that `text` holds a passage of, in place of a column of this name.
 
-    Null counts as an empty text, which holds none; without items, no text does.
+    Null counts as an empty text, which holds none; without items, no text does.  A query holds one part of the items:
+    if there are more, what has been found so far is stored before the next part is handed out.
     """
 
     def finder(index: BenchmarkIndex) -> Column:
@@ -196,14 +198,16 @@ def find_leaks(benchmark: DataFrame, text: Column, least: float = SIMILARITY) ->
         def find(texts: pa.Array) -> pa.Array:
             return pa.array([index.leaks(t) for t in texts_as_str(texts)], ARROW_LEAKS)
 
-        return find(text)
+        return find(F.col("text"))
 
-    found = [finder(BenchmarkIndex(part, least)) for part in item_parts(benchmark)]
-    return F.concat(*found) if found else F.array().cast(LEAKS)
+    found = docs.withColumn("leaks", F.array().cast(LEAKS))
+    for number, part in enumerate(item_parts(benchmark)):
+        so_far = checkpointed(found) if number else found
+        found = so_far.withColumn("leaks", F.concat("leaks", finder(BenchmarkIndex(part, least))))
+    return found
 
 
 def leaked_passages(spark: SparkSession, tables: str) -> DataFrame:
     """One row for each document and each benchmark item that it holds a passage of."""
-    docs = documents(spark, tables)
-    leaks = find_leaks(read_table(spark, tables, "benchmark"), F.col("text"))
-    return docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+    found = with_leaks(documents(spark, tables), read_table(spark, tables, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")

@@ -60,12 +60,14 @@ class Chunk:
         self.starts = np.concatenate([[0], np.cumsum(self.sizes)[:-1]]).astype(np.int64)
         tokens = np.concatenate(each)
         learned = np.repeat(~held_out, self.sizes).astype(np.float64)
-        self.grams, self.places, self.counts = [], [], []
-        for hashes in (tokens, pair_hashes(tokens, self.starts)):
-            grams, places = np.unique(hashes, return_inverse=True)
-            self.grams.append(grams)
-            self.places.append(places)
-            self.counts.append(np.bincount(places, learned, len(grams)).astype(np.int64))
+        words, self.tokens = np.unique(tokens, return_inverse=True)
+        pairs, first, places = np.unique(pair_hashes(tokens, self.starts), return_index=True, return_inverse=True)
+        self.grams = words, pairs
+        self.counts = [np.bincount(p, learned, len(g)).astype(np.int64) for g, p in ((words, self.tokens), (pairs, places))]
+        self.start = int(np.searchsorted(words, END))  # the word whose state every text begins in
+        before = np.roll(self.tokens, 1)
+        before[self.starts] = self.start
+        self.arcs = before[first], self.tokens[first]  # of each pair, the place of its words
 
 
 def chunk_lists(chunk: Chunk, number: int, ranges: int) -> list[dict]:
@@ -104,28 +106,60 @@ def sum_lists(lists: pa.Table) -> pa.Table:
     return pa.table(out | {k: pa.array(np.full(len(lists), v), pa.int64()) for k, v in summary.items()})
 
 
+class BackoffAutomaton:
+    """The part of the model that a chunk's texts can reach; words and states are numbered as the chunk's words.
+
+    A state's arcs lead to the words that followed it, with their log-probability.  Its failure arc leads to the root,
+    with the weight that is left for all others; the root has an arc for every word, and known and unknown ones lead on
+    to a state of their own.  `arcs` holds the arcs' states and words as one number each, in ascending order.
+    """
+
+    def __init__(self, states: np.ndarray, words: np.ndarray, followed: np.ndarray, left: np.ndarray, single: np.ndarray):
+        """From the pairs (state, word) with their counts, how often each state was left, and the words' probabilities."""
+        learned = followed > 0
+        states, words, followed = states[learned], words[learned], followed[learned]
+        keys = states * len(single) + words
+        order = np.argsort(keys)
+        self.arcs = np.append(keys[order], -1)  # ends with an arc that no state has
+        self.weights = np.append(np.log10((followed + PRIOR * single[words]) / (left[states] + PRIOR))[order], 0.0)
+        self.failure = np.log10(PRIOR / (left + PRIOR))
+        self.root = np.log10(single)
+
+    def walk(self, tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
+        """Log-probability of each text, all read side by side from left to right; they begin in the state `start`."""
+        longest = np.argsort(-sizes, kind="stable")
+        going, total = np.searchsorted(-sizes[longest], -np.arange(sizes.max(initial=0)), "left"), np.zeros(len(sizes))
+        state, at = np.full(len(sizes), start), starts[longest]
+        for step, n in enumerate(going.tolist()):
+            state, word = state[:n], tokens[at[:n] + step]
+            arc = state * len(self.root) + word
+            place = np.searchsorted(self.arcs[:-1], arc)
+            total[:n] += np.where(self.arcs[place] == arc, self.weights[place], self.failure[state] + self.root[word])
+            state = word
+        scores = np.empty(len(sizes))
+        scores[longest] = total
+        return scores
+
+
 def score_chunk(chunk: Chunk, totals: pa.Table) -> dict[str, np.ndarray]:
     """Per text: tokens, known tokens, tokens learned from, base score and model score."""
     totals = totals.sort_by("range")
     word_counts, pair_counts = (np.concatenate(rows_of(totals, name)) for name in ("word_counts", "pair_counts"))
     n_tokens, n_words, once, twice = (sum(totals[c].to_pylist()) for c in ("n_tokens", "n_words", "once", "twice"))
-    word, pair = word_counts[chunk.places[0]], pair_counts[chunk.places[1]]
-    base = np.log10((word + FLOOR) / (n_tokens + FLOOR * (n_words + 1)))
-    # The root's arcs: words give up a part of a count each, which all unknown words share.
+    base = np.log10((word_counts + FLOOR) / (n_tokens + FLOOR * (n_words + 1)))
+    # Known words give up a part of a count each, which all unknown words share.
     discount = (once + 1) / (once + 2 * twice + 2)
     unknown = (discount * n_words + 1) / (n_tokens + 1)
-    single = np.where(word > 0, (word - discount) / (n_tokens + 1), unknown)
-    # The state before each token: how often it was left, which for the beginning is as often as a text ended.
-    left = np.roll(word, 1)
-    left[chunk.starts] = word[chunk.starts + chunk.sizes - 1]
-    model = np.log10((pair + PRIOR * single) / (left + PRIOR))
-    per_text = lambda x: np.add.reduceat(x, chunk.starts)
+    single = np.where(word_counts > 0, (word_counts - discount) / (n_tokens + 1), unknown)
+    # A word's state was left as often as the word occurred, and the beginning as often as a text ended.
+    model = BackoffAutomaton(*chunk.arcs, pair_counts, word_counts, single)
+    per_text = lambda x: np.add.reduceat(x[chunk.tokens], chunk.starts)
     return {
         "n_tokens": chunk.sizes,
-        "n_known": per_text((word > 0).astype(np.int64)),
+        "n_known": per_text((word_counts > 0).astype(np.int64)),
         "train_tokens": np.full(len(chunk.sizes), n_tokens),
         "base_score": per_text(base),
-        "score": per_text(model),
+        "score": model.walk(chunk.tokens, chunk.starts, chunk.sizes, chunk.start),
     }
 
 

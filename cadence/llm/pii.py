@@ -228,12 +228,16 @@ def find_pii(field: SkipChainField, text: Column) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of spans that overlap, the first counts."""
+    """The text with each span replaced by its kind in brackets.
+
+    Spans must be ordered by start.  Those that overlap are replaced together, by the kind of the first.
+    """
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
     def step(done: Column, span: Column) -> Column:
         kept = F.concat(done.out, F.substring(text, done.at + 1, span.start - done.at), F.lit("["), span.kind, F.lit("]"))
-        return F.when(span.start < done.at, done).otherwise(F.struct(kept.alias("out"), span.end.alias("at")))
+        out = F.when(span.start < done.at, done.out).otherwise(kept)
+        return F.struct(out.alias("out"), F.greatest(done.at, span.end).alias("at"))
 
     finish = lambda done: F.concat(done.out, F.substring(text, done.at + 1, F.length(text)))
     return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)

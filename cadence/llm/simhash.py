@@ -164,7 +164,10 @@ def close_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     alone = blocks.filter(F.size("members") > 1).select("members", F.lit(None).cast(blocks.schema["members"].dataType).alias("others"))
     one = blocks.filter("blocks > 1").select("band", "value", "slot", "members")
     other = one.select("band", "value", F.col("slot").alias("other_slot"), F.col("members").alias("others"))
-    across = one.join(other, ["band", "value"]).filter("slot < other_slot").select("members", "others")
+    # The pairs of blocks are laid out first, so that joining their members spreads one value's pairs over many tasks.
+    pairs = large.select("band", "value", "blocks", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 2)).alias("slot"))
+    pairs = pairs.select("band", "value", "slot", F.explode(F.sequence(F.col("slot") + 1, F.col("blocks") - 1)).alias("other_slot"))
+    across = pairs.join(one, ["band", "value", "slot"]).join(other, ["band", "value", "other_slot"]).select("members", "others")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -117,12 +117,21 @@ def places_of(words: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little"))
 
 
+def equally_long(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    """One row for each vector, with zeros at the end of those that are shorter."""
+    rows = np.zeros((len(vectors), width), np.int64)
+    for row, v in zip(rows, vectors.to_numpy()):
+        row[: len(v)] = v
+    return rows
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = SCALE) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k highest inner products with other vectors.
 
     `vectors` has vec_id and embedding.  Ties go to the smaller vec_id; fewer than k others are all returned.
     Vectors that are null or hold null or non-finite components take no part.  Of rows that repeat a vec_id, the one
-    with the smallest components counts.  All vectors must be equally long and their scores fit 63 bits.
+    with the smallest components counts.  Of vectors that aren't equally long, the shorter one's missing components
+    count as zero.  Scores must fit 63 bits.
     """
     usable = vectors.select("vec_id", quantised(F.col("embedding"), scale).alias("v")).filter("vec_id IS NOT NULL AND v IS NOT NULL")
     rows = usable.groupBy("vec_id").agg(F.min("v").alias("v"))
@@ -137,8 +146,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = SCALE)
         found = []
         if len(index) and len(asked):
             index = index.sort_by("vec_id")
-            sliced = BitSlicedIndex(index["vec_id"].to_numpy(), np.stack(index["v"].to_numpy()))
-            for query_id, v in zip(asked["vec_id"].to_pylist(), asked["v"].to_numpy()):
+            width = max(len(v) for side in (index, asked) for v in side["v"])
+            sliced = BitSlicedIndex(index["vec_id"].to_numpy(), equally_long(index["v"], width))
+            for query_id, v in zip(asked["vec_id"].to_pylist(), equally_long(asked["v"], width)):
                 ids, scores = sliced.top(v, query_id, k)
                 found.append((np.full(len(ids), query_id), ids, scores))
         columns = [np.concatenate([np.empty(0, np.int64), *c]) for c in zip(*found)] or [np.empty(0, np.int64)] * 3

@@ -53,7 +53,20 @@ def test_parts_and_odd_rows(spark, monkeypatch):
     passage = "the quick brown fox jumps over the lazy dog"
     items = spark.createDataFrame([(1, passage), (2, "word " * 9), (3, None), (None, "a b")], "item_id long, text string")
     docs = odd_documents(spark).unionByName(odd_documents(spark).limit(1).withColumn("text", F.lit("So " + passage.title() + "!")).withColumn("doc_id", F.lit(50)))
-    rows = docs.select("doc_id", F.explode(dc.find_leaks(items, F.col("text"))).alias("leak")).select("doc_id", "leak.item_id", "leak.start").collect()
+    docs = docs.withColumn("leaks", F.lit("clash"))
+    rows = dc.with_leaks(docs, items).select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.start").collect()
     assert sorted(map(tuple, rows)) == [(ODD_TEXTS.index("word " * 20_000), 2, 0), (50, 1, 1)]
-    assert no_documents(spark).select(dc.find_leaks(items, F.col("text"))).count() == 0
-    assert {len(r[0]) for r in docs.select(dc.find_leaks(items.filter("false"), F.col("text"))).collect()} == {0}
+    assert dc.with_leaks(no_documents(spark), items).count() == 0
+    assert {len(r.leaks) for r in dc.with_leaks(docs, items.filter("false")).collect()} == {0}
+
+
+def test_report_of_all_documents(spark, sf001):
+    """Every item found is one that a text really holds, by the similarity of the window that is named."""
+    texts = {r.doc_id: dc.words_of(r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    items = {r.item_id: dc.words_of(r.text) for r in spark.read.parquet(f"{sf001}/benchmark.parquet").collect()}
+    found = {(r.doc_id, r.item_id): r for r in dc.leaked_passages(spark, sf001).collect()}
+    for (doc_id, item_id), r in found.items():
+        window = texts[doc_id][r.start : r.start + r.n_words]
+        assert dc.similarity(dc.shingle_counts(window), dc.shingle_counts(items[item_id])) == r.similarity >= 0.8
+    held = {(d, i) for i, item in items.items() for d, words in texts.items() if f" {' '.join(item)} " in f" {' '.join(words)} "}
+    assert held and held <= found.keys()

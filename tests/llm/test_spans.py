@@ -1,5 +1,6 @@
 """Scanners for secrets and personal data.  All credentials, addresses and numbers here are made up for the tests."""
 
+import itertools
 import random
 import re
 
@@ -98,6 +99,31 @@ def test_redaction(spark):
     assert [r[0] for r in out] == ["pay [card] or write to [email].", None, "clean"]
 
 
+def test_redaction_leaves_no_character_of_any_span(spark):
+    rng, text, rows = random.Random(5), "abcdefghijklmnopqrstuvwxyz", []
+    for _ in range(200):
+        spans = sorted((start, rng.choice(pii.KINDS), start + rng.randint(1, 9)) for start in rng.choices(range(20), k=rng.randint(1, 5)))
+        rows.append((text, [(kind, start, end) for start, kind, end in spans]))
+    found = spark.createDataFrame(rows, f"text string, spans {pii.SPANS}")
+    for row in found.select("spans", pii.redact(F.col("text"), F.col("spans")).alias("out")).collect():
+        gone = {i for s in row.spans for i in range(s.start, s.end)}
+        kept = re.sub(r"\[[a-z]+\]", "", row.out)
+        assert kept == "".join(c for i, c in enumerate(text) if i not in gone)
+
+
+def test_messages_give_the_probabilities_of_all_labellings():
+    """On a chain of tokens, passing messages is exact: compare with every labelling, one by one."""
+    rng, k = np.random.default_rng(6), len(pii.LABELS)
+    field = pii.SkipChainField(rng.normal(size=(pii.FEATURES, k)), rng.normal(size=(k, k)), rng.normal(size=(k, k)))
+    graph = pii.Graph.of(["12 555x 77-1 9@"], [[]])
+    assert len(graph.places) == 4 and len(graph.neighbours) == 3 and not len(graph.repeats)
+    own, expected = graph.features @ field.weights, np.zeros((4, k))
+    for labels in itertools.product(range(k), repeat=4):
+        weight = np.exp(sum(own[i, label] for i, label in enumerate(labels)) + sum(field.neighbour[a, b] for a, b in zip(labels, labels[1:])))
+        expected[range(4), labels] += weight
+    assert np.allclose(field.probabilities(graph), expected / expected.sum(axis=1, keepdims=True), atol=0.01)
+
+
 def test_odd_rows(spark):
     for docs, n in ((odd_documents(spark), len(ODD_TEXTS)), (no_documents(spark), 0)):
         personal = pii.find_pii(pii.fit_pii(docs), F.col("text"))

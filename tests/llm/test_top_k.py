@@ -35,3 +35,10 @@ def test_blocks_and_odd_vectors(spark, monkeypatch):
 
 def test_no_vectors(spark):
     assert tk.top_k(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
+
+
+def test_vectors_of_other_lengths(spark):
+    rows = [(1, [1.0, 1.0, 1.0]), (2, [2.0]), (3, []), (4, [0.0, 0.0, 3.0, 9.0]), (5, [-1.0, 0.0, 0.0])]
+    found = tk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 4, k=3, scale=1)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 1, 4, 3), (1, 2, 2, 2), (1, 3, 3, 0), (2, 1, 1, 2), (2, 2, 3, 0), (2, 3, 4, 0), (3, 1, 1, 0), (3, 2, 2, 0), (3, 3, 4, 0)]
