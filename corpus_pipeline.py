@@ -18,25 +18,29 @@ from cadence.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.  Null and empty texts are scored like others, as having no words."""
     model = quality.fit_quality(docs, read_table(spark, tables, "labels"))
     return docs.filter(quality.quality_score(model, F.col("text")) >= quality.ACCEPT_FROM)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Texts without words, null ones among them, are all alike.  Documents without an id all stay, since they can't be told apart.
+    """
     copies = simhash.near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    leaks = decontamination.find_leaks(read_table(spark, tables, "benchmark"), F.col("text"))
-    return docs.filter(F.size(leaks) == 0)
+    """Drop documents that hold a passage of a benchmark item.  Null and empty texts hold none."""
+    whole = docs.select("text", F.struct("*").alias("document"))
+    found = decontamination.with_leaks(whole, read_table(spark, tables, "benchmark"))
+    return found.filter(F.size("leaks") == 0).select("document.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Put the kind of each piece of personal data in its place; n_chars follows the new text."""
+    """Put the kind of each piece of personal data in its place; n_chars follows the new text.  Null and empty texts stay as they are."""
     found = docs.withColumn("text", pii.redact(F.col("text"), pii.find_pii(pii.fit_pii(docs), F.col("text")).all))
     return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
