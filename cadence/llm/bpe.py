@@ -9,12 +9,13 @@ size changes the speed and never the ids.
 from __future__ import annotations
 
 import atexit
+import hashlib
 import heapq
 import json
 import os
 import tempfile
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 from shutil import copyfile
@@ -27,6 +28,8 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from cadence.llm.columns import documents, texts_as_str
 from cadence.llm.lexicon import Lexicon, write_lexicon
@@ -244,15 +247,6 @@ def _tokens(vocabulary: str) -> dict[int, str]:
     return Vocabulary(SparkFiles.get(vocabulary)).tokens
 
 
-def id_lists(ids: list[np.ndarray]) -> pa.Array:
-    starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-    return pa.ListArray.from_arrays(starts, np.concatenate([np.empty(0, np.int32), *ids]))
-
-
-def decoded(ids: list[np.ndarray], tokens: dict[int, str]) -> pa.Array:
-    return pa.array([" ".join(map(tokens.__getitem__, own.tolist())) for own in ids], pa.string())
-
-
 class BytePairCoder:
     """Column functions that encode and decode with one vocabulary.
 
@@ -278,7 +272,9 @@ class BytePairCoder:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            return id_lists(_encoder(*names).encode(texts_as_str(texts)))
+            ids = _encoder(*names).encode(texts_as_str(texts))
+            starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            return pa.ListArray.from_arrays(starts, np.concatenate([np.empty(0, np.int32), *ids]))
 
         return encode(text)
 
@@ -288,32 +284,38 @@ class BytePairCoder:
 
         @F.arrow_udf("string")
         def decode(lists: pa.Array) -> pa.Array:
-            none = np.empty(0, np.int32)
-            return decoded([x.values.to_numpy() if x.is_valid else none for x in lists], _tokens(name))
+            token = _tokens(name).__getitem__
+            return pa.array([" ".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else "" for x in lists], pa.string())
 
         return decode(ids)
 
-    def encode_and_decode(self, text: Column) -> Column:
-        """What encode() gives (`ids`) and what decode() makes of that (`text`), with each text encoded once."""
-        names = self.vocabulary, self.lexicon
-        both = pa.struct([("ids", pa.list_(pa.int32())), ("text", pa.string())])
+    def of_coded(self, text: Column, function: Callable[[list[int], str], dict], columns: str) -> Column:
+        """A struct of columns that a function makes of each text's ids and of what they decode to.
 
-        @F.arrow_udf("struct<ids:array<int>,text:string>")
+        It runs beside the coder, so a text is encoded once, and neither its ids nor the decoded text have to travel.
+        """
+        names, fields = (self.vocabulary, self.lexicon), to_arrow_type(StructType.fromDDL(columns))
+
+        @F.arrow_udf(f"struct<{columns}>")
         def code(texts: pa.Array) -> pa.Array:
-            ids = _encoder(*names).encode(texts_as_str(texts))
-            return pa.StructArray.from_arrays([id_lists(ids), decoded(ids, _tokens(names[0]))], fields=list(both))
+            coder, token, parts = _encoder(*names), _tokens(names[0]).__getitem__, []
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                lists = (ids.tolist() for ids in coder.encode(texts_as_str(texts[at : at + TEXTS_AT_ONCE])))
+                parts.append(pa.array([function(ids, " ".join(map(token, ids))) for ids in lists], fields))
+            return pa.concat_arrays(parts) if parts else pa.array([], fields)
 
         return code(text)
 
 
+def coded_digests(ids: list[int], decoded: str) -> dict:
+    """The number of ids, and digests of the ids and of the decoded text."""
+    sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    return {"n_tokens": len(ids), "ids_sha256": sha256(" ".join(map(str, ids))), "decoded_sha256": sha256(decoded)}
+
+
 def encoded_documents(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document and decode it again; digests of both show at a glance whether two runs agree."""
     docs = documents(spark, tables)
     coder = BytePairCoder(docs.select("text"), vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    coded = docs.select("doc_id", coder.encode_and_decode(F.col("text")).alias("coded"))
-    return coded.select(
-        "doc_id",
-        F.size("coded.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("coded.ids", " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    digests = coder.of_coded(F.col("text"), coded_digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.select("doc_id", digests.alias("coded")).select("doc_id", "coded.*")
