@@ -123,7 +123,7 @@ def account_backfill(accounts: DataFrame, legacy: DataFrame) -> DataFrame:
     return accounts.select(*ACCOUNT_COLUMNS).unionByName(with_defaults(fresh))
 
 
-def _spread_blanks(email: Column, row_id: str) -> Column:
+def spread_blanks(email: Column, row_id: str) -> Column:
     """A join key: the email, or for a blank one a text that no email equals and no other row has.
 
     Most audit events have no actor; as one key they would all meet in one task.
@@ -135,7 +135,7 @@ def account_lookup(events: DataFrame, accounts: DataFrame) -> DataFrame:
     """Resolve each audit event's normalised subject email to an account id (exact stored match)."""
     ev = events.dropDuplicates(["event_id"]).select("event_id", normalize_email("email").alias("email_norm"))
     ids = accounts.where(F.col("email") != "").select(F.col("email").alias("_key"), F.col("id").alias("account_id"))
-    keyed = ev.withColumn("_key", _spread_blanks(F.col("email_norm"), "event_id"))
+    keyed = ev.withColumn("_key", spread_blanks(F.col("email_norm"), "event_id"))
     return keyed.join(ids, "_key", "left").select("event_id", "email_norm", "account_id")
 
 
@@ -249,7 +249,7 @@ def audit_records(events: DataFrame, secret: str, salt: str, rounds: int) -> Dat
     joined = ev
     for role in ("subject", "actor"):
         ids = table.select(F.col("email_norm").alias("_key"), F.col("pseudonym").alias(f"{role}_id"))
-        joined = joined.withColumn("_key", _spread_blanks(F.col(f"_{role}"), "event_id")).join(ids, "_key", "left").drop("_key")
+        joined = joined.withColumn("_key", spread_blanks(F.col(f"_{role}"), "event_id")).join(ids, "_key", "left").drop("_key")
     joined = joined.fillna("", ["subject_id", "actor_id"])
     level = F.when(F.col("result") == "success", F.lit("INFO")).otherwise(F.lit("WARNING"))
     line = F.format_string(

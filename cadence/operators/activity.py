@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.catalog import METRICS
+from cadence.functions.columns import midnight, week_start
 from cadence.functions.text import normalize_email
 from cadence.operators.ingest import MERGED_COLUMNS, keep_latest
 from cadence.operators.telemetry import is_error
@@ -78,3 +79,33 @@ def account_activity(
         "id", "workouts", "last_workout", "uploads", "last_upload", "requests", "last_request", "logins", "failed_logins", "last_login",
         F.greatest("last_upload", "last_request", "last_login").alias("last_active"),
     )
+
+
+def goal_streaks(history: DataFrame, goal: int = 2) -> DataFrame:
+    """Each athlete's longest run of Sunday-start weeks with at least ``goal`` workouts; the latest of equally long ones.
+
+    Repeated workouts count once.  An athlete has at most one row per week when runs are told apart: a run's weeks are
+    as far from their own number as from each other.
+    """
+    rows = keep_latest(history, "seq", columns=("seq", *MERGED_COLUMNS))
+    weeks = rows.groupBy("athlete_id", week_start(F.to_date("workout_date")).alias("week")).agg(F.count(F.lit(1)).alias("n"))
+    weeks = weeks.withColumn("reached", F.col("n") >= goal)
+    number = F.row_number().over(Window.partitionBy("athlete_id", "reached").orderBy("week"))
+    runs = weeks.withColumn("run", F.when(F.col("reached"), F.date_sub("week", 7 * number))).groupBy("athlete_id", "run").agg(
+        F.count_if("reached").alias("weeks"), F.min(F.when(F.col("reached"), F.col("week"))).alias("first_week"),
+        F.max(F.when(F.col("reached"), F.col("week"))).alias("last_week"), F.coalesce(F.sum(F.when(F.col("reached"), F.col("n"))), F.lit(0)).alias("workouts"))
+    best = F.max(F.struct("weeks", "last_week", "first_week", "workouts")).alias("best")
+    return runs.groupBy("athlete_id").agg(best).select("athlete_id", "best.weeks", "best.first_week", "best.last_week", "best.workouts")
+
+
+def cohort_retention(accounts: DataFrame, history: DataFrame, as_of="2026-03-17") -> DataFrame:
+    """Of the accounts created in each month, how many trained in that month and in every one after, up to ``as_of``."""
+    end = midnight(as_of)
+    members = accounts.where(F.col("created_at") <= end).select(F.col("id").alias("athlete_id"), F.trunc("created_at", "month").alias("cohort"))
+    months = F.sequence("cohort", F.trunc(end.cast("date"), "month"), F.expr("INTERVAL 1 MONTH"))
+    frame = members.groupBy("cohort").agg(F.count(F.lit(1)).alias("accounts")).select("cohort", "accounts", F.explode(months).alias("month"))
+    trained = history.where(F.col("workout_date") <= end).select("athlete_id", F.trunc("workout_date", "month").alias("month")).distinct()
+    active = trained.join(members, "athlete_id").groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"))
+    found = frame.join(active, ["cohort", "month"], "left").fillna(0, ["active"])
+    since = F.months_between("month", "cohort").cast("int")
+    return found.select("cohort", since.alias("months_since"), "accounts", "active", (F.col("active") / F.col("accounts")).alias("share"))

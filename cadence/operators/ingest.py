@@ -14,7 +14,7 @@ Every file is parsed once, into ``incoming`` rows; reports, imports and their ef
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -198,3 +198,27 @@ def import_effects(rows: DataFrame, history: DataFrame) -> DataFrame:
     effects = versions.where("kind IS NOT NULL").groupBy(*file).agg(*(F.count_if(which).alias(name) for name, which in counts.items()))
     report = import_report(file_outcomes(rows)).drop("source")
     return report.join(effects, file, "left").fillna(0, list(counts))
+
+
+def undo_files(rows: DataFrame, history: DataFrame, undone: DataFrame) -> DataFrame:
+    """What changes in the history when some files (kind, file_id) of the incoming rows had never been imported.
+
+    One row per key that loses its row (`removed`) or gets back an earlier one with other metrics (`restored`), which
+    it then holds.  Both winners of a key, with and without the undone files, come from one grouped aggregate.
+    """
+    marked = rows.join(undone.select("kind", "file_id", F.lit(True).alias("_undone")), ["kind", "file_id"], "left")
+    files = [file_arrivals(marked.where(F.col("_undone").isNull())).withColumn("undone", F.lit(False)),
+             file_arrivals(marked.where("_undone")).withColumn("undone", F.lit(True))]
+    arrivals = reduce(DataFrame.unionByName, files, history_arrivals(history).withColumn("undone", F.lit(False)))
+    metrics, stays = F.struct(*METRICS), F.when(~F.col("undone"), F.col("arrival"))
+    winners = arrivals.groupBy(*MERGE_KEY).agg(
+        F.max_by(metrics, "arrival").alias("now"), F.max_by(metrics, stays).alias("then"), F.count_if(~F.col("undone")).alias("_left"))
+    differs = reduce(or_, (~F.col(f"now.{m}").eqNullSafe(F.col(f"then.{m}")) for m in METRICS))
+    action = F.when(F.col("_left") == 0, "removed").when(differs, "restored")
+    return winners.withColumn("action", action).where("action IS NOT NULL").select(*MERGE_KEY, "action", "then.*")
+
+
+def last_files(outcomes: DataFrame) -> DataFrame:
+    """(kind, file_id) of each athlete's last accepted file, in arrival order."""
+    order = F.struct("received_at", "kind", "file_id")  # "device_export" comes before "history_csv"
+    return outcomes.where("accepted").groupBy("athlete_id").agg(F.max(order).alias("last")).select("last.kind", "last.file_id")

@@ -353,3 +353,14 @@ def threshold_status(samples: DataFrame, seconds: int = 3600, deltas: DataFrame
     """Grade each window's indicators against the dashboard limits."""
     ind = service_indicators(samples, seconds, deltas)
     return ind.withColumn("status", grade(F.col("value"), F.col("indicator")))
+
+
+def stale_series(samples: DataFrame, end="2026-03-16 00:00:00", limit_seconds: int = 7200) -> DataFrame:
+    """Counter series not scraped for longer than the limit before ``end``, and whether their whole instance is silent."""
+    at = F.lit(str(end)).cast("timestamp_ntz")
+    usable = samples.where((F.col("ts") < at) & F.col("value").isNotNull() & ~F.isnan("value"))
+    latest = usable.groupBy(*SERIES).agg(F.max(F.struct("ts", "value")).alias("last"))
+    stale = F.col("last.ts") < at - F.make_dt_interval(secs=F.lit(limit_seconds))
+    series = latest.select(*SERIES, F.col("last.ts").alias("last_seen"), F.col("last.value").alias("last_value"), stale.alias("stale"))
+    instances = series.groupBy("instance").agg(F.every("stale").alias("instance_dead"))
+    return series.where("stale").join(instances, "instance").select(*SERIES, "last_seen", "last_value", "instance_dead")

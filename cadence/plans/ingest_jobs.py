@@ -135,6 +135,23 @@ def full_history_rebuild(spark: SparkSession, base_dir: str, out_dir: str | None
     return import_rows(I.incoming_files(_exports(spark, base_dir), _uploads(spark, base_dir)), out_dir or scratch_dir(spark, "history-import"))
 
 
+def import_undo(spark: SparkSession, base_dir: str, undone: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Import all files, then take some of them (kind, file_id) back out; by default each athlete's last one.
+
+    Returns the workouts that go and those that come back.  The history in ``out_dir`` ends as if the undone files had
+    never come; the snapshot before still has them.
+    """
+    out_dir, history = out_dir or scratch_dir(spark, "import-undo"), _history(spark, base_dir)
+    rows = I.incoming_files(_exports(spark, base_dir), _uploads(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    path = os.path.join(out_dir, "history")
+    store.upsert_into_store(spark, path, I.history_arrivals(history).unionByName(I.file_arrivals(rows)))
+    undone = I.last_files(I.file_outcomes(rows)) if undone is None else undone
+    changes = checkpointed(I.undo_files(rows, history, undone))
+    rows.unpersist()
+    store.change_store(spark, path, changes)
+    return changes
+
+
 def history_export_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one CSV per athlete with the original header, oldest first; returns the numbered rows."""
     rows = history_export_rows(_history(spark, base_dir))

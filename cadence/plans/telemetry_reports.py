@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.operators import incidents
 from cadence.operators import rollups as R
 from cadence.operators import telemetry as T
 from cadence.session import scratch_dir
@@ -86,6 +87,16 @@ def approx_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.approx_latency_quantiles(_requests(spark, base_dir), HOUR)
 
 
+def stale_series(spark: SparkSession, base_dir: str, end="2026-03-16 00:00:00", limit_seconds: int = 2 * HOUR) -> DataFrame:
+    """Counter series of the fleet that stopped being scraped, and the instances that are dead."""
+    return T.stale_series(read_table(spark, base_dir, "fleet_samples"), end, limit_seconds)
+
+
+def service_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When the service was in the red, how badly, and whom it hit."""
+    return incidents.service_incidents(_requests(spark, base_dir))
+
+
 def daily_endpoint_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per day and endpoint: requests, error share, mean duration and duration quantiles, from roll-ups.
 

@@ -100,3 +100,15 @@ FROM groups g LEFT JOIN hits h
   ON g.window_start = h.window_start AND g.endpoint IS NOT DISTINCT FROM h.endpoint
 GROUP BY 1, 2
 """
+
+STALE_SERIES_SQL = """
+WITH usable AS (
+  SELECT * FROM fleet_samples WHERE ts < TIMESTAMP '2026-03-16 00:00:00' AND value IS NOT NULL
+    AND lower(CAST(value AS VARCHAR)) NOT LIKE '%nan%'  -- stale markers are NaNs with a payload
+), series AS (
+  SELECT instance, metric, method, endpoint, status_code, source, action, result, le, MAX(ts) AS last_seen, arg_max(value, (ts, value)) AS last_value
+  FROM usable GROUP BY ALL
+)
+SELECT *, instance NOT IN (SELECT instance FROM series WHERE last_seen >= TIMESTAMP '2026-03-15 22:00:00') AS instance_dead
+FROM series WHERE last_seen < TIMESTAMP '2026-03-15 22:00:00'
+"""

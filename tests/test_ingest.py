@@ -229,16 +229,21 @@ def test_history_merge_is_idempotent(spark, folder):
     assert once.count() == once.select("athlete_id", "workout_date", "workout_time").distinct().count()
 
 
-def test_import_effects_match_replay(spark, folder):
-    """Every file applied on its own to a dictionary of the history, counting what changes."""
-    hist, files = pq(folder, "workout_history"), []
+def files_in_order(folder):
+    """((received_at, 0 or 1, id), kind, athlete, accepted, rows) of all files."""
+    files = []
     for r in pq(folder, "device_exports").itertuples():
         files.append(((r.received_at, 0, r.file_id), "device_export", r.athlete_id, *export_rows(r.content)))
     for r in pq(folder, "history_uploads").itertuples():
         files.append(((r.received_at, 1, r.upload_id), "history_csv", r.athlete_id, *upload_rows(r.csv_text)))
-    state, want, last = replay(hist, []), {}, {}
+    return sorted(files, key=lambda f: f[0])
+
+
+def test_import_effects_match_replay(spark, folder):
+    """Every file applied on its own to a dictionary of the history, counting what changes."""
+    state, want, last = replay(pq(folder, "workout_history"), []), {}, {}
     starting = len(state)
-    for (_, _, file_id), kind, athlete, accepted, rows in sorted(files, key=lambda f: f[0]):
+    for (_, _, file_id), kind, athlete, accepted, rows in files_in_order(folder):
         brought = {(athlete, row[0], row[1]): tuple(row[2:]) for row in rows}
         added = sum(key not in state for key in brought)
         unchanged = sum(state.get(key) == metrics for key, metrics in brought.items())
@@ -272,3 +277,17 @@ def test_history_validate_matches_headers(spark, folder):
 def test_history_merge_is_written(spark, folder, tmp_path):
     merged = J.history_merge(spark, folder, str(tmp_path))
     assert sorted(map(str, J.store.read_store(spark, str(tmp_path)).collect())) == sorted(map(str, merged.drop("seq").collect()))
+
+
+def test_import_undo_matches_replay(spark, folder, tmp_path):
+    hist, files = pq(folder, "workout_history"), files_in_order(folder)
+    undone = {athlete: order for order, _, athlete, accepted, _ in files if accepted}
+    before = replay(hist, [(athlete, rows) for _, _, athlete, _, rows in files])
+    after = replay(hist, [(athlete, rows) for order, _, athlete, _, rows in files if undone.get(athlete) != order])
+    want = {key: ("removed", (None,) * 6) if key not in after else ("restored", after[key]) for key, row in before.items() if after.get(key) != row}
+    changes = J.import_undo(spark, folder, out_dir=str(tmp_path)).collect()
+    assert {tuple(r[:3]): (r.action, tuple(r[4:])) for r in changes} == want
+    assert {a for a, _ in want.values()} == {"removed", "restored"}
+    path = str(tmp_path / "history")
+    same_state(spark_state(J.store.read_store(spark, path)), after)
+    same_state(spark_state(J.store.read_store(spark, path, version=1)), before)

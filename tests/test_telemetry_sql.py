@@ -9,6 +9,7 @@ from cadence.plans import telemetry_sql as S
 from tests.compare import assert_same_rows, duckdb_rows, rows_of_spark
 
 CASES = [
+    (R.stale_series, S.STALE_SERIES_SQL),
     (R.counter_delta, S.COUNTER_DELTA_SQL),
     (R.error_rate, S.ERROR_RATE_HOURLY_SQL),
     (R.event_rate, S.EVENT_RATE_BY_ENDPOINT_METHOD_SQL),
