@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from cadence.operators import account_changes as C
 from cadence.operators import accounts as A
+from cadence.operators import erasure as E
 from cadence.operators import telemetry as T
 from cadence.session import checkpointed, scratch_dir
 from cadence.sources.tables import read_table
 
+ERASED_FROM = ("accounts", "account_changes", "workout_history", "device_exports", "history_uploads", "request_events", "auth_events", "signups")
+
 DEMO_SECRET, DEMO_SALT, DEMO_ROUNDS = "s3cret", "reset-salt", 1000
 
 
@@ -126,3 +129,13 @@ def account_apply_changes(spark: SparkSession, base_dir: str, out_dir: str | Non
 def account_change_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """What became of every change of a batch."""
     return C.change_outcomes(C.decided_changes(_t(spark, base_dir, "account_changes"), _t(spark, base_dir, "accounts")))
+
+
+def erase_deleted_accounts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each account left behind that a batch of changes deletes; all tables are written to ``out_dir`` without it."""
+    out_dir, tables = out_dir or scratch_dir(spark, "erasure"), {name: _t(spark, base_dir, name) for name in ERASED_FROM}
+    remaining = C.apply_changes(C.decided_changes(tables["account_changes"], tables["accounts"]), tables["accounts"])
+    erased = checkpointed(E.erased_accounts(tables["accounts"], remaining))
+    for name, rows in E.without_traces(erased, tables).items():
+        rows.write.parquet(os.path.join(out_dir, f"{name}.parquet"))
+    return E.count_traces(erased, tables)

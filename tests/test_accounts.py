@@ -177,3 +177,29 @@ def test_masked_roster_is_written_without_emails(spark, folder, tmp_path):
     masks = {r.id: r.masked for r in R.email_mask(spark, folder).collect()}
     for r in table(folder, "accounts").itertuples():
         assert tuple(got[r.id]) == (r.id, positions[r.id], *profiles[r.id], masks[r.id], r.role)
+
+
+def test_erasure_of_deleted_accounts(spark, folder, tmp_path):
+    got = {r.id: tuple(r)[1:] for r in R.erase_deleted_accounts(spark, folder, str(tmp_path)).collect()}
+    tables = {name: table(folder, name) for name in R.ERASED_FROM}
+    remaining = {r.id: norm_email(r.email) for r in R.account_apply_changes(spark, folder).collect()}
+    erased = {r.id: norm_email(r.email) for r in tables["accounts"].itertuples() if r.id not in remaining}
+    emails = {e for e in erased.values() if e and e not in remaining.values()}
+    assert erased and emails and got.keys() == erased.keys()
+    requests, events = (tables[n].drop_duplicates(key) for n, key in (("request_events", "request_id"), ("auth_events", "event_id")))
+    named = [{norm_email(r.email), norm_email(r.actor_email)} for r in events.itertuples()]
+    for i, email in erased.items():
+        owned = [int((tables[n][c] == i).sum()) for n, c in (("workout_history", "athlete_id"), ("device_exports", "athlete_id"),
+                                                             ("history_uploads", "athlete_id"), ("account_changes", "account_id"))]
+        by_email = [sum(email in names for names in named), sum(norm_email(e) == email for e in tables["signups"].email)] if email in emails else [0, 0]
+        assert got[i] == (*owned, int((requests.account_id == i).sum()), *by_email)
+
+    for name, before in tables.items():
+        after = pd.read_parquet(tmp_path / f"{name}.parquet")
+        assert list(after.columns) == list(before.columns)
+        for column in {"id", "athlete_id", "account_id"} & set(after.columns):
+            assert not after[column].isin(list(erased)).any()
+        for column in {"email", "actor_email"} & set(after.columns):
+            assert not {norm_email(e) for e in after[column]} & emails
+        gone = before[next((c for c in ("id", "athlete_id", "account_id") if c in before), "email")].map(lambda v: v in erased or isinstance(v, str) and norm_email(v) in emails)
+        assert len(after) == len(before) - (0 if name in ("request_events", "auth_events") else gone.sum())
