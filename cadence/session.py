@@ -8,14 +8,15 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around: adaptive execution (runtime
-# broadcast of small aggregates, partition coalescing, skew-join splitting)
-# and zone-free timestamps.
+# broadcast of small aggregates, partition coalescing, skew-join splitting),
+# zone-free timestamps, and checkpoints that go when no DataFrame needs them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -52,8 +53,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _store_of(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as it takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one job's intermediate output."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, f"{name}-{os.getpid()}-{os.urandom(6).hex()}")
+    """A new, unique folder under the checkpoint root for one job's intermediate output; it goes when the session ends."""
+    path = os.path.join(checkpoint_root(spark), f"{name}-{os.getpid()}-{os.urandom(6).hex()}")
+    store, place = _store_of(spark, path)
+    store.mkdirs(place)
+    store.deleteOnExit(place)
     return path
+
+
+def discard(spark: SparkSession, scratch: str, part: str) -> None:
+    """Delete a part of a folder that scratch_dir() has made, once nothing reads it any more."""
+    store, place = _store_of(spark, os.path.join(scratch, part))
+    store.delete(place, True)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm import bpe, decontamination, pii, quality, simhash
-from cadence.session import scratch_dir
+from cadence.session import discard, scratch_dir
 from cadence.sources.tables import read_table
 
 
@@ -61,10 +61,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+    """Apply all stages to the documents table.  What a stage has written goes as soon as the next one is done."""
     docs = read_table(spark, tables, "documents")
-    folder = scratch_dir(spark, "corpus")
+    folder, before = scratch_dir(spark, "corpus"), None
     for name, stage in STAGES[:-1]:
         stage(spark, docs, tables).write.parquet(path := os.path.join(folder, name))
         docs = spark.read.parquet(path)
+        if before:
+            discard(spark, folder, before)
+        before = name
     return STAGES[-1][1](spark, docs, tables)
