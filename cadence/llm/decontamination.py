@@ -210,4 +210,5 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY)
 def leaked_passages(spark: SparkSession, tables: str) -> DataFrame:
     """One row for each document and each benchmark item that it holds a passage of."""
     found = with_leaks(documents(spark, tables), read_table(spark, tables, "benchmark"))
-    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+    # An outer explode, since Spark would search every text once more to find those that a plain one needs.
+    return found.select("doc_id", F.explode_outer("leaks").alias("leak")).filter("leak IS NOT NULL").select("doc_id", "leak.*")
