@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
@@ -23,8 +22,8 @@ RECORD = f"ordinal int, problem string, workout_date string, workout_time string
 """A record of either kind of file, as text.  A rejected file has one, which holds nothing but its problem."""
 
 PARSERS = {".dat": export_records, ".csv": history_records}
-GROUP_BYTES = 64 << 20
-"""Files that one task reads from a folder; a larger one goes alone."""
+GROUP_FILES, GROUP_BYTES = 250, 64 << 20
+"""Files that one task reads from a folder, at most; a larger one goes alone."""
 
 _ARROW = {"int": pa.int32(), "string": pa.string(), "array<string>": pa.list_(pa.string())}
 
@@ -35,7 +34,11 @@ def _columns(records: list[tuple], fields: str) -> dict[str, pa.Array]:
 
 
 def scan(files: DataFrame, content: str, parse: Callable[..., list[tuple]], fields: str) -> DataFrame:
-    """The records that `parse` finds in each row's `content`, beside the row's other columns."""
+    """The records that `parse` finds in each row's `content`, beside the row's other columns.
+
+    Files are parsed in the tasks that read them.  Only a small table, which fewer tasks read than there are cores, is
+    dealt out first.
+    """
     others = [c for c in files.columns if c != content]
     schema = StructType([*files.select(others).schema.fields, *StructType.fromDDL(fields).fields])
 
@@ -46,7 +49,10 @@ def scan(files: DataFrame, content: str, parse: Callable[..., list[tuple]], fiel
             new = _columns([record for _, record in found], fields)
             yield pa.RecordBatch.from_arrays([*meta.columns, *new.values()], [*others, *new])
 
-    return files.select(*others, content).mapInArrow(records, schema)
+    rows, cores = files.select(*others, content), files.sparkSession.sparkContext.defaultParallelism
+    if not files.isStreaming and rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+    return rows.mapInArrow(records, schema)
 
 
 def scan_exports(exports: DataFrame) -> DataFrame:
@@ -83,16 +89,24 @@ class Folder:
     def __init__(self, uri: str):
         self.uri = uri
 
-    def files(self) -> list[fs.FileInfo]:
+    def store(self):
+        """The file system, and the folder's path there."""
+        from pyarrow.fs import FileSystem  # starts threads, which a process must not have before it forks
+
+        return FileSystem.from_uri(self.uri)
+
+    def files(self) -> list:
         """All files in order of change; none if the folder is missing."""
-        store, folder = fs.FileSystem.from_uri(self.uri)
+        from pyarrow import fs
+
+        store, folder = self.store()
         found = store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
         return sorted((f for f in found if f.is_file and f".{f.extension}".lower() in PARSERS), key=lambda f: (f.mtime_ns, f.path))
 
-    def groups(self, files: list[fs.FileInfo]) -> list[FileGroup]:
-        groups, size = [], GROUP_BYTES
+    def groups(self, files: list) -> list[FileGroup]:
+        groups, size = [], 0
         for file in files:
-            if size + file.size > GROUP_BYTES:
+            if not groups or size + file.size > GROUP_BYTES or len(groups[-1].paths) == GROUP_FILES:
                 groups.append(FileGroup([]))
                 size = 0
             groups[-1].paths.append(file.path)
@@ -100,7 +114,7 @@ class Folder:
         return groups
 
     def read(self, group: FileGroup) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(self.uri)
+        store, _ = self.store()
         for path in group.paths:
             name = path.rpartition("/")[2]
             parse = PARSERS["." + name.rpartition(".")[2].lower()]

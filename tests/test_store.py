@@ -129,9 +129,10 @@ def test_files_are_imported_as_they_arrive(spark, tmp_path, register):
     assert run() == ([(I.EXPORT, 6, True, 1), (I.UPLOAD, 5, True, 1), (I.UPLOAD, 6, False, 0)], 2)
 
 
-def test_files_are_parsed_once_and_where_they_lie(spark, data_root):
-    tables = f"{data_root}/sf0.001"
-    parsed = I.incoming_files(spark.read.parquet(f"{tables}/device_exports.parquet"), spark.read.parquet(f"{tables}/history_uploads.parquet"))
+def test_files_are_parsed_once_and_where_they_lie(spark, data_root, tmp_path):
+    for name in ("device_exports", "history_uploads"):  # as many files as there are cores, so that nothing has to be dealt out
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(4).write.parquet(str(tmp_path / name))
+    parsed = I.incoming_files(*(spark.read.parquet(str(tmp_path / name)) for name in ("device_exports", "history_uploads")))
     for report in (parsed, I.file_outcomes(parsed)):
         plan = report._jdf.queryExecution().executedPlan().toString()
         before_parsing = plan.split("MapInArrow", 1)[1]
