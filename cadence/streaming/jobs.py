@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,18 +87,22 @@ def run_folder_import(spark: SparkSession, folder: str, register: DataFrame, sto
 def _first_seen(batch: DataFrame, batch_id: int, id_col: str, ts_col: str, seen_dir: str) -> DataFrame:
     """The batch's rows whose id no other batch has had, one per id.
 
-    Copies share their timestamp, so ids are kept by day and only the batch's own days are read.  Nothing is
-    forgotten and no row is late.  A replayed batch replaces its own ids and ignores what it wrote before.
+    Copies share their timestamp, so ids are kept in a folder per day, and only those of the batch's own days are
+    listed and read.  Nothing is forgotten and no row is late.  A replayed batch replaces its own ids and ignores what it
+    wrote before.
     """
-    spark = batch.sparkSession
     rows = batch.dropDuplicates([id_col]).withColumn("day", F.to_date(ts_col))
-    days = [r.day for r in rows.select("day").distinct().collect()]
-    schema = f"{id_col} long, batch long, day date"
-    path = os.path.join(seen_dir, "ids")
-    rows.select(id_col).limit(0).write.mode("append").parquet(os.path.join(path, "batch=-1", "day=1970-01-01"))  # never missing
-    seen = spark.read.schema(schema).parquet(path).where(F.col("day").isin(days) & (F.col("batch") != batch_id))
-    new = rows.join(seen, id_col, "left_anti").persist()
-    new.select(id_col, "day").write.mode("overwrite").partitionBy("day").parquet(os.path.join(path, f"batch={batch_id}"))
+    days = [str(r.day or "__HIVE_DEFAULT_PARTITION__") for r in rows.select("day").distinct().collect()]
+    reader = batch.sparkSession.read.schema(f"{id_col} long, day date, batch long").option("basePath", seen_dir)
+    try:
+        seen = reader.parquet(os.path.join(seen_dir, f"day={{{','.join(days)}}}")).where(F.col("batch") != batch_id)
+        rows = rows.join(seen, id_col, "left_anti")
+    except AnalysisException as exc:  # none of these days has come before
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+    new = rows.persist()
+    ids = new.select(id_col, "day", F.lit(batch_id).alias("batch"))
+    ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(seen_dir)
     return new
 
 
