@@ -24,6 +24,8 @@ RECORD = f"ordinal int, problem string, workout_date string, workout_time string
 PARSERS = {".dat": export_records, ".csv": history_records}
 GROUP_FILES, GROUP_BYTES = 250, 64 << 20
 """Files that one task reads from a folder, at most; a larger one goes alone."""
+PIECE_CHARS = 1 << 20
+"""File content after which a task hands its records on, so that it never holds those of a whole batch of files."""
 
 _ARROW = {"int": pa.int32(), "string": pa.string(), "array<string>": pa.list_(pa.string())}
 
@@ -33,6 +35,21 @@ def _columns(records: list[tuple], fields: str) -> dict[str, pa.Array]:
     return {name: pa.array([r[i] for r in records], _ARROW[kind]) for i, (name, kind) in enumerate(named)}
 
 
+def _pieces(contents: pa.Array, parse: Callable[..., list[tuple]]) -> Iterator[tuple[list[int], list[tuple]]]:
+    """The records of files and the position of each one's file, a few files at a time."""
+    origins, records, size = [], [], 0
+    for i, value in enumerate(contents):
+        content = value.as_py()
+        found = parse(content)
+        origins += [i] * len(found)
+        records += found
+        size += len(content or "")
+        if size >= PIECE_CHARS:
+            yield origins, records
+            origins, records, size = [], [], 0
+    yield origins, records
+
+
 def scan(files: DataFrame, content: str, parse: Callable[..., list[tuple]], fields: str) -> DataFrame:
     """The records that `parse` finds in each row's `content`, beside the row's other columns.
 
@@ -44,10 +61,10 @@ def scan(files: DataFrame, content: str, parse: Callable[..., list[tuple]], fiel
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(i, record) for i, value in enumerate(batch.column(content)) for record in parse(value.as_py())]
-            meta = batch.select(others).take(pa.array([i for i, _ in found], pa.int64()))
-            new = _columns([record for _, record in found], fields)
-            yield pa.RecordBatch.from_arrays([*meta.columns, *new.values()], [*others, *new])
+            for origins, found in _pieces(batch.column(content), parse):
+                meta = batch.select(others).take(pa.array(origins, pa.int64()))
+                new = _columns(found, fields)
+                yield pa.RecordBatch.from_arrays([*meta.columns, *new.values()], [*others, *new])
 
     rows, cores = files.select(*others, content), files.sparkSession.sparkContext.defaultParallelism
     if not files.isStreaming and rows.rdd.getNumPartitions() < cores:

@@ -10,10 +10,12 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cadence.operators import ingest as I
 from cadence.plans import ingest_jobs as J
 from cadence.sources.device_exports import body_text, embedded_objects
+from cadence.sources.workout_files import scan
 
 METRIC_KEYS = ["distance", "averageSpeed", "totalCalories", "avgHeartRate", "avgRpm", "avgLevel"]
 CSV_COLS = ["Workout_Date", "Distance", "Avg_Speed", "Workout_Time", "Total_Calories", "Heart_Rate", "RPM", "Level"]
@@ -291,3 +293,20 @@ def test_import_undo_matches_replay(spark, folder, tmp_path):
     path = str(tmp_path / "history")
     same_state(spark_state(J.store.read_store(spark, path)), after)
     same_state(spark_state(J.store.read_store(spark, path, version=1)), before)
+
+
+def test_parsed_records_leave_before_the_next_files_are_parsed(spark):
+    class Record(tuple):
+        alive = 0
+
+        def __new__(cls):
+            Record.alive += 1
+            return super().__new__(cls, (Record.alive,))
+
+        def __del__(self):
+            Record.alive -= 1
+
+    files = spark.range(0, 800, 1, 8).select("id", F.repeat(F.lit("x"), 100_000).alias("text"))
+    got = scan(files, "text", lambda text: [Record()], "alive int").agg(F.count_distinct("id").alias("files"), F.max("alive").alias("alive")).first()
+    assert got.files == 800
+    assert got.alive < 50  # of 100 files in a task
