history_export_csv: number rows with one shuffle of the history

Symptom: the CSV export of the history moves its rows through three shuffles, though two are enough: one to number them by athlete and month, one to bring each athlete's rows into one file.
Evidence: over 1.2 million history rows the plan has 6 exchanges and a sort-merge join; the null-safe join of rows with their month's starting number hashes other expressions than the window before it, so all rows are shuffled and sorted again.
Fix: the starting number of a month enters the numbering as a first row of that month, and a running sum counts on from it. This needs no join, nothing is broadcast, and null keys keep their numbers. All reports that number rows share this code.
Effect: at 1 GB of input CPU 2031 -> 1776 s, shuffle 1.37 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 222 -> 183 s, peak JVM execution memory of a task 170 -> 168 MB; at 6 GB of input CPU 10739 -> 10054 s, shuffle 8.24 -> 5.50 GB, spill 0.20 -> 0.20 GB, read 1.36 -> 1.36 GB, longest task 425 -> 351 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2010 -> 1669 s, shuffle 1.36 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 294 -> 180 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,16 +19,19 @@ def number_rows(
     for rows by date, the first letters for rows by name.  A row's number is the number of the group's rows in
     earlier chunks plus its number within its own chunk.  Both follow from values alone, so the result doesn't
     depend on how Spark partitions the rows.  The order must end with a unique column.
+
+    The number of earlier rows joins its chunk as a first row of its own, and a running sum counts on from there.  So the
+    rows are shuffled once; a join that keeps null keys would shuffle them again.
     """
     keys = [*group_cols, "_chunk"]
     chunked = df.withColumn("_chunk", chunk)
     direction = F.col("_chunk").desc() if descending else F.col("_chunk").asc()
     earlier = Window.partitionBy(*group_cols).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
     counts = chunked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = counts.select(*(F.col(k).alias(f"_of{k}") for k in keys), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    within = chunked.withColumn("_within", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_of{k}")) for k in keys))
-    return within.join(before, same).withColumn(name, F.col("_before") + F.col("_within")).select(*df.columns, name)
+    starts = counts.select(*keys, F.sum("_n").over(earlier).alias("_before")).filter("_before IS NOT NULL")  # a group's first chunk needs none
+    so_far = Window.partitionBy(*keys).orderBy(F.col("_before").asc_nulls_last(), *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = chunked.unionByName(starts, allowMissingColumns=True).withColumn(name, F.sum(F.coalesce("_before", F.lit(1))).over(so_far))
+    return counted.filter("_before IS NULL").select(*df.columns, name)
 
 
 def give_out_ids(df: DataFrame, after: int, name: str = "id") -> DataFrame:

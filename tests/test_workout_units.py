@@ -93,3 +93,14 @@ def test_number_rows_matches_row_number_with_a_hot_group(spark):
     w = Window.partitionBy("g").orderBy(F.col("k").desc(), F.col("seq").asc())
     want = df.withColumn("position", F.row_number().over(w).cast("bigint"))
     assert sorted(got.select("seq", "position").collect()) == sorted(want.select("seq", "position").collect())
+
+
+def test_number_rows_shuffles_the_rows_once_and_keeps_null_keys(spark):
+    rows = [(i, None if i % 4 == 0 else "" if i % 4 == 1 else "a", None if i % 5 == 0 else i % 17) for i in range(200)]
+    df = spark.createDataFrame(rows, "seq bigint, g string, k bigint")
+    got = number_rows(df, ["g"], F.floor(F.col("k") / 5), [F.col("k").asc(), F.col("seq").asc()])
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy("k", "seq")).cast("bigint"))
+    assert got.dtypes == want.dtypes
+    assert sorted(got.select("seq", "position").collect()) == sorted(want.select("seq", "position").collect())
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and sum("Exchange hashpartitioning" in line for line in plan.splitlines()) == 3  # two are of the chunks' counts
