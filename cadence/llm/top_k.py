top_k: add the bit slices of several queries at once

Symptom: the exact search for nearest vectors spends most of its CPU time in Python: 1724 of 2013 s per input GB, for 51,282 vectors and 2,565 queries.
Evidence: a profile of one index block shows 84 % of the time in adding bit slices. Each query makes hundreds of calls on small arrays, copies its rows several times, inverts them for negative components, and adds slices that hold no bit.
Fix: the slices of a few queries, as many as fit a core's cache, are added together and in place. The index keeps a second set of slices for negative components, so nothing is inverted for a query, and empty slices are left out. Method, blocks and results are unchanged.
Effect: at 0.6 GB of input CPU 280 -> 226 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 9431 -> 4503 s, shuffle 10.96 -> 10.96 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 70 -> 36 s, peak JVM execution memory of a task 370 -> 370 MB; with hot keys, at 0.6 GB of input CPU 232 -> 206 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -1,9 +1,9 @@
 """Exact top-k search by inner product over a bit-sliced index.
 
 Vectors are quantised to whole numbers.  A block of the index keeps each attribute as bit slices: one bit row per
-binary place, 64 vectors to a machine word.  For a query, the slices of all attributes are added with bitmap
-arithmetic, weighted by the query's own bits, which yields the slices of all scores of the block at once.  The k
-best are then selected from the most significant slice downwards; rows that tie at the boundary are resolved by id.
+binary place, 64 vectors to a machine word.  For a few queries at a time, the slices of all attributes are added with
+bitmap arithmetic, weighted by each query's own bits, which yields the slices of all scores of the block at once.  The
+k best are then selected from the most significant slice downwards; rows that tie at the boundary are resolved by id.
 
 Queries and index are cut into blocks, and each pair of blocks is one unit of work.  A unit returns at most k rows
 for each query, which are merged in the end.
@@ -23,6 +23,8 @@ from cadence.sources.tables import read_table
 SCALE = 64
 INDEX_BLOCK = 8_192
 QUERY_BLOCK = 512
+WORDS_AT_ONCE = 1 << 17
+"""Words of slices that are added up together, for one query or several: 1 MB, so that they stay in a core's cache."""
 
 
 def quantised(vector: Column, scale: int = SCALE) -> Column:
@@ -32,89 +34,110 @@ def quantised(vector: Column, scale: int = SCALE) -> Column:
     return F.when(~bad, F.transform(wide, lambda x: F.floor(x * scale)))
 
 
-def add_slices(slices: dict[int, np.ndarray], n_words: int) -> np.ndarray:
-    """The sum of bit slices, given by binary place as rows of words, as slices of the result, lowest first.
+def add_rows(rows: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sum of the bits of one binary place, as at most one row, and the carries to the next place.
 
-    Three slices of a place become one and a carry to the next place, for many triples at once.
+    Three rows become one and a carry, for many triples at once and in place, so the given rows are overwritten.
     """
-    total, place = [], 0
-    while slices:
-        rows = slices.pop(place, np.zeros((0, n_words), np.uint64))
-        while len(rows) > 1:
-            if len(rows) == 2:
-                rows = np.concatenate([rows, np.zeros((1, n_words), np.uint64)])
-            n = len(rows) // 3
-            a, b, c, rest = rows[:n], rows[n : 2 * n], rows[2 * n : 3 * n], rows[3 * n :]
-            half = a ^ b
-            carry = a & b | half & c
-            slices[place + 1] = np.concatenate([slices[place + 1], carry]) if place + 1 in slices else carry
-            rows = np.concatenate([half ^ c, rest])
-        total.append(rows[0] if len(rows) else np.zeros(n_words, np.uint64))
-        place += 1
-    return np.array(total, np.uint64).reshape(-1, n_words)
+    carries = []
+    while len(rows) > 2:
+        n = len(rows) // 3
+        a, b, c = rows[:n], rows[n : 2 * n], rows[2 * n : 3 * n]
+        half = a ^ b
+        a &= b
+        np.bitwise_and(half, c, out=b)
+        a |= b
+        c ^= half
+        carries.append(a)
+        rows = rows[2 * n :]
+    if len(rows) == 2:
+        carries.append(rows[:1] & rows[1:])
+        rows = rows[:1] ^ rows[1:]
+    return rows, carries
 
 
 class BitSlicedIndex:
-    """The bit slices of one block of vectors; the ids ascend."""
+    """The bit slices of one block of vectors; the ids ascend.
+
+    Each attribute has two sets of slices: how far a value is above the block's lowest, and how far below its highest.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.n_words = ids, ceil(len(ids) / 64)
-        self.low = vectors.min(axis=0)
-        above = np.zeros((vectors.shape[1], self.n_words * 64), np.uint64)
-        above[:, : len(ids)] = (vectors - self.low).T.astype(np.uint64)  # slices hold no sign
-        depth = int(above.max(initial=0)).bit_length()
-        self.slices = np.stack([pack(above >> np.uint64(b) & np.uint64(1)) for b in range(depth)]) if depth else np.zeros((0, len(above), self.n_words), np.uint64)
+        self.low, self.high = vectors.min(axis=0), vectors.max(axis=0)
+        span = (self.high - self.low).astype(np.uint64)
+        self.depth = int(span.max(initial=0)).bit_length()
+        away = np.zeros((vectors.shape[1], self.n_words * 64), np.uint64)
+        away[:, : len(ids)] = (vectors - self.low).T  # slices hold no sign
+        above = self.sliced(away)
+        np.subtract(span[:, None], away, out=away)
+        slices = np.stack([above, self.sliced(away)], axis=1)
+        self.rows = np.concatenate([np.zeros((1, self.n_words), np.uint64), slices.reshape(-1, self.n_words)])
+        row_numbers = 1 + np.arange(len(self.rows) - 1).reshape(slices.shape[:-1])
+        self.row_of = np.where(slices.any(axis=-1), row_numbers, 0)  # by place, set and attribute; 0 for an empty slice
         used = np.zeros(self.n_words * 64, np.uint64)
         used[: len(ids)] = 1
         self.used = pack(used)
 
-    def scores(self, query: np.ndarray) -> tuple[np.ndarray, int]:
-        """Slices of all scores, and the number to add to each.
+    def sliced(self, values: np.ndarray) -> np.ndarray:
+        slices = [pack(values >> np.uint64(b) & np.uint64(1)) for b in range(self.depth)]
+        return np.array(slices, np.uint64).reshape(self.depth, len(values), self.n_words)
 
-        A negative component counts its attribute's complement, so that only sums occur.
-        """
-        depth, weights = len(self.slices), np.abs(query).astype(np.uint64)
-        negative = query < 0
-        full = (1 << depth) - 1
-        offset = int(query @ self.low) - full * int(weights[negative].sum())
-        flip = np.where(negative, np.uint64(2**64 - 1), np.uint64(0))[:, None]
-        slices: dict[int, list] = {}
-        for bit in range(int(weights.max(initial=0)).bit_length()):
-            chosen = np.flatnonzero(weights >> np.uint64(bit) & np.uint64(1))
-            for place in range(depth):
-                slices.setdefault(bit + place, []).append(self.slices[place, chosen] ^ flip[chosen])
-        return add_slices({p: np.concatenate(rows) for p, rows in slices.items()}, self.n_words), offset
+    def scores(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Slices of all scores by binary place and query, lowest first, and the number to add to each query's scores.
 
-    def top(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best vectors besides the query's own id; of equal scores, the smaller ids."""
-        slices, offset = self.scores(query)
-        open_rows = self.used.copy()
-        own = np.searchsorted(self.ids, own_id)
-        if own < len(self.ids) and self.ids[own] == own_id:
-            open_rows[own // 64] &= ~(np.uint64(1) << np.uint64(own % 64))
-        chosen = np.zeros(self.n_words, np.uint64)
-        wanted = k
+        A negative component counts how far its attribute is below the highest value, so that only sums occur.
+        """
+        negative, weights = queries < 0, np.abs(queries)
+        offsets = (queries * np.where(negative, self.high, self.low)).sum(axis=1)
+        row_of = self.row_of[:, negative.astype(int), np.arange(queries.shape[1])]
+        n_bits = int(weights.max(initial=0)).bit_length()
+        total, carries = [], []
+        while len(total) < self.depth + n_bits or carries:
+            pairs = [(len(total) - bit, bit) for bit in range(n_bits) if 0 <= len(total) - bit < self.depth]
+            chosen = np.concatenate([np.zeros((len(queries), 0), int), *(row_of[place] * (weights >> bit & 1) for place, bit in pairs)], axis=1)
+            chosen.sort(axis=1)  # empty slices come first, and go where no query has another
+            rows, carries = add_rows(np.concatenate([self.rows[chosen[:, chosen.any(axis=0)].T], *carries]))
+            total.append(rows[0] if len(rows) else np.zeros((len(queries), self.n_words), np.uint64))
+        return np.array(total, np.uint64).reshape(-1, len(queries), self.n_words), offsets
+
+    def top_of_each(self, queries: np.ndarray, own_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The k best vectors for each query besides its own id: the query's row number, the id and the score.
+
+        Of equal scores, the smaller ids are taken.
+        """
+        slices, offsets = self.scores(queries)
+        open_rows = np.tile(self.used, (len(queries), 1))
+        own = np.searchsorted(self.ids, own_ids)
+        here = np.flatnonzero(self.ids[np.minimum(own, len(self.ids) - 1)] == own_ids)
+        open_rows[here, own[here] // 64] &= ~(np.uint64(1) << (own[here] % 64).astype(np.uint64))
+        chosen = np.zeros_like(open_rows)
+        wanted = np.full((len(queries), 1), k)
         for row in slices[::-1]:
             ones = open_rows & row
-            n = int(np.bitwise_count(ones).sum())
-            if n > wanted:
-                open_rows = ones
-            else:  # all of them are among the best
-                chosen |= ones
-                wanted -= n
-                open_rows &= ~row
-        places = np.concatenate([places_of(chosen), places_of(open_rows)[:wanted]])
-        bits = slices[:, places // 64] >> (places % 64).astype(np.uint64) & np.uint64(1)
-        values = (bits.astype(np.int64) << np.arange(len(slices))[:, None]).sum(axis=0) + offset
-        return self.ids[places], values
+            n = np.bitwise_count(ones).sum(axis=1, keepdims=True, dtype=np.int64)
+            many = n > wanted
+            chosen |= np.where(many, np.uint64(0), ones)  # all of them are among the best
+            wanted -= np.where(many, 0, n)
+            open_rows = np.where(many, ones, open_rows & ~row)
+        tied = unpack(open_rows)
+        first = np.cumsum(tied, axis=1, dtype=np.int32) <= wanted
+        query, place = np.nonzero(unpack(chosen) | tied & first)
+        bits = slices[:, query, place // 64] >> (place % 64).astype(np.uint64) & np.uint64(1)
+        values = (bits.astype(np.int64) << np.arange(len(slices))[:, None]).sum(axis=0) + offsets[query]
+        return query, self.ids[place], values
+
+    def top(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best vectors for a single query."""
+        return self.top_of_each(query[None], np.array([own_id]), k)[1:]
 
 
 def pack(bits: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8), axis=-1, bitorder="little").view("<u8")
 
 
-def places_of(words: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little"))
+def unpack(words: np.ndarray) -> np.ndarray:
+    return np.unpackbits(words.view(np.uint8), axis=-1, bitorder="little")
 
 
 def equally_long(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -148,9 +171,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = SCALE)
             index = index.sort_by("vec_id")
             width = max(len(v) for side in (index, asked) for v in side["v"])
             sliced = BitSlicedIndex(index["vec_id"].to_numpy(), equally_long(index["v"], width))
-            for query_id, v in zip(asked["vec_id"].to_pylist(), equally_long(asked["v"], width)):
-                ids, scores = sliced.top(v, query_id, k)
-                found.append((np.full(len(ids), query_id), ids, scores))
+            query_ids, queries = asked["vec_id"].to_numpy(), equally_long(asked["v"], width)
+            most_slices = max(1, width, int(np.bitwise_count(queries).sum(axis=1).max()))
+            at_once = max(1, WORDS_AT_ONCE // (most_slices * sliced.n_words))
+            for start in range(0, len(queries), at_once):
+                some = slice(start, start + at_once)
+                query, ids, scores = sliced.top_of_each(queries[some], query_ids[some], k)
+                found.append((query_ids[some][query], ids, scores))
         columns = [np.concatenate([np.empty(0, np.int64), *c]) for c in zip(*found)] or [np.empty(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 

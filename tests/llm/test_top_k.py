@@ -42,3 +42,22 @@ def test_vectors_of_other_lengths(spark):
     found = tk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 4, k=3, scale=1)
     assert sorted(map(tuple, found.collect())) == [
         (1, 1, 4, 3), (1, 2, 2, 2), (1, 3, 3, 0), (2, 1, 1, 2), (2, 2, 3, 0), (2, 3, 4, 0), (3, 1, 1, 0), (3, 2, 2, 0), (3, 3, 4, 0)]
+
+
+def test_queries_searched_together_equal_brute_force():
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-9, 9, (200, 6)) * [0, 1, 1, 5, 40, 1]  # attributes of other ranges, and one without any
+    vectors[::7], vectors[1::7] = 0, vectors[1]  # queries without a bit, and ties
+    index = tk.BitSlicedIndex(np.arange(200) * 3, vectors)
+    own = np.append(np.arange(199), 300) * 3  # the last is not in the index
+    query, ids, scores = index.top_of_each(np.concatenate([vectors[:199], vectors[5:6]]), own, 20)
+    found = sorted(zip(query.tolist(), (-scores).tolist(), ids.tolist()))
+    expected = [(q, -s, i) for q in range(199) for i, s in plain_top(np.arange(200) * 3, vectors, q, 20)]
+    assert [x for x in found if x[0] < 199] == expected
+    assert [x[1:] for x in found if x[0] == 199] == sorted(zip((-vectors @ vectors[5]).tolist(), range(0, 600, 3)))[:20]
+
+
+def test_slices_without_a_bit_are_not_added():
+    values = np.array([[0, 0], [1, 100], [0, 7]])
+    index = tk.BitSlicedIndex(np.arange(3), values)
+    assert np.count_nonzero(index.row_of[:, :, 0]) == 2 and index.depth == 7
