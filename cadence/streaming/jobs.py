stream_counters: read each batch once and tell new requests once

Symptom: the running request counters compute every batch two or three times.
Evidence: the event log shows a scan and a shuffle just to list a batch's days. From the second batch on, scan, removal of copies and the join with earlier ids all run twice, because writing the batch's ids makes Spark drop the cached rows that were told from that same folder.
Fix: the stream selects the six columns it needs, and each batch is cached as it arrives. Its ids are written first, from two columns, and only then are the new requests cached and counted.
Effect: at 1 GB of input CPU 1041 -> 733 s, shuffle 2.13 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 4.38 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 286 MB; at 6 GB of input CPU 3328 -> 2214 s, shuffle 12.96 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 30.03 -> 26.25 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 570 -> 772 MB; with hot keys, at 1 GB of input CPU 1080 -> 693 s, shuffle 2.21 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 4.38 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 286 MB.

@@ -90,9 +90,13 @@ def _first_seen(batch: DataFrame, batch_id: int, id_col: str, ts_col: str, seen_
     Copies share their timestamp, so ids are kept in a folder per day, and only those of the batch's own days are
     listed and read.  Nothing is forgotten and no row is late.  A replayed batch replaces its own ids and ignores what it
     wrote before.
+
+    The batch is read three times, so a caller may want to cache it.  Cache the result only once it is returned: writing
+    ids makes Spark drop and recompute cached rows that were told from earlier ids.
     """
-    rows = batch.dropDuplicates([id_col]).withColumn("day", F.to_date(ts_col))
-    days = [str(r.day or "__HIVE_DEFAULT_PARTITION__") for r in rows.select("day").distinct().collect()]
+    day = F.to_date(ts_col).alias("day")
+    days = [str(r.day or "__HIVE_DEFAULT_PARTITION__") for r in batch.select(day).distinct().collect()]
+    rows = batch.dropDuplicates([id_col]).select("*", day)
     reader = batch.sparkSession.read.schema(f"{id_col} long, day date, batch long").option("basePath", seen_dir)
     try:
         seen = reader.parquet(os.path.join(seen_dir, f"day={{{','.join(days)}}}")).where(F.col("batch") != batch_id)
@@ -100,10 +104,9 @@ def _first_seen(batch: DataFrame, batch_id: int, id_col: str, ts_col: str, seen_
     except AnalysisException as exc:  # none of these days has come before
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-    new = rows.persist()
-    ids = new.select(id_col, "day", F.lit(batch_id).alias("batch"))
+    ids = rows.select(id_col, "day", F.lit(batch_id).alias("batch"))
     ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(seen_dir)
-    return new
+    return rows
 
 
 # ---------------------------------------------------------------- request counters
@@ -121,13 +124,16 @@ def run_stream_counters(spark: SparkSession, source_dir: str, schema, out_dir: s
 
     Every request counts once, however late it or a copy of it arrives.
     """
-    requests = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    requests = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+                .select("request_id", "ts", "method", "endpoint", "status_code", "duration_s"))
 
     def sink(batch: DataFrame, batch_id: int):
-        new = _first_seen(batch, batch_id, "request_id", "ts", f"{out_dir}-seen")
+        batch = batch.persist()
+        new = _first_seen(batch, batch_id, "request_id", "ts", f"{out_dir}-seen").persist()
         counts = new.groupBy("method", "endpoint", "status_code").agg(*_counter_columns(F.col("duration_s")))
         counts.write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
         new.unpersist()
+        batch.unpersist()
 
     return _run(requests.writeStream.foreachBatch(sink), checkpoint, available_now)
 
@@ -155,7 +161,7 @@ def run_stream_audit_trail(spark: SparkSession, source_dir: str, schema, out_dir
     events = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def sink(batch: DataFrame, batch_id: int):
-        new = _first_seen(batch, batch_id, "event_id", "ts", f"{out_dir}-seen")
+        new = _first_seen(batch, batch_id, "event_id", "ts", f"{out_dir}-seen").persist()
         audit_records(new.drop("day"), secret, salt, rounds).write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
         new.unpersist()
 
